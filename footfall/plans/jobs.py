@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.operators import counts, visitors
+from footfall.operators import counts, migration, network, visitors
 from footfall.plans import grid
 from footfall.sources import config, tables
 
@@ -144,4 +144,65 @@ def minute_spine(spark: SparkSession, root: str) -> DataFrame:
     return panel.minute_spine(tables.sightings(spark, root).select("date"))
 
 
+# ----------------------------------------------------------------------------------------------- networks
+def _edges(spark: SparkSession, root: str) -> DataFrame:
+    return tables.read_table(spark, root, "influence_edges").select(*network.EDGE_COLUMNS)
+
+
+def _visitors(spark: SparkSession, root: str) -> DataFrame:
+    return tables.read_table(spark, root, "visitor_numbers")
+
+
+def edges_nonzero(spark: SparkSession, root: str) -> DataFrame:
+    return network.edges_nonzero(_edges(spark, root))
+
+
+def degree_centrality(spark: SparkSession, root: str) -> DataFrame:
+    return network.degree_centrality(_edges(spark, root))
+
+
+def network_density(spark: SparkSession, root: str) -> DataFrame:
+    return network.network_density(_edges(spark, root))
+
+
+def hub_places(spark: SparkSession, root: str) -> DataFrame:
+    return network.hub_places(_edges(spark, root), _visitors(spark, root))
+
+
+def migration_paths(spark: SparkSession, root: str, depth: int = 4) -> DataFrame:
+    return network.migration_paths(_edges(spark, root), depth)
+
+
+def c_value(spark: SparkSession, root: str) -> DataFrame:
+    return migration.c_value(_visitors(spark, root))
+
+
+def move_val(spark: SparkSession, root: str) -> DataFrame:
+    return migration.move_val(_edges(spark, root), _visitors(spark, root))
+
+
+def move_val_total(spark: SparkSession, root: str) -> DataFrame:
+    return migration.move_val_total(_edges(spark, root), _visitors(spark, root))
+
+
+def people_paths_2(spark: SparkSession, root: str) -> DataFrame:
+    return migration.people_paths_2(_edges(spark, root), _visitors(spark, root))
+
+
+def people_paths_job(spark: SparkSession, root: str, depth: int = 4) -> DataFrame:
+    return migration.people_paths(_edges(spark, root), _visitors(spark, root), depth)
+
+
+def people_paths_hourly(spark: SparkSession, root: str) -> DataFrame:
+    return migration.people_paths_hourly(_edges(spark, root), _visitors(spark, root))
+
+
+def people_conservation_check(spark: SparkSession, root: str) -> DataFrame:
+    return migration.people_conservation_check(_edges(spark, root), _visitors(spark, root))
+
+
+def top_paths(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    return migration.top_paths(_edges(spark, root), _visitors(spark, root), k)
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {"F", "DataFrame", "SparkSession"}]
