@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.operators import counts, migration, network, visitors
+from footfall.operators import causality, counts, migration, network, panel, var, visitors
 from footfall.plans import grid
 from footfall.sources import config, tables
 
@@ -139,8 +139,6 @@ def resolve_run_date(spark: SparkSession, root: str, now_utc: str = NOW_UTC) ->
 
 
 def minute_spine(spark: SparkSession, root: str) -> DataFrame:
-    from footfall.operators import panel
-
     return panel.minute_spine(tables.sightings(spark, root).select("date"))
 
 
@@ -205,4 +203,160 @@ def top_paths(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     return migration.top_paths(_edges(spark, root), _visitors(spark, root), k)
 
 
+# ----------------------------------------------------------------------------------------------- panels
+def _resampled(spark: SparkSession, root: str, interval: int = panel.DEFAULT_INTERVAL) -> DataFrame:
+    return panel.resampled_panel(tables.sightings(spark, root), config.unit_config(spark, root), interval)
+
+
+def panel_spine(spark: SparkSession, root: str) -> DataFrame:
+    return panel.panel_spine(tables.sightings(spark, root), config.unit_config(spark, root))
+
+
+def panel_resample(spark: SparkSession, root: str, interval: int = panel.DEFAULT_INTERVAL) -> DataFrame:
+    return panel.with_bucket_label(_resampled(spark, root, interval), interval)
+
+
+def panel_order(spark: SparkSession, root: str, interval: int = panel.DEFAULT_INTERVAL) -> DataFrame:
+    return panel.panel_order(_resampled(spark, root, interval))
+
+
+def node_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Device-minutes per unit and panel day (the buckets of any width sum the same minutes)."""
+    return panel.node_totals(_resampled(spark, root, panel.DEFAULT_INTERVAL))
+
+
+def lag_features(spark: SparkSession, root: str, lag: int = panel.DEFAULT_MAX_LAG) -> DataFrame:
+    return panel.lag_features(_resampled(spark, root), lag)
+
+
+def standardize(spark: SparkSession, root: str) -> DataFrame:
+    return panel.standardize(_resampled(spark, root))
+
+
+def gram(spark: SparkSession, root: str, lag: int = panel.DEFAULT_MAX_LAG) -> DataFrame:
+    return var.gram_table(_resampled(spark, root), lag)
+
+
+# ----------------------------------------------------------------------------------------------- autoregressions
+T_DEFAULT = causality.n_buckets(panel.DEFAULT_INTERVAL)
+
+
+def _summary(spark: SparkSession, root: str, lag: int = 1, model: str = "ols", horizon: int = 5) -> DataFrame:
+    return var.model_summary(_resampled(spark, root), T_DEFAULT, lag, model, horizon)
+
+
+def _scalar(summary: DataFrame, kinds: list[str]) -> DataFrame:
+    s = summary.filter(F.col("kind").isin(kinds)).groupBy("folder_name", "date").pivot("kind", kinds).agg(F.first("value"))
+    return s
+
+
+def var_ols_coef(spark: SparkSession, root: str, lag: int = 1) -> DataFrame:
+    return var.coefficients(_summary(spark, root, lag))
+
+
+def var_enet_coef(spark: SparkSession, root: str, lag: int = 1) -> DataFrame:
+    """Elastic-net VAR coefficients (standardised space; intercept unpenalised) at a fixed lag."""
+    return var.coefficients(_summary(spark, root, lag, model="enet"))
+
+
+def var_nn_coef(spark: SparkSession, root: str, lag: int = 1) -> DataFrame:
+    """Non-negative VAR coefficients and intercepts (standardised space, shifted target mean) at a fixed lag."""
+    return var.coefficients(_summary(spark, root, lag, model="nonneg"))
+
+
+def _predictions(spark: SparkSession, root: str, lag: int = 1) -> DataFrame:
+    p = _resampled(spark, root)
+    coef = var.coefficients(var.model_summary(p, T_DEFAULT, lag, "ols", 1))
+    return var.predictions(p, coef, lag)
+
+
+def var_predict(spark: SparkSession, root: str, lag: int = 1) -> DataFrame:
+    return _predictions(spark, root, lag)
+
+
+def var_rss(spark: SparkSession, root: str, lag: int = 1) -> DataFrame:
+    return var.residual_ss(_predictions(spark, root, lag))
+
+
+def var_sigma(spark: SparkSession, root: str, lag: int = 1) -> DataFrame:
+    return var.residual_covariance(_predictions(spark, root, lag), lag)
+
+
+def var_loglik(spark: SparkSession, root: str, lag: int = 1) -> DataFrame:
+    return _scalar(_summary(spark, root, lag, horizon=1), ["ll"])
+
+
+def var_ic(spark: SparkSession, root: str, lag: int = 1) -> DataFrame:
+    return _scalar(_summary(spark, root, lag, horizon=1), ["aic", "bic", "hqic"])
+
+
+def var_select_order(spark: SparkSession, root: str) -> DataFrame:
+    return var.select_order(_resampled(spark, root), T_DEFAULT)
+
+
+def granger(spark: SparkSession, root: str, lag: int = 1) -> DataFrame:
+    return var.granger(_resampled(spark, root), T_DEFAULT, lag)
+
+
+def var_ma(spark: SparkSession, root: str, lag: int = 1, horizon: int = 5) -> DataFrame:
+    s = _summary(spark, root, lag, horizon=horizon).filter(F.col("kind") == "ma")
+    return s.select("folder_name", "date", "h", F.col("a").alias("row_unit"), F.col("b").alias("col_unit"),
+                    F.col("value").alias("psi"))
+
+
+def ldl(spark: SparkSession, root: str, lag: int = 1) -> DataFrame:
+    s = _summary(spark, root, lag, horizon=0)
+    lrows = s.filter(F.col("kind") == "ldl_l").select("folder_name", "date", F.col("a").alias("i_unit"),
+                                                       F.col("b").alias("j_unit"), F.col("value").alias("l"))
+    drows = s.filter(F.col("kind") == "ldl_d").select("folder_name", "date", F.col("a").alias("i_unit"),
+                                                       F.col("b").alias("j_unit"), F.col("value").alias("d"))
+    return lrows.join(drows, ["folder_name", "date", "i_unit", "j_unit"], "left")
+
+
+def irf_h(spark: SparkSession, root: str, lag: int = 1, horizon: int = 5, shock: str = "unit") -> DataFrame:
+    kind = {"unit": "irf_unit", "std": "irf_std", "plain": "ma"}[shock]
+    s = _summary(spark, root, lag, horizon=horizon).filter(F.col("kind") == kind)
+    if shock == "plain":
+        s = s.select("folder_name", "date", "h", F.col("b").alias("a"), F.col("a").alias("b"), "value")
+    return s.select("folder_name", "date", "h", F.col("a").alias("from_unit"), F.col("b").alias("to_unit"),
+                    F.col("value").alias("response"))
+
+
+def var_fevd(spark: SparkSession, root: str, lag: int = 1, horizon: int = 5) -> DataFrame:
+    s = _summary(spark, root, lag, horizon=horizon).filter(F.col("kind") == "fevd")
+    return s.select("folder_name", "date", "h", F.col("a").alias("i_unit"), F.col("b").alias("j_unit"),
+                    F.col("value").alias("share"))
+
+
+def irf_orth1(spark: SparkSession, root: str) -> DataFrame:
+    return causality.responses_h1(causality.selected_summary(_resampled(spark, root)))
+
+
+def coef_table(spark: SparkSession, root: str) -> DataFrame:
+    return causality.coef_table(_resampled(spark, root))
+
+
+def causality_ols(spark: SparkSession, root: str, interval: int = panel.DEFAULT_INTERVAL) -> DataFrame:
+    return causality.causality(_resampled(spark, root, interval), interval, "ols")
+
+
+def causality_fallback(spark: SparkSession, root: str, interval: int = panel.DEFAULT_INTERVAL) -> DataFrame:
+    return causality.fallback(_resampled(spark, root, interval), interval)
+
+
+def network_model_daily(spark: SparkSession, root: str, interval: int = panel.DEFAULT_INTERVAL) -> DataFrame:
+    """Default model: non-negative VAR, Akaike lag, unit-shock orthogonal response; edges plus centrality."""
+    edges = causality.causality(_resampled(spark, root, interval), interval, "nonneg")
+    return causality.network_with_centrality(edges)
+
+
+def backfill_causality(spark: SparkSession, root: str, as_of: str = AS_OF_DATE,
+                       days: int = grid.BACKFILL_DAYS) -> DataFrame:
+    """Least-squares networks of every project for the ``days`` days before ``as_of``."""
+    window = grid.date_window(as_of, days)
+    s = tables.sightings(spark, root).filter(F.col("date").isin(window))
+    p = panel.resampled_panel(s, config.unit_config(spark, root), panel.DEFAULT_INTERVAL)
+    return causality.causality(p, panel.DEFAULT_INTERVAL, "ols")
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {"F", "DataFrame", "SparkSession"}]
