@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from footfall.operators import causality, counts, migration, network, panel, var, visitors
 from footfall.plans import grid
-from footfall.sources import config, tables
+from footfall.session import scratch_path
+from footfall.sources import beacon_csv, config, sinks, tables
 
 
 def _kept(spark: SparkSession, root: str) -> DataFrame:
@@ -359,4 +360,37 @@ def backfill_causality(spark: SparkSession, root: str, as_of: str = AS_OF_DATE,
     return causality.causality(p, panel.DEFAULT_INTERVAL, "ols")
 
 
+# ----------------------------------------------------------------------------------------------- loads and exports
+def beacon_csv_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Beacon log rows from the raw sensor CSV lines (bad lines go to the quarantine in :func:`load_beacon_csv`)."""
+    return beacon_csv.good_rows(tables.read_table(spark, root, "beacon_csv_rows"))
+
+
+def load_beacon_csv(spark: SparkSession, root: str, log_path: str, quarantine_path: str) -> None:
+    beacon_csv.load(tables.read_table(spark, root, "beacon_csv_rows"), log_path, quarantine_path)
+
+
+COUNTS_CSV_SCHEMA = (
+    "folder_name string, user_id string, place_id string, unit_id string, daily_count long, "
+    "year string, month string, date string"
+)
+
+
+def export_daily_counts_csv(spark: SparkSession, root: str, out_path: str) -> None:
+    """Daily unit-mode beacon counts as CSV under year=/month=/date= folders (a date rewrite replaces its folder)."""
+    kept = counts.kept_sightings(tables.sightings(spark, root), config.unit_config(spark, root))
+    daily = counts.beacon_grain_tables(kept, False, ("daily",))["daily"]
+    rows = daily.select("folder_name", "user_id", "place_id", F.col("unique_id").alias("unit_id"), "date",
+                        F.col("n").alias("daily_count"))
+    sinks.write_csv_partitioned(rows, out_path)
+
+
+def counts_csv_export(spark: SparkSession, root: str) -> DataFrame:
+    """Write the daily counts CSV export into a new folder of the checkpoint area and read it back."""
+    out = scratch_path(spark, "daily-counts-csv")
+    export_daily_counts_csv(spark, root, out)
+    back = spark.read.schema(COUNTS_CSV_SCHEMA).option("header", "true").csv(out)
+    return back.select("year", "month", "date", "folder_name", "user_id", "place_id", "unit_id", "daily_count")
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {"F", "DataFrame", "SparkSession"}]
