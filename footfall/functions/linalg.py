@@ -124,10 +124,12 @@ def elastic_net_quadratic(q: np.ndarray, c: np.ndarray, l1: np.ndarray, tol: flo
 
 
 def _prox_gradient(q, c, prox, tol, max_iter):
+    """Accelerated proximal gradient with adaptive restart: the momentum is reset whenever the gradient-mapping
+    step points against the last move, and every iteration accepts its proximal step."""
     p, m = c.shape
     if p == 0:
         return np.zeros((0, m))
-    lip = float(np.linalg.eigvalsh((q + q.T) / 2).max()) if p else 1.0
+    lip = float(np.linalg.eigvalsh((q + q.T) / 2).max())
     if lip <= 0:
         return np.zeros((p, m))
     step = 1.0 / lip
@@ -135,18 +137,15 @@ def _prox_gradient(q, c, prox, tol, max_iter):
     y = w.copy()
     t = 1.0
     for _ in range(max_iter):
-        grad = q @ y - c
-        w_new = prox(y - step * grad, step)
-        change = np.max(np.abs(w_new - w)) if w.size else 0.0
-        t_new = (1 + math.sqrt(1 + 4 * t * t)) / 2
-        if np.sum((w_new - w) * (q @ (w_new + w) / 2 - c)) > 0:
-            # momentum restart: the step went uphill
-            t_new = 1.0
-            y = w.copy()
+        w_new = prox(y - step * (q @ y - c), step)
+        if np.sum((y - w_new) * (w_new - w)) > 0:
+            t, y = 1.0, w_new.copy()
+        else:
+            t_new = (1 + math.sqrt(1 + 4 * t * t)) / 2
+            y = w_new + ((t - 1) / t_new) * (w_new - w)
             t = t_new
-            continue
-        y = w_new + ((t - 1) / t_new) * (w_new - w)
-        w, t = w_new, t_new
+        change = float(np.max(np.abs(w_new - w)))
+        w = w_new
         if change <= tol:
             break
     return w

@@ -34,11 +34,9 @@ def failed_days(panel: DataFrame, interval: int = DEFAULT_INTERVAL) -> DataFrame
 
 
 def selected_summary(panel: DataFrame, interval: int = DEFAULT_INTERVAL, model: str = "ols",
-                     max_lag: int = DEFAULT_MAX_LAG, horizon: int = 1) -> DataFrame:
+                     max_lag: int = DEFAULT_MAX_LAG, horizon: int = 1, kinds=var.ALL_KINDS) -> DataFrame:
     """Model summary at each panel day's Akaike-selected lag (refit on all target buckets)."""
-    T = n_buckets(interval)
-    lags = var.select_order(panel, T, model, max_lag).select(*DAY, "lag")
-    return var.model_summary(panel, T, lags, model, horizon)
+    return var.model_summary(panel, n_buckets(interval), "aic", model, horizon, kinds, max_lag)
 
 
 def responses_h1(summary: DataFrame) -> DataFrame:
@@ -64,7 +62,7 @@ def dense_edges(panel: DataFrame, resp: DataFrame) -> DataFrame:
 
 def causality(panel: DataFrame, interval: int = DEFAULT_INTERVAL, model: str = "ols") -> DataFrame:
     """Dense daily influence network (folder_name, date, origin, destination, influence)."""
-    summ = selected_summary(panel, interval, model)
+    summ = selected_summary(panel, interval, model, kinds={"irf_unit"})
     return dense_edges(panel, responses_h1(summ))
 
 
@@ -92,7 +90,7 @@ def network_with_centrality(edges: DataFrame) -> DataFrame:
 
 def coef_table(panel: DataFrame, interval: int = DEFAULT_INTERVAL) -> DataFrame:
     """Coefficients at the selected lag named 'intercept' or '{unit}_lag{j}', with the lag on every row."""
-    summ = selected_summary(panel, interval)
+    summ = selected_summary(panel, interval, kinds={"coef"})
     c = summ.filter(F.col("kind") == "coef")
     name = F.when(F.col("h") == 0, F.lit("intercept")).otherwise(F.concat(F.col("b"), F.lit("_lag"), F.col("h").cast("string")))
     return c.select(*DAY, F.col("a").alias("target"), name.alias("name"), F.col("value").alias("coef"),

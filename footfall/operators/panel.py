@@ -44,31 +44,36 @@ def minute_spine(dates: DataFrame) -> DataFrame:
     )
 
 
-def minute_counts(kept: DataFrame, group_mode: bool = False) -> DataFrame:
-    """(folder_name, date, unique_id, m, y): distinct devices per id and minute of the window (m = 0..779).
+def device_minutes(kept: DataFrame, group_mode: bool = False) -> DataFrame:
+    """Distinct (folder_name, date, unique_id, m, device_id) of kept sightings, m = minute of the window 0..779
+    or null outside the window (those rows still make their project day a panel day).
 
     Counted per project: a unit listed in two projects contributes to both panels.
     """
     idc = id_column(group_mode)
-    rows = kept.filter(in_panel_window("datetime")).select(
-        "folder_name", "date", F.col(idc).alias("unique_id"),
-        (minute_of_day(minute_floor("datetime", 1)) - F.lit(WINDOW_START_HOUR * 60)).alias("m"),
-        "device_id",
+    m = F.when(in_panel_window("datetime"),
+               minute_of_day(minute_floor("datetime", 1)) - F.lit(WINDOW_START_HOUR * 60))
+    return kept.select("folder_name", "date", F.col(idc).alias("unique_id"), m.alias("m"), "device_id").distinct()
+
+
+def minute_counts(base: DataFrame) -> DataFrame:
+    """(folder_name, date, unique_id, m, y): distinct devices per id and window minute, from the base."""
+    return base.filter(F.col("m").isNotNull()).groupBy("folder_name", "date", "unique_id", "m").agg(
+        F.count(F.lit(1)).alias("y")
     )
-    return rows.distinct().groupBy("folder_name", "date", "unique_id", "m").agg(F.count(F.lit(1)).alias("y"))
 
 
-def panel_days(kept: DataFrame) -> DataFrame:
+def panel_days(base: DataFrame) -> DataFrame:
     """The (folder_name, date) panel days: every project day with kept sightings."""
-    return kept.select(*PANEL_KEYS).distinct()
+    return base.select(*PANEL_KEYS).distinct()
 
 
 def panel_minutes(sightings: DataFrame, unit_cfg: DataFrame, group_mode: bool = False) -> DataFrame:
     """Dense zero-filled minute panel (folder_name, date, unique_id, m, y) for every panel day and id."""
-    kept = kept_sightings(sightings, unit_cfg)
+    base = device_minutes(kept_sightings(sightings, unit_cfg), group_mode)
     dom = entity_domain(unit_cfg, group_mode).select("folder_name", "unique_id")
-    frame = panel_days(kept).join(dom, "folder_name").crossJoin(F.broadcast(minute_of_window()))
-    counts = minute_counts(kept, group_mode)
+    frame = panel_days(base).join(dom, "folder_name").crossJoin(F.broadcast(minute_of_window()))
+    counts = minute_counts(base)
     return frame.join(counts, ["folder_name", "date", "unique_id", "m"], "left").select(
         "folder_name", "date", "unique_id", "m", F.coalesce(F.col("y"), F.lit(0)).cast("long").alias("y")
     )
@@ -100,12 +105,12 @@ def resampled_panel(sightings: DataFrame, unit_cfg: DataFrame, interval: int = D
     """
     if WINDOW_MINUTES % interval != 0:
         raise ValueError(f"interval {interval} must divide {WINDOW_MINUTES}")
-    kept = kept_sightings(sightings, unit_cfg)
+    base = device_minutes(kept_sightings(sightings, unit_cfg), group_mode)
     dom = entity_domain(unit_cfg, group_mode).select("folder_name", "unique_id")
     spark = sightings.sparkSession
     buckets = spark.range(WINDOW_MINUTES // interval).select(F.col("id").cast("int").alias("t"))
-    frame = panel_days(kept).join(dom, "folder_name").crossJoin(F.broadcast(buckets))
-    sparse = resample(minute_counts(kept, group_mode), interval)
+    frame = panel_days(base).join(dom, "folder_name").crossJoin(F.broadcast(buckets))
+    sparse = resample(minute_counts(base), interval)
     return frame.join(sparse, ["folder_name", "date", "unique_id", "t"], "left").select(
         "folder_name", "date", "unique_id", "t", F.coalesce(F.col("y"), F.lit(0)).cast("long").alias("y")
     )

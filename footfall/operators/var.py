@@ -35,11 +35,11 @@ from footfall.functions.linalg import (
 from footfall.operators.panel import DEFAULT_MAX_LAG, panel_order
 
 DAY = ["folder_name", "date"]
-CHUNK_ROWS = 64
+# Target rows per partial Gram: a 5-minute panel day (156 buckets) is one chunk, a 1-minute day (780) four.
+CHUNK_ROWS = 256
 
-GRAM_SCHEMA = (
-    "folder_name string, date string, lag int, k int, ai int, bi int, a string, b string, s double, n long"
-)
+# One row per Gram row index ai with the upper-triangle entries s[ai, ai..p-1] as an array.
+GRAM_SCHEMA = "folder_name string, date string, lag int, k int, ai int, s array<double>, n long"
 MODEL_SCHEMA = (
     "folder_name string, date string, lag int, kind string, a string, b string, h int, value double"
 )
@@ -85,25 +85,22 @@ def _gram_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
     parts.append(y[lag: lag + rows])
     z = np.hstack(parts)
     g = z.T @ z
-    units = pdf.drop_duplicates("rank").sort_values("rank")["unique_id"].tolist()
-    names = ["1"] + [f"{u}_lag{j}" for j in range(1, lag + 1) for u in units] + [f"y:{u}" for u in units]
-    ai, bi = np.triu_indices(len(names))
-    nm = np.array(names, dtype=object)
+    p = g.shape[0]
     return pd.DataFrame({
         "folder_name": pdf["folder_name"].iloc[0], "date": pdf["date"].iloc[0], "lag": lag, "k": k,
-        "ai": ai.astype("int32"), "bi": bi.astype("int32"), "a": nm[ai], "b": nm[bi], "s": g[ai, bi],
-        "n": np.int64(rows),
+        "ai": np.arange(p, dtype="int32"), "s": [g[i, i:] for i in range(p)], "n": np.int64(rows),
     })
 
 
-GRAM_SCHEMA_COLS = ["folder_name", "date", "lag", "k", "ai", "bi", "a", "b", "s", "n"]
+GRAM_SCHEMA_COLS = ["folder_name", "date", "lag", "k", "ai", "s", "n"]
 
 
 def gram(panel: DataFrame, lag: int | DataFrame = DEFAULT_MAX_LAG, n_buckets: int | None = None) -> DataFrame:
     """Cross-product sums of [1, lagged regressors, targets] over target buckets t = lag..T-1 per panel day.
 
     ``lag`` is one lag for all panel days, or a DataFrame (folder_name, date, lag) giving each day its own.
-    Columns: folder_name, date, lag, k, ai, bi, a, b, s, n (upper triangle ai <= bi, n target buckets).
+    Columns: folder_name, date, lag, k, ai, s, n: row ai of the Gram (layout above) as the array of its entries
+    at columns ai..p-1, and n target buckets. Chunk partials are summed elementwise.
     """
     p = with_ranks(panel)
     if isinstance(lag, DataFrame):
@@ -120,45 +117,82 @@ def gram(panel: DataFrame, lag: int | DataFrame = DEFAULT_MAX_LAG, n_buckets: in
     )))
     rows = p.select(*DAY, "unique_id", "rank", "k", "t", "y", "lag", "n_buckets", chunk.alias("chunk"))
     partial = rows.groupBy(*DAY, "chunk").applyInPandas(_gram_chunk, GRAM_SCHEMA)
-    return partial.groupBy(*DAY, "lag", "k", "ai", "bi", "a", "b").agg(
-        F.sum("s").alias("s"), F.sum("n").alias("n")
+    parts = partial.groupBy(*DAY, "lag", "k", "ai").agg(F.collect_list("s").alias("_parts"), F.sum("n").alias("n"))
+    total = F.aggregate(
+        F.col("_parts"), F.array_repeat(F.lit(0.0), F.size(F.col("_parts")[0])),
+        lambda acc, x: F.zip_with(acc, x, lambda a, b: a + b),
     )
+    return parts.select(*DAY, "lag", "k", "ai", total.alias("s"), "n")
+
+
+def _variable_name(idx: str, prefix: str):
+    """Join the unit of a Gram index and return its name: '1', '{unit}_lag{j}' or 'y:{unit}'."""
+    k, lag, i = F.col("k"), F.col("lag"), F.col(idx)
+    rank = F.when(i == 0, F.lit(None)).when(i <= lag * k, (i - 1) % k + 1).otherwise(i - lag * k)
+    return rank, F.when(i == 0, F.lit("1")).when(
+        i <= lag * k, F.concat(F.col(f"{prefix}_unit"), F.lit("_lag"), ((i - 1) / k + 1).cast("int").cast("string"))
+    ).otherwise(F.concat(F.lit("y:"), F.col(f"{prefix}_unit")))
 
 
 def gram_table(panel: DataFrame, lag: int = DEFAULT_MAX_LAG) -> DataFrame:
-    """The Gram as published: (folder_name, date, a, b, s, n) with a <= b in layout order."""
-    return gram(panel, lag).select(*DAY, "a", "b", "s", "n")
+    """The Gram as published: (folder_name, date, a, b, s, n) with a <= b in layout order, variables named
+    '1' (constant), '{unit}_lag{j}' (regressor) and 'y:{unit}' (target)."""
+    g = gram(panel, lag).select(*DAY, "lag", "k", "ai", F.posexplode("s").alias("_pos", "s"), "n")
+    g = g.withColumn("bi", F.col("ai") + F.col("_pos"))
+    units = with_ranks(panel).select(*DAY, "unique_id", "rank").distinct()
+    out = g
+    names = {}
+    for idx, prefix in (("ai", "a"), ("bi", "b")):
+        rank, name = _variable_name(idx, prefix)
+        u = units.select(*DAY, F.col("rank").alias(f"{prefix}_rank"), F.col("unique_id").alias(f"{prefix}_unit"))
+        out = out.withColumn(f"{prefix}_rank", rank).join(u, [*DAY, f"{prefix}_rank"], "left")
+        names[prefix] = name
+    return out.select(*DAY, names["a"].alias("a"), names["b"].alias("b"), "s", "n")
 
 
 # ================================================================================================ solves
 class PanelGram:
     """One panel day's full Gram with helpers to cut the blocks of a lag-l fit.
 
-    With the panel day's series (``pdf``: unique_id, t, y; at most T*K rows) residuals are computed directly as
-    B - A X; without it, from the Gram blocks.
+    ``pdf`` holds the panel day's series (unique_id, rank, t, y; at most T*K rows): it names the units and gives
+    the residuals directly as B - A X.
     """
 
-    def __init__(self, gdf: pd.DataFrame, pdf: pd.DataFrame | None = None):
+    def __init__(self, gdf: pd.DataFrame, pdf: pd.DataFrame):
         self.lag = int(gdf["lag"].iloc[0])
         self.k = int(gdf["k"].iloc[0])
         self.n = int(gdf["n"].iloc[0])
         p = 1 + self.k * self.lag + self.k
         g = np.zeros((p, p))
-        ai = gdf["ai"].to_numpy()
-        bi = gdf["bi"].to_numpy()
-        g[ai, bi] = gdf["s"].to_numpy()
-        g[bi, ai] = gdf["s"].to_numpy()
-        self.g = g
-        tnames = gdf.loc[gdf["ai"] == 0].set_index("bi")["b"]
-        self.units = [tnames[1 + self.k * self.lag + r][2:] for r in range(self.k)]
+        for i, row in zip(gdf["ai"].to_numpy(), gdf["s"]):
+            g[i, i:] = row
+        self.g = np.triu(g) + np.triu(g, 1).T
+        self.units = pdf.drop_duplicates("rank").sort_values("rank")["unique_id"].tolist()
         self.y = None
-        if pdf is not None and not pdf.empty:
+        if not pdf.empty:
             col = {u: i for i, u in enumerate(self.units)}
             t = pdf["t"].to_numpy().astype(int)
             y = np.zeros((int(t.max()) + 1, self.k))
             y[t, pdf["unique_id"].map(col).to_numpy().astype(int)] = pdf["y"].to_numpy().astype(float)
             self.y = y
 
+    def refit(self, l: int) -> "PanelGram":
+        """The lag-l Gram over all its target rows t = l..T-1, from this lag-m Gram (rows t = m..T-1).
+
+        Its leading lag-l block plus the outer products of the m - l design rows t = l..m-1 (taken from the
+        series), so no second aggregation over the panel is needed.
+        """
+        k, m = self.k, self.lag
+        idx = list(range(1 + k * l)) + [1 + k * m + r for r in range(k)]
+        g = self.g[np.ix_(idx, idx)].copy()
+        y = self.y
+        for t in range(l, m):
+            z = np.concatenate([[1.0], *[y[t - j] for j in range(1, l + 1)], y[t]])
+            g += np.outer(z, z)
+        out = object.__new__(PanelGram)
+        out.lag, out.k, out.n, out.g, out.units, out.y = l, k, self.n + (m - l), g, self.units, y
+        return out
+
     def design(self, l: int, drop_unit: int | None = None):
         """(A, B): rows [1, y(t-1), .., y(t-l)] and targets y(t) for t = m..T-1 (m = the Gram's lag)."""
         m, y = self.lag, self.y
@@ -302,9 +336,18 @@ def _rows(folder, date, lag, kind, a, b, h, value):
     return {"folder_name": folder, "date": date, "lag": lag, "kind": kind, "a": a, "b": b, "h": h, "value": float(value)}
 
 
+ALL_KINDS = frozenset({"coef", "ll", "aic", "bic", "hqic", "n", "sigma", "ldl_l", "ldl_d", "ma", "irf_unit",
+                       "irf_std", "fevd"})
+
+
 def summarize(pg: PanelGram, order_pdf: pd.DataFrame, folder: str, date: str, model: str = "ols",
-              horizon: int = 5) -> list[dict]:
-    """Every published statistic of the fit at the Gram's lag, as long rows (kind, a, b, h, value)."""
+              horizon: int = 5, kinds: frozenset = ALL_KINDS) -> list[dict]:
+    """The statistics of the fit at the Gram's lag named in ``kinds``, as long rows (kind, a, b, h, value)."""
+    rows = _summarize(pg, order_pdf, folder, date, model, horizon)
+    return [r for r in rows if r["kind"] in kinds or r["kind"] == "failed"]
+
+
+def _summarize(pg: PanelGram, order_pdf: pd.DataFrame, folder: str, date: str, model: str, horizon: int) -> list[dict]:
     k, l, n = pg.k, pg.lag, pg.n
     out = []
     if model == "ols":
@@ -367,13 +410,16 @@ def summarize(pg: PanelGram, order_pdf: pd.DataFrame, folder: str, date: str, mo
     return out
 
 
-def _summary_udf(model: str, horizon: int):
+def _summary_udf(model: str, horizon: int, kinds: frozenset, select: bool):
     def fn(gdf: pd.DataFrame, pdf: pd.DataFrame) -> pd.DataFrame:
         if gdf.empty:
             return pd.DataFrame(columns=MODEL_COLS)
         pg = PanelGram(gdf, pdf)
+        if select:
+            lag = select_lag_ols(pg)[0] if model == "ols" else select_lag_standardized(pg, model)[0]
+            pg = pg.refit(lag)
         odf = pdf[["unique_id", "pos"]].drop_duplicates()
-        rows = summarize(pg, odf, gdf["folder_name"].iloc[0], gdf["date"].iloc[0], model, horizon)
+        rows = summarize(pg, odf, gdf["folder_name"].iloc[0], gdf["date"].iloc[0], model, horizon, kinds)
         return pd.DataFrame(rows, columns=MODEL_COLS)
     return fn
 
@@ -403,19 +449,25 @@ def select_order(panel: DataFrame, n_buckets: int, model: str = "ols", max_lag:
     """(folder_name, date, lag, aic): the Akaike-best lag 1..m per panel day on common target rows t = m..T-1."""
     m = selection_max_lag(n_buckets, max_lag)
     g = gram(panel, m, n_buckets)
-    series = panel.select(*DAY, "unique_id", "t", "y")
+    series = with_ranks(panel).select(*DAY, "unique_id", "rank", "t", "y")
     return g.groupBy(*DAY).cogroup(series.groupBy(*DAY)).applyInPandas(
         _select_udf(model), "folder_name string, date string, lag int, aic double"
     )
 
 
-def model_summary(panel: DataFrame, n_buckets: int, lag: int | DataFrame = 1, model: str = "ols",
-                  horizon: int = 5) -> DataFrame:
-    """Long table of every statistic of the fit at ``lag`` (one lag, or a per-day lag table) per panel day."""
-    g = gram(panel, lag, n_buckets)
+def model_summary(panel: DataFrame, n_buckets: int, lag: int | str = 1, model: str = "ols",
+                  horizon: int = 5, kinds=ALL_KINDS, max_lag: int = DEFAULT_MAX_LAG) -> DataFrame:
+    """Long table of the statistics (``kinds``) of the fit per panel day.
+
+    ``lag`` is a fixed lag, or 'aic' to choose each day's lag 1..m by the Akaike criterion on the common target
+    rows and refit it on all rows, from the one lag-m Gram.
+    """
+    select = lag == "aic"
+    g = gram(panel, selection_max_lag(n_buckets, max_lag) if select else int(lag), n_buckets)
     order = panel_order(panel).select(*DAY, "unique_id", "pos")
-    series = panel.select(*DAY, "unique_id", "t", "y").join(order, [*DAY, "unique_id"])
-    return g.groupBy(*DAY).cogroup(series.groupBy(*DAY)).applyInPandas(_summary_udf(model, horizon), MODEL_SCHEMA)
+    series = with_ranks(panel).select(*DAY, "unique_id", "rank", "t", "y").join(order, [*DAY, "unique_id"])
+    udf = _summary_udf(model, horizon, frozenset(kinds), select)
+    return g.groupBy(*DAY).cogroup(series.groupBy(*DAY)).applyInPandas(udf, MODEL_SCHEMA)
 
 
 # ---------------------------------------------------------------------------------- granger causality
@@ -447,7 +499,7 @@ def _granger_udf(gdf: pd.DataFrame, pdf: pd.DataFrame) -> pd.DataFrame:
 def granger(panel: DataFrame, n_buckets: int, lag: int = 1) -> DataFrame:
     """Wald value and chi-square p-value of "cause's past improves effect's fit" for every ordered unit pair."""
     g = gram(panel, lag, n_buckets)
-    series = panel.select(*DAY, "unique_id", "t", "y")
+    series = with_ranks(panel).select(*DAY, "unique_id", "rank", "t", "y")
     return g.groupBy(*DAY).cogroup(series.groupBy(*DAY)).applyInPandas(
         _granger_udf, "folder_name string, date string, cause string, effect string, w double, df int, p double"
     )

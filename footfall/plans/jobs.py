@@ -242,8 +242,9 @@ def gram(spark: SparkSession, root: str, lag: int = panel.DEFAULT_MAX_LAG) -> Da
 T_DEFAULT = causality.n_buckets(panel.DEFAULT_INTERVAL)
 
 
-def _summary(spark: SparkSession, root: str, lag: int = 1, model: str = "ols", horizon: int = 5) -> DataFrame:
-    return var.model_summary(_resampled(spark, root), T_DEFAULT, lag, model, horizon)
+def _summary(spark: SparkSession, root: str, lag: int = 1, model: str = "ols", horizon: int = 5,
+             kinds=var.ALL_KINDS) -> DataFrame:
+    return var.model_summary(_resampled(spark, root), T_DEFAULT, lag, model, horizon, kinds)
 
 
 def _scalar(summary: DataFrame, kinds: list[str]) -> DataFrame:
@@ -252,22 +253,22 @@ def _scalar(summary: DataFrame, kinds: list[str]) -> DataFrame:
 
 
 def var_ols_coef(spark: SparkSession, root: str, lag: int = 1) -> DataFrame:
-    return var.coefficients(_summary(spark, root, lag))
+    return var.coefficients(_summary(spark, root, lag, kinds={"coef"}))
 
 
 def var_enet_coef(spark: SparkSession, root: str, lag: int = 1) -> DataFrame:
     """Elastic-net VAR coefficients (standardised space; intercept unpenalised) at a fixed lag."""
-    return var.coefficients(_summary(spark, root, lag, model="enet"))
+    return var.coefficients(_summary(spark, root, lag, model="enet", kinds={"coef"}))
 
 
 def var_nn_coef(spark: SparkSession, root: str, lag: int = 1) -> DataFrame:
     """Non-negative VAR coefficients and intercepts (standardised space, shifted target mean) at a fixed lag."""
-    return var.coefficients(_summary(spark, root, lag, model="nonneg"))
+    return var.coefficients(_summary(spark, root, lag, model="nonneg", kinds={"coef"}))
 
 
 def _predictions(spark: SparkSession, root: str, lag: int = 1) -> DataFrame:
     p = _resampled(spark, root)
-    coef = var.coefficients(var.model_summary(p, T_DEFAULT, lag, "ols", 1))
+    coef = var.coefficients(var.model_summary(p, T_DEFAULT, lag, "ols", 1, {"coef"}))
     return var.predictions(p, coef, lag)
 
 
@@ -284,11 +285,11 @@ def var_sigma(spark: SparkSession, root: str, lag: int = 1) -> DataFrame:
 
 
 def var_loglik(spark: SparkSession, root: str, lag: int = 1) -> DataFrame:
-    return _scalar(_summary(spark, root, lag, horizon=1), ["ll"])
+    return _scalar(_summary(spark, root, lag, horizon=1, kinds={"ll"}), ["ll"])
 
 
 def var_ic(spark: SparkSession, root: str, lag: int = 1) -> DataFrame:
-    return _scalar(_summary(spark, root, lag, horizon=1), ["aic", "bic", "hqic"])
+    return _scalar(_summary(spark, root, lag, horizon=1, kinds={"aic", "bic", "hqic"}), ["aic", "bic", "hqic"])
 
 
 def var_select_order(spark: SparkSession, root: str) -> DataFrame:
@@ -300,13 +301,13 @@ def granger(spark: SparkSession, root: str, lag: int = 1) -> DataFrame:
 
 
 def var_ma(spark: SparkSession, root: str, lag: int = 1, horizon: int = 5) -> DataFrame:
-    s = _summary(spark, root, lag, horizon=horizon).filter(F.col("kind") == "ma")
+    s = _summary(spark, root, lag, horizon=horizon, kinds={"ma"}).filter(F.col("kind") == "ma")
     return s.select("folder_name", "date", "h", F.col("a").alias("row_unit"), F.col("b").alias("col_unit"),
                     F.col("value").alias("psi"))
 
 
 def ldl(spark: SparkSession, root: str, lag: int = 1) -> DataFrame:
-    s = _summary(spark, root, lag, horizon=0)
+    s = _summary(spark, root, lag, horizon=0, kinds={"ldl_l", "ldl_d"})
     lrows = s.filter(F.col("kind") == "ldl_l").select("folder_name", "date", F.col("a").alias("i_unit"),
                                                        F.col("b").alias("j_unit"), F.col("value").alias("l"))
     drows = s.filter(F.col("kind") == "ldl_d").select("folder_name", "date", F.col("a").alias("i_unit"),
@@ -316,7 +317,7 @@ def ldl(spark: SparkSession, root: str, lag: int = 1) -> DataFrame:
 
 def irf_h(spark: SparkSession, root: str, lag: int = 1, horizon: int = 5, shock: str = "unit") -> DataFrame:
     kind = {"unit": "irf_unit", "std": "irf_std", "plain": "ma"}[shock]
-    s = _summary(spark, root, lag, horizon=horizon).filter(F.col("kind") == kind)
+    s = _summary(spark, root, lag, horizon=horizon, kinds={kind}).filter(F.col("kind") == kind)
     if shock == "plain":
         s = s.select("folder_name", "date", "h", F.col("b").alias("a"), F.col("a").alias("b"), "value")
     return s.select("folder_name", "date", "h", F.col("a").alias("from_unit"), F.col("b").alias("to_unit"),
@@ -324,13 +325,13 @@ def irf_h(spark: SparkSession, root: str, lag: int = 1, horizon: int = 5, shock:
 
 
 def var_fevd(spark: SparkSession, root: str, lag: int = 1, horizon: int = 5) -> DataFrame:
-    s = _summary(spark, root, lag, horizon=horizon).filter(F.col("kind") == "fevd")
+    s = _summary(spark, root, lag, horizon=horizon, kinds={"fevd"}).filter(F.col("kind") == "fevd")
     return s.select("folder_name", "date", "h", F.col("a").alias("i_unit"), F.col("b").alias("j_unit"),
                     F.col("value").alias("share"))
 
 
 def irf_orth1(spark: SparkSession, root: str) -> DataFrame:
-    return causality.responses_h1(causality.selected_summary(_resampled(spark, root)))
+    return causality.responses_h1(causality.selected_summary(_resampled(spark, root), kinds={"irf_unit"}))
 
 
 def coef_table(spark: SparkSession, root: str) -> DataFrame:

@@ -11,18 +11,26 @@ from pyspark.sql import functions as F
 
 from footfall.sources.tables import read_table
 
-# Largest config side that is shipped to every executor.
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest side shipped to every executor, by the optimizer's size estimate.
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 UNIT_CONFIG_COLUMNS = ["folder_name", "user_id", "place_id", "network_id", "unit_id", "rssi_fx"]
 PLACE_CONFIG_COLUMNS = ["folder_name", "user_id", "place_id", "network_id", "apothem"]
 AREA_CONFIG_COLUMNS = ["folder_name", "area", "unit_id", "place_id"]
 
 
-def broadcastable(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged (shuffle join)."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of ``df`` in bytes (from file sizes and operators), without running a job."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
+
+
+def broadcastable(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """``broadcast(df)`` when its estimated size is at most ``max_bytes``, else ``df`` unchanged (shuffle join)."""
+    size = estimated_bytes(df)
+    return F.broadcast(df) if size is not None and size <= max_bytes else df
 
 
 def unit_config(spark: SparkSession, root: str) -> DataFrame:
