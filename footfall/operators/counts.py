@@ -1,16 +1,13 @@
 """Unique-device counts from raw sightings and GPS pings.
 
-Counting follows "distinct, then count rows": a null device id is one device. All grains of one source are
-derived from a single distinct (id, date, minute, device) base, because distinct sets nest: the distinct devices
-of an hour are the union of those of its minutes. In one query plan Spark reuses the base's shuffle for every
-grain; the writing job persists it once. The dedupe key contains the device, so a hot unit or project spreads
-over many tasks, and the per-bucket count is a partial (map-side) aggregate.
+Counting follows "distinct, then count rows": a null device id is one device. All grains are computed in one
+pass: each kept row is expanded into its (grain, bucket) pairs, deduplicated on (grain, id, date, bucket, device)
+and counted. The plan is one scan, a map-side partial distinct, a shuffle keyed by the device as well (so a hot
+unit or project spreads over many tasks), and a small shuffle of per-task partial counts.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,32 +53,24 @@ def sightings_quarantine(sightings: DataFrame, unit_cfg: DataFrame) -> DataFrame
     return tagged.withColumn("reason", reason).filter(F.col("reason").isNotNull()).select(*cols, "reason")
 
 
-def _bucket(grain: str, minute_col: str = "minute"):
+def _bucket(grain: str, datetime_col: str = "datetime"):
     if grain == "daily":
         return F.lit("")
     if grain == "hourly":
-        return hour_text(minute_col)
-    if grain == "1min":
-        return F.col(minute_col)
-    return minute_floor(minute_col, int(grain.replace("min", "")))
-
+        return hour_text(datetime_col)
+    return minute_floor(datetime_col, int(grain.replace("min", "")))
 
-def minute_base(rows: DataFrame, id_col: str, device_col: str) -> DataFrame:
-    """Distinct (unique_id, date, minute, device) over the rows: the shared base of every grain."""
-    return rows.select(
-        F.col(id_col).alias("unique_id"),
-        "date",
-        minute_floor("datetime", 1).alias("minute"),
-        F.col(device_col).alias("device"),
-    ).distinct()
 
-
-def grain_counts(base: DataFrame, grain: str) -> DataFrame:
-    """(unique_id, date, bucket, n) for one grain from the minute base; a null device counts once."""
+def unique_counts(rows: DataFrame, id_col: str, device_col: str, grains) -> DataFrame:
+    """(grain, unique_id, date, bucket, n): distinct devices per id, day and bucket of every grain, in one pass."""
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(g).alias("grain"), _bucket(g).alias("bucket")) for g in grains
+    ])).alias("gb")
+    expanded = rows.select(F.col(id_col).alias("unique_id"), "date", F.col(device_col).alias("device"), pairs)
     return (
-        base.select("unique_id", "date", _bucket(grain).alias("bucket"), "device")
+        expanded.select(F.col("gb.grain").alias("grain"), "unique_id", "date", F.col("gb.bucket").alias("bucket"), "device")
         .distinct()
-        .groupBy("unique_id", "date", "bucket")
+        .groupBy("grain", "unique_id", "date", "bucket")
         .agg(F.count(F.lit(1)).alias("n"))
     )
 
@@ -91,32 +80,29 @@ def beacon_attributes(kept: DataFrame, id_col: str) -> DataFrame:
     return kept.select(F.col(id_col).alias("unique_id"), "date", *ATTRIBUTES).distinct()
 
 
-def beacon_grain_tables(kept: DataFrame, group_mode: bool, grains=BEACON_GRAINS) -> dict[str, DataFrame]:
-    """One count table per grain: (folder_name, user_id, place_id, unique_id, date, bucket, n).
+def beacon_counts(kept: DataFrame, group_mode: bool, grains=BEACON_GRAINS) -> DataFrame:
+    """(grain, folder_name, user_id, place_id, unique_id, date, bucket, n) for the given grains.
 
     A network spanning several places yields one row per place with the same count (attribute fan-out).
     """
     id_col = id_column(group_mode, "beacon")
-    base = minute_base(kept, id_col, "device_id")
+    counts = unique_counts(kept, id_col, "device_id", grains)
     attrs = beacon_attributes(kept, id_col)
-    out = {}
-    for g in grains:
-        counts = grain_counts(base, g)
-        out[g] = counts.join(attrs, ["unique_id", "date"], "inner").select(
-            *ATTRIBUTES, "unique_id", "date", "bucket", "n"
-        )
-    return out
+    return counts.join(attrs, ["unique_id", "date"], "inner").select(
+        "grain", *ATTRIBUTES, "unique_id", "date", "bucket", "n"
+    )
 
 
-def union_grains(tables: dict[str, DataFrame], lead: list[str] | None = None) -> DataFrame:
-    parts = [df.select(F.lit(g).alias("grain"), *df.columns) for g, df in tables.items()]
-    return reduce(DataFrame.unionByName, parts)
+def beacon_grain_tables(kept: DataFrame, group_mode: bool, grains=BEACON_GRAINS) -> dict[str, DataFrame]:
+    """One count table per grain, (folder_name, user_id, place_id, unique_id, date, bucket, n), for the grains
+    asked for (computed together; each table is a filter of the one result)."""
+    both = beacon_counts(kept, group_mode, grains)
+    return {g: both.filter(F.col("grain") == F.lit(g)).drop("grain") for g in grains}
 
 
 def beacon_preprocess(sightings: DataFrame, unit_cfg: DataFrame, group_mode: bool = False) -> DataFrame:
     """Unique-device counts per place at daily, hourly, 30-, 10- and 1-minute grains, in unit or network mode."""
-    kept = kept_sightings(sightings, unit_cfg)
-    return union_grains(beacon_grain_tables(kept, group_mode))
+    return beacon_counts(kept_sightings(sightings, unit_cfg), group_mode)
 
 
 def kept_pings(gps: DataFrame, place_cfg: DataFrame, group_mode: bool = False) -> DataFrame:
@@ -127,16 +113,11 @@ def kept_pings(gps: DataFrame, place_cfg: DataFrame, group_mode: bool = False) -
     return gps.join(broadcastable(place_cfg.select("place_id").distinct()), "place_id", "left_semi")
 
 
-def gps_grain_tables(gps: DataFrame, place_cfg: DataFrame, group_mode: bool, grains=GPS_GRAINS) -> dict[str, DataFrame]:
-    """One (unique_id, date, bucket, n) table per grain; the all-zero advertising id is an ordinary device."""
+def gps_preprocess(gps: DataFrame, place_cfg: DataFrame, group_mode: bool = False, grains=GPS_GRAINS) -> DataFrame:
+    """Unique-device counts per place or network at daily, hourly and 1-minute grains; the all-zero advertising
+    id is an ordinary device."""
     id_col = id_column(group_mode, "gps")
-    base = minute_base(kept_pings(gps, place_cfg, group_mode), id_col, "adid")
-    return {g: grain_counts(base, g).select("unique_id", "date", "bucket", "n") for g in grains}
-
-
-def gps_preprocess(gps: DataFrame, place_cfg: DataFrame, group_mode: bool = False) -> DataFrame:
-    """Unique-device counts per place or network at daily, hourly and 1-minute grains."""
-    return union_grains(gps_grain_tables(gps, place_cfg, group_mode))
+    return unique_counts(kept_pings(gps, place_cfg, group_mode), id_col, "adid", grains)
 
 
 def contacts(gps: DataFrame, place_cfg: DataFrame, hourly: bool = False) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.hashing import hash_draw
-from footfall.operators.counts import beacon_grain_tables, contacts, kept_sightings
+from footfall.operators.counts import beacon_counts, contacts, kept_sightings
 from footfall.sources.config import broadcastable
 
 # Calibration constants of the beacon visitor coefficient: base rate a1, the mean multiplier (applied twice),
@@ -44,28 +44,30 @@ def beacon_coef(unit_cfg: DataFrame, a1: float = A1) -> DataFrame:
     return unit_draws(unit_cfg).select("unit_id", coef_expr(F.col("u"), a1).alias("coef"))
 
 
-def beacon_visitor_tables(sightings: DataFrame, unit_cfg: DataFrame, a1: float = A1) -> dict[str, DataFrame]:
-    """Daily and hourly beacon visitor estimates per (project, customer, place, unit, date[, hour]).
+def beacon_visitors(sightings: DataFrame, unit_cfg: DataFrame, a1: float = A1) -> DataFrame:
+    """Daily and hourly beacon visitor estimates per (project, customer, place, unit, date[, hour]), with a grain
+    column; both grains come from one counting pass.
 
     Hourly rows reuse the unit's coefficient and truncate per hour, so hours need not add up to the day.
     """
     kept = kept_sightings(sightings, unit_cfg)
-    grains = beacon_grain_tables(kept, group_mode=False, grains=("daily", "hourly"))
+    counts = beacon_counts(kept, group_mode=False, grains=("daily", "hourly"))
     coef = broadcastable(beacon_coef(unit_cfg, a1).withColumnRenamed("unit_id", "unique_id"))
-    out = {}
-    for g, df in grains.items():
-        hour = F.lit(None).cast("string") if g == "daily" else F.col("bucket")
-        out[g] = df.join(coef, "unique_id", "inner").select(
-            "folder_name", "user_id", "place_id", "unique_id", "date", hour.alias("hour"),
-            F.col("coef").alias("a1_rand_coef"),
-            (F.col("n") * F.col("coef")).cast("int").alias("visitor_number"),
-        )
-    return out
+    hour = F.when(F.col("grain") == "hourly", F.col("bucket")).otherwise(F.lit(None).cast("string"))
+    return counts.join(coef, "unique_id", "inner").select(
+        "grain", "folder_name", "user_id", "place_id", "unique_id", "date", hour.alias("hour"),
+        F.col("coef").alias("a1_rand_coef"),
+        (F.col("n") * F.col("coef")).cast("int").alias("visitor_number"),
+    )
+
+
+def beacon_visitor_tables(sightings: DataFrame, unit_cfg: DataFrame, a1: float = A1) -> dict[str, DataFrame]:
+    both = beacon_visitors(sightings, unit_cfg, a1)
+    return {g: both.filter(F.col("grain") == g).drop("grain") for g in ("daily", "hourly")}
 
 
 def beacon_visitor_estimate(sightings: DataFrame, unit_cfg: DataFrame, a1: float = A1) -> DataFrame:
-    t = beacon_visitor_tables(sightings, unit_cfg, a1)
-    return t["daily"].unionByName(t["hourly"])
+    return beacon_visitors(sightings, unit_cfg, a1).drop("grain")
 
 
 def gps_visitor_tables(gps: DataFrame, place_cfg: DataFrame) -> dict[str, DataFrame]:
