@@ -95,18 +95,13 @@ def _gram_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
 GRAM_SCHEMA_COLS = ["folder_name", "date", "lag", "k", "ai", "s", "n"]
 
 
-def gram(panel: DataFrame, lag: int | DataFrame = DEFAULT_MAX_LAG, n_buckets: int | None = None) -> DataFrame:
+def gram(panel: DataFrame, lag: int = DEFAULT_MAX_LAG, n_buckets: int | None = None) -> DataFrame:
     """Cross-product sums of [1, lagged regressors, targets] over target buckets t = lag..T-1 per panel day.
 
-    ``lag`` is one lag for all panel days, or a DataFrame (folder_name, date, lag) giving each day its own.
     Columns: folder_name, date, lag, k, ai, s, n: row ai of the Gram (layout above) as the array of its entries
     at columns ai..p-1, and n target buckets. Chunk partials are summed elementwise.
     """
-    p = with_ranks(panel)
-    if isinstance(lag, DataFrame):
-        p = p.join(lag.select(*DAY, F.col("lag").cast("int").alias("lag")), DAY)
-    else:
-        p = p.withColumn("lag", F.lit(int(lag)))
+    p = with_ranks(panel).withColumn("lag", F.lit(int(lag)))
     if n_buckets is None:
         p = p.withColumn("n_buckets", (F.max("t").over(Window.partitionBy(*DAY)) + 1).cast("int"))
     else:
