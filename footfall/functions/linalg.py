@@ -12,17 +12,22 @@ ZERO_PIVOT = 1e-16
 LOG_DET_FLOOR = 1e-256
 
 
-def ldl(s: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def ldl(s: np.ndarray, rel_tol: float | None = None) -> tuple[np.ndarray, np.ndarray]:
     """S = L D L' with unit lower-triangular L and diagonal d (returned as a vector).
 
     Column by column: d_j = S_jj - sum_k<j L_jk^2 d_k, L_ij = (S_ij - sum_k<j L_ik L_jk d_k) / d_j, where an exact
-    zero pivot divides by 1e-16 instead (d_j itself stays 0).
+    zero pivot divides by 1e-16 instead (d_j itself stays 0). With ``rel_tol``, a pivot at most rel_tol times the
+    mean diagonal of S counts as zero innovation: d_j = 0 and the column below it is 0.
     """
     n = s.shape[0]
     L = np.eye(n)
     d = np.zeros(n)
+    floor = rel_tol * float(np.mean(np.abs(np.diag(s)))) if rel_tol is not None and n else None
     for j in range(n):
         d[j] = s[j, j] - np.sum(L[j, :j] ** 2 * d[:j])
+        if floor is not None and abs(d[j]) <= floor:
+            d[j] = 0.0
+            continue
         piv = d[j] if d[j] != 0 else ZERO_PIVOT
         if j + 1 < n:
             L[j + 1:, j] = (s[j + 1:, j] - L[j + 1:, :j] @ (L[j, :j] * d[:j])) / piv

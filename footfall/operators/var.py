@@ -51,9 +51,22 @@ ENET_L1_RATIO = 0.1
 NONNEG_Y_SHIFT = 1.28
 # Standard deviations below this count as zero when standardising.
 STD_FLOOR = 1e-32
+# Relative size below which an innovation variance of a standardised model counts as zero in the LDL' factor.
+STANDARDIZED_PIVOT_TOL = 1e-10
 
 
 # ================================================================================================ Spark side
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition ``df`` on ``keys`` over all task slots before a CPU-heavy grouped Python step.
+
+    The inputs of the per-panel solves are small in bytes but expensive per group; an explicit partition count
+    keeps adaptive execution from coalescing them into a few tasks.
+    """
+    spark = df.sparkSession
+    n = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(n, *keys)
+
+
 def with_ranks(panel: DataFrame) -> DataFrame:
     """Add the unit rank (binary text order) and K to every panel row."""
     units = panel.select(*DAY, "unique_id").distinct()
@@ -111,7 +124,7 @@ def gram(panel: DataFrame, lag: int = DEFAULT_MAX_LAG, n_buckets: int | None = N
         (F.col("t") / CHUNK_ROWS).cast("int"), ((F.col("t") + F.col("lag")) / CHUNK_ROWS).cast("int")
     )))
     rows = p.select(*DAY, "unique_id", "rank", "k", "t", "y", "lag", "n_buckets", chunk.alias("chunk"))
-    partial = rows.groupBy(*DAY, "chunk").applyInPandas(_gram_chunk, GRAM_SCHEMA)
+    partial = spread(rows, *DAY, "chunk").groupBy(*DAY, "chunk").applyInPandas(_gram_chunk, GRAM_SCHEMA)
     parts = partial.groupBy(*DAY, "lag", "k", "ai").agg(F.collect_list("s").alias("_parts"), F.sum("n").alias("n"))
     total = F.aggregate(
         F.col("_parts"), F.array_repeat(F.lit(0.0), F.size(F.col("_parts")[0])),
@@ -120,29 +133,31 @@ def gram(panel: DataFrame, lag: int = DEFAULT_MAX_LAG, n_buckets: int | None = N
     return parts.select(*DAY, "lag", "k", "ai", total.alias("s"), "n")
 
 
-def _variable_name(idx: str, prefix: str):
-    """Join the unit of a Gram index and return its name: '1', '{unit}_lag{j}' or 'y:{unit}'."""
-    k, lag, i = F.col("k"), F.col("lag"), F.col(idx)
-    rank = F.when(i == 0, F.lit(None)).when(i <= lag * k, (i - 1) % k + 1).otherwise(i - lag * k)
-    return rank, F.when(i == 0, F.lit("1")).when(
-        i <= lag * k, F.concat(F.col(f"{prefix}_unit"), F.lit("_lag"), ((i - 1) / k + 1).cast("int").cast("string"))
-    ).otherwise(F.concat(F.lit("y:"), F.col(f"{prefix}_unit")))
-
-
 def gram_table(panel: DataFrame, lag: int = DEFAULT_MAX_LAG) -> DataFrame:
     """The Gram as published: (folder_name, date, a, b, s, n) with a <= b in layout order, variables named
-    '1' (constant), '{unit}_lag{j}' (regressor) and 'y:{unit}' (target)."""
-    g = gram(panel, lag).select(*DAY, "lag", "k", "ai", F.posexplode("s").alias("_pos", "s"), "n")
-    g = g.withColumn("bi", F.col("ai") + F.col("_pos"))
-    units = with_ranks(panel).select(*DAY, "unique_id", "rank").distinct()
-    out = g
-    names = {}
-    for idx, prefix in (("ai", "a"), ("bi", "b")):
-        rank, name = _variable_name(idx, prefix)
-        u = units.select(*DAY, F.col("rank").alias(f"{prefix}_rank"), F.col("unique_id").alias(f"{prefix}_unit"))
-        out = out.withColumn(f"{prefix}_rank", rank).join(u, [*DAY, f"{prefix}_rank"], "left")
-        names[prefix] = name
-    return out.select(*DAY, names["a"].alias("a"), names["b"].alias("b"), "s", "n")
+    '1' (constant), '{unit}_lag{j}' (regressor) and 'y:{unit}' (target).
+
+    Names come from each panel day's unit list (K entries, sorted by rank) joined to its p Gram rows.
+    """
+    units = (
+        with_ranks(panel).select(*DAY, "rank", "unique_id").distinct()
+        .groupBy(*DAY).agg(F.array_sort(F.collect_list(F.struct("rank", "unique_id"))).alias("_units"))
+    )
+    g = gram(panel, lag).join(units, DAY).select(
+        *DAY, "lag", "k", "ai", "_units", F.posexplode("s").alias("_pos", "s"), "n"
+    ).withColumn("bi", F.col("ai") + F.col("_pos"))
+
+    def name(i):
+        k, lg = F.col("k"), F.col("lag")
+        rank = F.when(i <= lg * k, (i - 1) % k + 1).otherwise(i - lg * k)
+        unit = F.element_at(F.col("_units"), rank.cast("int")).getField("unique_id")
+        return (
+            F.when(i == 0, F.lit("1"))
+            .when(i <= lg * k, F.concat(unit, F.lit("_lag"), ((i - 1) / k + 1).cast("int").cast("string")))
+            .otherwise(F.concat(F.lit("y:"), unit))
+        )
+
+    return g.select(*DAY, name(F.col("ai")).alias("a"), name(F.col("bi")).alias("b"), "s", "n")
 
 
 # ================================================================================================ solves
@@ -331,8 +346,8 @@ def _rows(folder, date, lag, kind, a, b, h, value):
     return {"folder_name": folder, "date": date, "lag": lag, "kind": kind, "a": a, "b": b, "h": h, "value": float(value)}
 
 
-ALL_KINDS = frozenset({"coef", "ll", "aic", "bic", "hqic", "n", "sigma", "ldl_l", "ldl_d", "ma", "irf_unit",
-                       "irf_std", "fevd"})
+ALL_KINDS = frozenset({"coef", "ll", "aic", "bic", "hqic", "n", "rss", "sigma", "ldl_l", "ldl_d", "ma",
+                       "irf_unit", "irf_std", "fevd"})
 
 
 def summarize(pg: PanelGram, order_pdf: pd.DataFrame, folder: str, date: str, model: str = "ols",
@@ -371,12 +386,14 @@ def _summarize(pg: PanelGram, order_pdf: pd.DataFrame, folder: str, date: str, m
     for kind, v in (("ll", ll), ("aic", aic), ("bic", bic), ("hqic", hqic), ("n", n)):
         out.append(_rows(folder, date, l, kind, "", "", 0, v))
     for i in range(k):
+        out.append(_rows(folder, date, l, "rss", pg.units[i], "", 0, ete[i, i]))
         for j in range(k):
             out.append(_rows(folder, date, l, "sigma", pg.units[i], pg.units[j], 0, sigma[i, j]))
     perm = _order(order_pdf, pg.units)
     names = [pg.units[r] for r in perm]
     sig_o = sigma[np.ix_(perm, perm)]
-    L, d = ldl(sig_o)
+    # The standardised models treat a numerically zero innovation variance (an exactly fitted unit) as no shock.
+    L, d = ldl(sig_o, None if model == "ols" else STANDARDIZED_PIVOT_TOL)
     for i in range(k):
         for j in range(k):
             out.append(_rows(folder, date, l, "ldl_l", names[i], names[j], 0, L[i, j]))
@@ -445,7 +462,7 @@ def select_order(panel: DataFrame, n_buckets: int, model: str = "ols", max_lag:
     m = selection_max_lag(n_buckets, max_lag)
     g = gram(panel, m, n_buckets)
     series = with_ranks(panel).select(*DAY, "unique_id", "rank", "t", "y")
-    return g.groupBy(*DAY).cogroup(series.groupBy(*DAY)).applyInPandas(
+    return spread(g, *DAY).groupBy(*DAY).cogroup(spread(series, *DAY).groupBy(*DAY)).applyInPandas(
         _select_udf(model), "folder_name string, date string, lag int, aic double"
     )
 
@@ -462,7 +479,7 @@ def model_summary(panel: DataFrame, n_buckets: int, lag: int | str = 1, model: s
     order = panel_order(panel).select(*DAY, "unique_id", "pos")
     series = with_ranks(panel).select(*DAY, "unique_id", "rank", "t", "y").join(order, [*DAY, "unique_id"])
     udf = _summary_udf(model, horizon, frozenset(kinds), select)
-    return g.groupBy(*DAY).cogroup(series.groupBy(*DAY)).applyInPandas(udf, MODEL_SCHEMA)
+    return spread(g, *DAY).groupBy(*DAY).cogroup(spread(series, *DAY).groupBy(*DAY)).applyInPandas(udf, MODEL_SCHEMA)
 
 
 # ---------------------------------------------------------------------------------- granger causality
@@ -495,7 +512,7 @@ def granger(panel: DataFrame, n_buckets: int, lag: int = 1) -> DataFrame:
     """Wald value and chi-square p-value of "cause's past improves effect's fit" for every ordered unit pair."""
     g = gram(panel, lag, n_buckets)
     series = with_ranks(panel).select(*DAY, "unique_id", "rank", "t", "y")
-    return g.groupBy(*DAY).cogroup(series.groupBy(*DAY)).applyInPandas(
+    return spread(g, *DAY).groupBy(*DAY).cogroup(spread(series, *DAY).groupBy(*DAY)).applyInPandas(
         _granger_udf, "folder_name string, date string, cause string, effect string, w double, df int, p double"
     )
 

@@ -277,11 +277,18 @@ def var_predict(spark: SparkSession, root: str, lag: int = 1) -> DataFrame:
 
 
 def var_rss(spark: SparkSession, root: str, lag: int = 1) -> DataFrame:
-    return var.residual_ss(_predictions(spark, root, lag))
+    """Residual sum of squares per target from the fit's direct residuals, with the number of target buckets."""
+    s = _summary(spark, root, lag, horizon=0, kinds={"rss", "n"})
+    rss = s.filter(F.col("kind") == "rss").select("folder_name", "date", F.col("a").alias("target"),
+                                                  F.col("value").alias("rss"))
+    n = s.filter(F.col("kind") == "n").select("folder_name", "date", F.col("value").cast("long").alias("n"))
+    return rss.join(n, ["folder_name", "date"])
 
 
 def var_sigma(spark: SparkSession, root: str, lag: int = 1) -> DataFrame:
-    return var.residual_covariance(_predictions(spark, root, lag), lag)
+    """Residual covariance E'E / (n - K*l - 1), both orders of every unit pair."""
+    s = _summary(spark, root, lag, horizon=0, kinds={"sigma"})
+    return s.select("folder_name", "date", "a", "b", F.col("value").alias("s"))
 
 
 def var_loglik(spark: SparkSession, root: str, lag: int = 1) -> DataFrame:

@@ -171,3 +171,16 @@ def test_too_short_panel_fails_cleanly(spark):
     s = var.model_summary(p, 5, 1, "ols", 1).collect()
     assert [r.kind for r in s] == ["failed"]
     assert causality.fallback(p, interval=156).count() == 9 + 3  # 780/156 = 5 buckets, K = 3: T - K - 2 <= 0
+
+
+def test_second_pass_residuals_agree_with_solver(spark, pan):
+    """Residual sums and covariance from a Spark pass over predictions equal the solver's."""
+    coef = var.coefficients(var.model_summary(pan, T, 1, "ols", 0, {"coef"}))
+    pred = var.predictions(pan, coef, 1)
+    rss = {(r.date, r.target): r.rss for r in var.residual_ss(pred).collect()}
+    cov = {(r.date, r.a, r.b): r.s for r in var.residual_covariance(pred, 1).collect()}
+    s = var.model_summary(pan, T, 1, "ols", 0, {"rss", "sigma"}).toPandas()
+    for _, r in s[s.kind == "rss"].iterrows():
+        assert r.value == pytest.approx(rss[(r.date, r.a)], rel=1e-9, abs=1e-9)
+    for _, r in s[s.kind == "sigma"].iterrows():
+        assert r.value == pytest.approx(cov[(r.date, r.a, r.b)], rel=1e-9, abs=1e-9)
