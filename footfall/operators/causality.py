@@ -8,7 +8,7 @@ A panel day whose fit fails yields the all-zero network and zero centrality inst
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.timefmt import WINDOW_MINUTES
@@ -46,24 +46,22 @@ def responses_h1(summary: DataFrame) -> DataFrame:
     )
 
 
-def dense_edges(panel: DataFrame, resp: DataFrame) -> DataFrame:
-    """Every ordered unit pair of every panel day with its influence (0 where no positive response)."""
-    u = panel_units(panel)
-    pairs = u.select(*DAY, F.col("unique_id").alias("origin")).join(
-        u.select(*DAY, F.col("unique_id").alias("destination")), DAY
-    )
-    r = resp.select(*DAY, F.col("from_unit").alias("origin"), F.col("to_unit").alias("destination"), "response")
-    v = F.bround(F.col("response"), 4)
-    infl = F.when((v > 0) & (F.col("origin") != F.col("destination")), v).otherwise(F.lit(0.0))
-    return pairs.join(r, [*DAY, "origin", "destination"], "left").select(
-        *DAY, "origin", "destination", F.coalesce(infl, F.lit(0.0)).alias("influence")
-    )
+def influence(response: Column, origin: Column, destination: Column) -> Column:
+    """Edge weight: the response rounded half-even to 4 decimals if positive and off the diagonal, else 0."""
+    v = F.bround(response, 4)
+    return F.coalesce(F.when((v > 0) & (origin != destination), v), F.lit(0.0))
+
 
+def causality(panel: DataFrame, interval: int = DEFAULT_INTERVAL, model: str = "ols",
+              max_lag: int = DEFAULT_MAX_LAG) -> DataFrame:
+    """Dense daily influence network (folder_name, date, origin, destination, influence).
 
-def causality(panel: DataFrame, interval: int = DEFAULT_INTERVAL, model: str = "ols") -> DataFrame:
-    """Dense daily influence network (folder_name, date, origin, destination, influence)."""
-    summ = selected_summary(panel, interval, model, kinds={"irf_unit"})
-    return dense_edges(panel, responses_h1(summ))
+    The per-panel-day step emits every ordered id pair with its raw response, so the dense table needs no join;
+    the rounding stays a Spark expression.
+    """
+    r = var.dense_responses(panel, n_buckets(interval), model, max_lag)
+    return r.select(*DAY, "origin", "destination",
+                    influence(F.col("response"), F.col("origin"), F.col("destination")).alias("influence"))
 
 
 def fallback(panel: DataFrame, interval: int = DEFAULT_INTERVAL) -> DataFrame:

@@ -116,6 +116,34 @@ def resampled_panel(sightings: DataFrame, unit_cfg: DataFrame, interval: int = D
     )
 
 
+def model_input(sightings: DataFrame, unit_cfg: DataFrame, interval: int = DEFAULT_INTERVAL,
+                group_mode: bool = False) -> DataFrame:
+    """The resampled panel in compact form for the per-panel-day model steps: (folder_name, date, unique_id, t, y).
+
+    Only non-zero buckets carry a row, plus one row with null t and y per configured id of every panel day, so ids
+    never seen still become (all-zero) variables. y of bucket t is the number of distinct (minute, device) pairs in
+    it, the sum of the minute counts; one aggregation keyed by bucket and spread by (minute, device) computes it,
+    and sightings outside the window collapse to one marker row per panel day in the map-side partial aggregate.
+    """
+    if WINDOW_MINUTES % interval != 0:
+        raise ValueError(f"interval {interval} must divide {WINDOW_MINUTES}")
+    kept = kept_sightings(sightings, unit_cfg)
+    inside = in_panel_window("datetime")
+    m = minute_of_day("datetime") - F.lit(WINDOW_START_HOUR * 60)
+    rows = kept.select(
+        "folder_name", "date",
+        F.when(inside, F.col(id_column(group_mode))).alias("unique_id"),
+        F.when(inside, (m / interval).cast("int")).alias("t"),
+        F.when(inside, F.struct(m.alias("m"), F.col("device_id"))).alias("dm"),
+    )
+    sparse = rows.groupBy("folder_name", "date", "unique_id", "t").agg(F.count_distinct("dm").cast("long").alias("y"))
+    dom = entity_domain(unit_cfg, group_mode).select("folder_name", "unique_id")
+    ids = sparse.select(*PANEL_KEYS).distinct().join(dom, "folder_name").select(
+        *PANEL_KEYS, "unique_id", F.lit(None).cast("int").alias("t"), F.lit(None).cast("long").alias("y")
+    )
+    return sparse.filter(F.col("unique_id").isNotNull()).unionByName(ids)
+
+
 def with_bucket_label(panel: DataFrame, interval: int = DEFAULT_INTERVAL) -> DataFrame:
     return panel.select(
         "folder_name", "date", "unique_id",

@@ -1,26 +1,25 @@
 """Vector autoregressions fitted on every panel day at once.
 
-Spark does the data work: it builds the resampled panels, the lag design and the Gram matrix of cross-product
-sums (the sufficient statistics of every least-squares fit). Each panel day's Gram is p x p with
-p = 1 + K*lag + K (K units), independent of how many sightings fed it, and is solved in a grouped
-``applyInPandas`` call per panel day.
+Spark builds the resampled panels (distinct device-minutes per bucket, a shuffle keyed by the bucket and spread by
+the device) and hash-partitions them by panel day. Each panel day is bounded: at most T*K rows (T buckets of the
+fixed 06:00-18:59 window, K configured ids of the project) however many sightings fed it, so one grouped
+``applyInPandas`` call per panel day densifies its series, forms the Gram matrix of cross-product sums (the
+sufficient statistics of every least-squares fit) and solves the small systems (p = 1 + K*lag + K).
 
 Gram layout, per panel day: index 0 is the constant, 1 + (j-1)*K + (r-1) the regressor of unit rank r at lag j,
 and 1 + lag*K + (r-1) the target of unit rank r; ranks follow the units' binary text order. In lag selection every
 candidate lag l <= m uses the same target rows t = m..T-1, so its Gram is the leading block of the lag-m Gram:
-one aggregate serves all candidates.
-
-Partial Grams are computed per (panel day, chunk of target rows) from a bounded slice of the panel (chunk rows
-plus the lag rows before them) and summed by Spark, so no task holds more than one chunk.
+one Gram serves all candidates, and the refit at the chosen lag adds only the m - l leading design rows.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.linalg import (
@@ -32,17 +31,14 @@ from footfall.functions.linalg import (
     ma_matrices,
     nonneg_quadratic,
 )
-from footfall.operators.panel import DEFAULT_MAX_LAG, panel_order
+from footfall.operators.panel import DEFAULT_MAX_LAG
 
 DAY = ["folder_name", "date"]
-# Target rows per partial Gram: a 5-minute panel day (156 buckets) is one chunk, a 1-minute day (780) four.
-CHUNK_ROWS = 256
 
-# One row per Gram row index ai with the upper-triangle entries s[ai, ai..p-1] as an array.
-GRAM_SCHEMA = "folder_name string, date string, lag int, k int, ai int, s array<double>, n long"
 MODEL_SCHEMA = (
     "folder_name string, date string, lag int, kind string, a string, b string, h int, value double"
 )
+GRAM_TABLE_SCHEMA = "folder_name string, date string, a string, b string, s double, n long"
 
 # Elastic-net penalty strength and L1 share.
 ENET_ALPHA = 0.1
@@ -67,140 +63,76 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(n, *keys)
 
 
-def with_ranks(panel: DataFrame) -> DataFrame:
-    """Add the unit rank (binary text order) and K to every panel row."""
-    units = panel.select(*DAY, "unique_id").distinct()
-    w = Window.partitionBy(*DAY).orderBy(F.col("unique_id").cast("binary"))
-    ranks = units.select(
-        *DAY, "unique_id", F.row_number().over(w).alias("rank"), F.count("*").over(Window.partitionBy(*DAY)).alias("k")
-    )
-    return panel.join(ranks, [*DAY, "unique_id"])
-
-
-def _gram_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
-    lag = int(pdf["lag"].iloc[0])
-    k = int(pdf["k"].iloc[0])
-    n_buckets = int(pdf["n_buckets"].iloc[0])
-    chunk = int(pdf["chunk"].iloc[0])
-    lo = max(chunk * CHUNK_ROWS, lag)
-    hi = min((chunk + 1) * CHUNK_ROWS, n_buckets)
-    if hi <= lo:
-        return pd.DataFrame(columns=GRAM_SCHEMA_COLS)
-    base = lo - lag
-    y = np.zeros((hi - base, k))
-    t = pdf["t"].to_numpy()
-    keep = (t >= base) & (t < hi)
-    y[t[keep] - base, pdf["rank"].to_numpy()[keep] - 1] = pdf["y"].to_numpy()[keep]
-    rows = hi - lo
-    parts = [np.ones((rows, 1))]
-    for j in range(1, lag + 1):
-        parts.append(y[lag - j: lag - j + rows])
-    parts.append(y[lag: lag + rows])
-    z = np.hstack(parts)
-    g = z.T @ z
-    p = g.shape[0]
-    return pd.DataFrame({
-        "folder_name": pdf["folder_name"].iloc[0], "date": pdf["date"].iloc[0], "lag": lag, "k": k,
-        "ai": np.arange(p, dtype="int32"), "s": [g[i, i:] for i in range(p)], "n": np.int64(rows),
-    })
-
+def per_panel_day(panel: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+    """Run ``fn`` once per panel day on its rows (folder_name, date, unique_id, t, y).
 
-GRAM_SCHEMA_COLS = ["folder_name", "date", "lag", "k", "ai", "s", "n"]
-
-
-def gram(panel: DataFrame, lag: int = DEFAULT_MAX_LAG, n_buckets: int | None = None) -> DataFrame:
-    """Cross-product sums of [1, lagged regressors, targets] over target buckets t = lag..T-1 per panel day.
-
-    Columns: folder_name, date, lag, k, ai, s, n: row ai of the Gram (layout above) as the array of its entries
-    at columns ai..p-1, and n target buckets. Chunk partials are summed elementwise.
+    ``panel`` is a resampled panel, dense or compact: rows with a null ``t`` only name an id of the panel day, and
+    missing (id, bucket) pairs count as zero. One shuffle by panel day; the group is at most T*K rows.
     """
-    p = with_ranks(panel).withColumn("lag", F.lit(int(lag)))
-    if n_buckets is None:
-        p = p.withColumn("n_buckets", (F.max("t").over(Window.partitionBy(*DAY)) + 1).cast("int"))
-    else:
-        p = p.withColumn("n_buckets", F.lit(int(n_buckets)))
-    # a row at bucket t is a regressor of targets t..t+lag: it feeds the chunks of t and of t+lag
-    chunk = F.explode(F.array_distinct(F.array(
-        (F.col("t") / CHUNK_ROWS).cast("int"), ((F.col("t") + F.col("lag")) / CHUNK_ROWS).cast("int")
-    )))
-    rows = p.select(*DAY, "unique_id", "rank", "k", "t", "y", "lag", "n_buckets", chunk.alias("chunk"))
-    partial = spread(rows, *DAY, "chunk").groupBy(*DAY, "chunk").applyInPandas(_gram_chunk, GRAM_SCHEMA)
-    parts = partial.groupBy(*DAY, "lag", "k", "ai").agg(F.collect_list("s").alias("_parts"), F.sum("n").alias("n"))
-    total = F.aggregate(
-        F.col("_parts"), F.array_repeat(F.lit(0.0), F.size(F.col("_parts")[0])),
-        lambda acc, x: F.zip_with(acc, x, lambda a, b: a + b),
-    )
-    return parts.select(*DAY, "lag", "k", "ai", total.alias("s"), "n")
+    rows = panel.select(*DAY, "unique_id", F.col("t").cast("int").alias("t"), F.col("y").cast("double").alias("y"))
+    return spread(rows, *DAY).groupBy(*DAY).applyInPandas(fn, schema)
 
 
-def gram_table(panel: DataFrame, lag: int = DEFAULT_MAX_LAG) -> DataFrame:
-    """The Gram as published: (folder_name, date, a, b, s, n) with a <= b in layout order, variables named
-    '1' (constant), '{unit}_lag{j}' (regressor) and 'y:{unit}' (target).
+# ================================================================================================ per panel day
+def panel_matrix(pdf: pd.DataFrame, n_buckets: int | None = None) -> tuple[list[str], np.ndarray]:
+    """The panel day's ids in binary text order and its dense T x K series (zeros where no row).
 
-    Names come from each panel day's unit list (K entries, sorted by rank) joined to its p Gram rows.
+    T is ``n_buckets``, or one more than the largest bucket present when it is None.
     """
-    units = (
-        with_ranks(panel).select(*DAY, "rank", "unique_id").distinct()
-        .groupBy(*DAY).agg(F.array_sort(F.collect_list(F.struct("rank", "unique_id"))).alias("_units"))
-    )
-    g = gram(panel, lag).join(units, DAY).select(
-        *DAY, "lag", "k", "ai", "_units", F.posexplode("s").alias("_pos", "s"), "n"
-    ).withColumn("bi", F.col("ai") + F.col("_pos"))
+    units = sorted(pdf["unique_id"].dropna().unique().tolist())
+    has = pdf["t"].notna() & pdf["y"].notna() & pdf["unique_id"].notna()
+    t = pdf["t"][has].to_numpy().astype(np.int64)
+    if n_buckets is None:
+        n_buckets = int(t.max()) + 1 if len(t) else 0
+    y = np.zeros((n_buckets, len(units)))
+    inside = (t >= 0) & (t < n_buckets)
+    col = pd.Series(np.arange(len(units)), index=units)
+    cols = col.loc[pdf["unique_id"][has].to_numpy()[inside]].to_numpy()
+    np.add.at(y, (t[inside], cols), pdf["y"][has].to_numpy()[inside])
+    return units, y
+
+
+def design_rows(y: np.ndarray, lag: int, first: int | None = None) -> np.ndarray:
+    """Rows [1, y(t-1), .., y(t-lag), y(t)] for target buckets t = first..T-1 (``first`` defaults to ``lag``)."""
+    first = lag if first is None else first
+    rows = y.shape[0] - first
+    parts = [np.ones((rows, 1))]
+    for j in range(1, lag + 1):
+        parts.append(y[first - j: first - j + rows])
+    parts.append(y[first:])
+    return np.hstack(parts)
 
-    def name(i):
-        k, lg = F.col("k"), F.col("lag")
-        rank = F.when(i <= lg * k, (i - 1) % k + 1).otherwise(i - lg * k)
-        unit = F.element_at(F.col("_units"), rank.cast("int")).getField("unique_id")
-        return (
-            F.when(i == 0, F.lit("1"))
-            .when(i <= lg * k, F.concat(unit, F.lit("_lag"), ((i - 1) / k + 1).cast("int").cast("string")))
-            .otherwise(F.concat(F.lit("y:"), unit))
-        )
 
-    return g.select(*DAY, name(F.col("ai")).alias("a"), name(F.col("bi")).alias("b"), "s", "n")
+def descending_mean_order(units: list[str], y: np.ndarray) -> list[int]:
+    """Unit indices by descending mean over the panel's buckets, ties by id in binary text order."""
+    means = y.mean(axis=0) if y.shape[0] else np.zeros(len(units))
+    return sorted(range(len(units)), key=lambda r: (-means[r], units[r]))
 
 
-# ================================================================================================ solves
 class PanelGram:
-    """One panel day's full Gram with helpers to cut the blocks of a lag-l fit.
-
-    ``pdf`` holds the panel day's series (unique_id, rank, t, y; at most T*K rows): it names the units and gives
-    the residuals directly as B - A X.
-    """
+    """One panel day's series and its lag-m Gram over target rows t = m..T-1, with helpers to cut the blocks of
+    a lag-l fit; the series also gives the residuals directly as B - A X."""
 
-    def __init__(self, gdf: pd.DataFrame, pdf: pd.DataFrame):
-        self.lag = int(gdf["lag"].iloc[0])
-        self.k = int(gdf["k"].iloc[0])
-        self.n = int(gdf["n"].iloc[0])
-        p = 1 + self.k * self.lag + self.k
-        g = np.zeros((p, p))
-        for i, row in zip(gdf["ai"].to_numpy(), gdf["s"]):
-            g[i, i:] = row
-        self.g = np.triu(g) + np.triu(g, 1).T
-        self.units = pdf.drop_duplicates("rank").sort_values("rank")["unique_id"].tolist()
-        self.y = None
-        if not pdf.empty:
-            col = {u: i for i, u in enumerate(self.units)}
-            t = pdf["t"].to_numpy().astype(int)
-            y = np.zeros((int(t.max()) + 1, self.k))
-            y[t, pdf["unique_id"].map(col).to_numpy().astype(int)] = pdf["y"].to_numpy().astype(float)
-            self.y = y
+    def __init__(self, units: list[str], y: np.ndarray, lag: int):
+        self.units, self.y, self.lag, self.k = units, y, int(lag), len(units)
+        self.n = y.shape[0] - self.lag
+        z = design_rows(y, self.lag)
+        self.g = z.T @ z
 
     def refit(self, l: int) -> "PanelGram":
         """The lag-l Gram over all its target rows t = l..T-1, from this lag-m Gram (rows t = m..T-1).
 
-        Its leading lag-l block plus the outer products of the m - l design rows t = l..m-1 (taken from the
-        series), so no second aggregation over the panel is needed.
+        Its leading lag-l block plus the outer products of the m - l design rows t = l..m-1, so no second pass
+        over the panel is needed.
         """
         k, m = self.k, self.lag
         idx = list(range(1 + k * l)) + [1 + k * m + r for r in range(k)]
         g = self.g[np.ix_(idx, idx)].copy()
-        y = self.y
-        for t in range(l, m):
-            z = np.concatenate([[1.0], *[y[t - j] for j in range(1, l + 1)], y[t]])
-            g += np.outer(z, z)
+        if m > l:
+            z = design_rows(self.y[:m], l, l)
+            g += z.T @ z
         out = object.__new__(PanelGram)
-        out.lag, out.k, out.n, out.g, out.units, out.y = l, k, self.n + (m - l), g, self.units, y
+        out.lag, out.k, out.n, out.g, out.units, out.y = l, k, self.n + (m - l), g, self.units, self.y
         return out
 
     def design(self, l: int, drop_unit: int | None = None):
@@ -213,13 +145,9 @@ class PanelGram:
 
     def residual_cp(self, l: int, x: np.ndarray, drop_unit: int | None = None) -> np.ndarray:
         """E'E of the lag-l fit with coefficients x."""
-        if self.y is None:
-            ata, atb, btb = self.blocks(l, drop_unit)
-            ete = btb - atb.T @ x - x.T @ atb + x.T @ ata @ x
-        else:
-            a, b = self.design(l, drop_unit)
-            e = b - a @ x
-            ete = e.T @ e
+        a, b = self.design(l, drop_unit)
+        e = b - a @ x
+        ete = e.T @ e
         return (ete + ete.T) / 2
 
     def blocks(self, l: int, drop_unit: int | None = None):
@@ -230,6 +158,34 @@ class PanelGram:
         return g[np.ix_(xi, xi)], g[np.ix_(xi, yi)], g[np.ix_(yi, yi)]
 
 
+def gram_names(units: list[str], lag: int) -> list[str]:
+    """Variable names in Gram layout order: '1', '{unit}_lag{j}' by (j, rank), 'y:{unit}' by rank."""
+    return ["1"] + [f"{u}_lag{j}" for j in range(1, lag + 1) for u in units] + [f"y:{u}" for u in units]
+
+
+def _gram_table_udf(lag: int, n_buckets: int | None):
+    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
+        units, y = panel_matrix(pdf, n_buckets)
+        if y.shape[0] - lag <= 0 or not units:
+            return pd.DataFrame(columns=GRAM_TABLE_COLS)
+        pg = PanelGram(units, y, lag)
+        names = np.array(gram_names(units, lag), dtype=object)
+        iu, ju = np.triu_indices(pg.g.shape[0])
+        return pd.DataFrame({"folder_name": pdf["folder_name"].iloc[0], "date": pdf["date"].iloc[0],
+                             "a": names[iu], "b": names[ju], "s": pg.g[iu, ju], "n": np.int64(pg.n)})
+    return fn
+
+
+GRAM_TABLE_COLS = ["folder_name", "date", "a", "b", "s", "n"]
+
+
+def gram_table(panel: DataFrame, lag: int = DEFAULT_MAX_LAG, n_buckets: int | None = None) -> DataFrame:
+    """The Gram per panel day: (folder_name, date, a, b, s, n) with a <= b in layout order, variables named
+    '1' (constant), '{unit}_lag{j}' (regressor) and 'y:{unit}' (target); s sums a(t)*b(t) over the n target
+    buckets t = lag..T-1."""
+    return per_panel_day(panel, _gram_table_udf(int(lag), n_buckets), GRAM_TABLE_SCHEMA)
+
+
 def ols_fit(pg: PanelGram, l: int, drop_unit: int | None = None):
     """Minimum-norm least squares of the lag-l model from the Gram blocks; returns (X, E'E)."""
     ata, atb, _ = pg.blocks(l, drop_unit)
@@ -246,11 +202,6 @@ def fits_ok(n_target_rows: int, k: int, l: int) -> bool:
     return n_target_rows - k * l - 1 > 0
 
 
-def _order(order_pdf: pd.DataFrame, units: list[str]) -> list[int]:
-    pos = dict(zip(order_pdf["unique_id"], order_pdf["pos"]))
-    return sorted(range(len(units)), key=lambda r: (pos.get(units[r], 1 << 30), units[r].encode()))
-
-
 def select_lag_ols(pg: PanelGram, max_lag: int | None = None):
     """(lag, aic) minimising the Akaike criterion over lags 1..m on the common target rows; (1, None) if none fits."""
     m = pg.lag if max_lag is None else max_lag
@@ -312,14 +263,11 @@ def fit_standardized(pg: PanelGram, l: int, model: str):
         pen = np.zeros_like(c)
         pen[:px, :] = l1 / np.outer(sx, sy)
         w = elastic_net_quadratic(qq, c, pen)
-    if pg.y is None:
-        ete = yy - c.T @ w - w.T @ c + w.T @ q @ w
-    else:
-        a, b = pg.design(l)
-        xs = (a[:, 1:] - mx_of(pg, l)) / sx
-        ys = (b - (b.mean(axis=0) - shift * b.std(axis=0))) / sy
-        e = ys - np.hstack([xs, np.ones((len(xs), 1))]) @ w
-        ete = e.T @ e
+    a, b = pg.design(l)
+    xs = (a[:, 1:] - mx_of(pg, l)) / sx
+    ys = (b - (b.mean(axis=0) - shift * b.std(axis=0))) / sy
+    e = ys - np.hstack([xs, np.ones((len(xs), 1))]) @ w
+    ete = e.T @ e
     return w, (ete + ete.T) / 2
 
 
@@ -350,14 +298,14 @@ ALL_KINDS = frozenset({"coef", "ll", "aic", "bic", "hqic", "n", "rss", "sigma",
                        "irf_unit", "irf_std", "fevd"})
 
 
-def summarize(pg: PanelGram, order_pdf: pd.DataFrame, folder: str, date: str, model: str = "ols",
+def summarize(pg: PanelGram, folder: str, date: str, model: str = "ols",
               horizon: int = 5, kinds: frozenset = ALL_KINDS) -> list[dict]:
     """The statistics of the fit at the Gram's lag named in ``kinds``, as long rows (kind, a, b, h, value)."""
-    rows = _summarize(pg, order_pdf, folder, date, model, horizon)
+    rows = _summarize(pg, folder, date, model, horizon)
     return [r for r in rows if r["kind"] in kinds or r["kind"] == "failed"]
 
 
-def _summarize(pg: PanelGram, order_pdf: pd.DataFrame, folder: str, date: str, model: str, horizon: int) -> list[dict]:
+def _summarize(pg: PanelGram, folder: str, date: str, model: str, horizon: int) -> list[dict]:
     k, l, n = pg.k, pg.lag, pg.n
     out = []
     if model == "ols":
@@ -389,7 +337,7 @@ def _summarize(pg: PanelGram, order_pdf: pd.DataFrame, folder: str, date: str, m
         out.append(_rows(folder, date, l, "rss", pg.units[i], "", 0, ete[i, i]))
         for j in range(k):
             out.append(_rows(folder, date, l, "sigma", pg.units[i], pg.units[j], 0, sigma[i, j]))
-    perm = _order(order_pdf, pg.units)
+    perm = descending_mean_order(pg.units, pg.y)
     names = [pg.units[r] for r in perm]
     sig_o = sigma[np.ix_(perm, perm)]
     # The standardised models treat a numerically zero innovation variance (an exactly fitted unit) as no shock.
@@ -422,49 +370,57 @@ def _summarize(pg: PanelGram, order_pdf: pd.DataFrame, folder: str, date: str, m
     return out
 
 
-def _summary_udf(model: str, horizon: int, kinds: frozenset, select: bool):
-    def fn(gdf: pd.DataFrame, pdf: pd.DataFrame) -> pd.DataFrame:
-        if gdf.empty:
+MODEL_COLS = ["folder_name", "date", "lag", "kind", "a", "b", "h", "value"]
+
+
+def selection_max_lag(n_buckets: int, max_lag: int = DEFAULT_MAX_LAG) -> int:
+    return n_buckets - 1 if n_buckets <= max_lag else max_lag
+
+
+def _panel_gram(pdf: pd.DataFrame, n_buckets: int, lag: int) -> PanelGram | None:
+    """The panel day's lag-``lag`` Gram, or None when the panel has no ids or no target row."""
+    units, y = panel_matrix(pdf, n_buckets)
+    if not units or y.shape[0] - lag <= 0:
+        return None
+    return PanelGram(units, y, lag)
+
+
+def _select(pg: PanelGram, model: str):
+    return select_lag_ols(pg) if model == "ols" else select_lag_standardized(pg, model)
+
+
+def _summary_udf(n_buckets: int, lag: int | str, model: str, horizon: int, kinds: frozenset, max_lag: int):
+    select = lag == "aic"
+    first = selection_max_lag(n_buckets, max_lag) if select else int(lag)
+
+    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
+        pg = _panel_gram(pdf, n_buckets, first)
+        if pg is None:
             return pd.DataFrame(columns=MODEL_COLS)
-        pg = PanelGram(gdf, pdf)
         if select:
-            lag = select_lag_ols(pg)[0] if model == "ols" else select_lag_standardized(pg, model)[0]
-            pg = pg.refit(lag)
-        odf = pdf[["unique_id", "pos"]].drop_duplicates()
-        rows = summarize(pg, odf, gdf["folder_name"].iloc[0], gdf["date"].iloc[0], model, horizon, kinds)
+            pg = pg.refit(_select(pg, model)[0])
+        rows = summarize(pg, pdf["folder_name"].iloc[0], pdf["date"].iloc[0], model, horizon, kinds)
         return pd.DataFrame(rows, columns=MODEL_COLS)
     return fn
 
 
-MODEL_COLS = ["folder_name", "date", "lag", "kind", "a", "b", "h", "value"]
-
+def _select_udf(n_buckets: int, model: str, max_lag: int):
+    m = selection_max_lag(n_buckets, max_lag)
 
-def _select_udf(model: str):
-    def fn(gdf: pd.DataFrame, pdf: pd.DataFrame) -> pd.DataFrame:
-        if gdf.empty:
+    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
+        pg = _panel_gram(pdf, n_buckets, m)
+        if pg is None:
             return pd.DataFrame(columns=["folder_name", "date", "lag", "aic"])
-        pg = PanelGram(gdf, pdf)
-        if model == "ols":
-            lag, aic = select_lag_ols(pg)
-        else:
-            lag, aic = select_lag_standardized(pg, model)
-        return pd.DataFrame({"folder_name": [gdf["folder_name"].iloc[0]], "date": [gdf["date"].iloc[0]],
+        lag, aic = _select(pg, model)
+        return pd.DataFrame({"folder_name": [pdf["folder_name"].iloc[0]], "date": [pdf["date"].iloc[0]],
                              "lag": [int(lag)], "aic": [aic]})
     return fn
 
 
-def selection_max_lag(n_buckets: int, max_lag: int = DEFAULT_MAX_LAG) -> int:
-    return n_buckets - 1 if n_buckets <= max_lag else max_lag
-
-
 def select_order(panel: DataFrame, n_buckets: int, model: str = "ols", max_lag: int = DEFAULT_MAX_LAG) -> DataFrame:
     """(folder_name, date, lag, aic): the Akaike-best lag 1..m per panel day on common target rows t = m..T-1."""
-    m = selection_max_lag(n_buckets, max_lag)
-    g = gram(panel, m, n_buckets)
-    series = with_ranks(panel).select(*DAY, "unique_id", "rank", "t", "y")
-    return spread(g, *DAY).groupBy(*DAY).cogroup(spread(series, *DAY).groupBy(*DAY)).applyInPandas(
-        _select_udf(model), "folder_name string, date string, lag int, aic double"
-    )
+    return per_panel_day(panel, _select_udf(n_buckets, model, max_lag),
+                         "folder_name string, date string, lag int, aic double")
 
 
 def model_summary(panel: DataFrame, n_buckets: int, lag: int | str = 1, model: str = "ols",
@@ -474,47 +430,73 @@ def model_summary(panel: DataFrame, n_buckets: int, lag: int | str = 1, model: s
     ``lag`` is a fixed lag, or 'aic' to choose each day's lag 1..m by the Akaike criterion on the common target
     rows and refit it on all rows, from the one lag-m Gram.
     """
-    select = lag == "aic"
-    g = gram(panel, selection_max_lag(n_buckets, max_lag) if select else int(lag), n_buckets)
-    order = panel_order(panel).select(*DAY, "unique_id", "pos")
-    series = with_ranks(panel).select(*DAY, "unique_id", "rank", "t", "y").join(order, [*DAY, "unique_id"])
-    udf = _summary_udf(model, horizon, frozenset(kinds), select)
-    return spread(g, *DAY).groupBy(*DAY).cogroup(spread(series, *DAY).groupBy(*DAY)).applyInPandas(udf, MODEL_SCHEMA)
+    return per_panel_day(panel, _summary_udf(n_buckets, lag, model, horizon, frozenset(kinds), max_lag), MODEL_SCHEMA)
+
+
+# ---------------------------------------------------------------------------------- influence responses
+RESPONSE_COLS = ["folder_name", "date", "origin", "destination", "response"]
+
+
+def _response_udf(n_buckets: int, model: str, max_lag: int):
+    m = selection_max_lag(n_buckets, max_lag)
+
+    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
+        units = sorted(pdf["unique_id"].dropna().unique().tolist())
+        resp = {}
+        pg = _panel_gram(pdf, n_buckets, m)
+        if pg is not None:
+            pg = pg.refit(_select(pg, model)[0])
+            for r in summarize(pg, "", "", model, 1, frozenset({"irf_unit"})):
+                if r["kind"] == "irf_unit" and r["h"] == 1:
+                    resp[(r["a"], r["b"])] = r["value"]
+        pairs = [(o, d) for o in units for d in units]
+        return pd.DataFrame({
+            "folder_name": pdf["folder_name"].iloc[0], "date": pdf["date"].iloc[0],
+            "origin": [o for o, _ in pairs], "destination": [d for _, d in pairs],
+            "response": pd.array([resp.get(pq) for pq in pairs], dtype="Float64"),
+        }, columns=RESPONSE_COLS)
+    return fn
+
+
+def dense_responses(panel: DataFrame, n_buckets: int, model: str = "ols", max_lag: int = DEFAULT_MAX_LAG) -> DataFrame:
+    """Every ordered id pair (origin, destination) of every panel day with the one-step orthogonal unit-shock
+    response of destination to origin at the Akaike lag; null where the fit fails."""
+    return per_panel_day(panel, _response_udf(n_buckets, model, max_lag),
+                         "folder_name string, date string, origin string, destination string, response double")
 
 
 # ---------------------------------------------------------------------------------- granger causality
 GRANGER_COLS = ["folder_name", "date", "cause", "effect", "w", "df", "p"]
 
 
-def _granger_udf(gdf: pd.DataFrame, pdf: pd.DataFrame) -> pd.DataFrame:
-    if gdf.empty:
-        return pd.DataFrame(columns=GRANGER_COLS)
-    pg = PanelGram(gdf, pdf)
-    k, l, n = pg.k, pg.lag, pg.n
-    rows = []
-    if not fits_ok(n, k, l) or k < 2:
+def _granger_udf(n_buckets: int, lag: int):
+    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
+        pg = _panel_gram(pdf, n_buckets, lag)
+        if pg is None:
+            return pd.DataFrame(columns=GRANGER_COLS)
+        k, l, n = pg.k, pg.lag, pg.n
+        rows = []
+        if not fits_ok(n, k, l) or k < 2:
+            return pd.DataFrame(rows, columns=GRANGER_COLS)
+        _, ete = ols_fit(pg, l)
+        rss1 = np.diag(ete)
+        for c in range(k):
+            _, ete0 = ols_fit(pg, l, drop_unit=c)
+            for e in range(k):
+                if e == c:
+                    continue
+                w = (ete0[e, e] - rss1[e]) * (n - k * l - 1) / rss1[e] if rss1[e] != 0 else float("nan")
+                rows.append({"folder_name": pdf["folder_name"].iloc[0], "date": pdf["date"].iloc[0],
+                             "cause": pg.units[c], "effect": pg.units[e], "w": float(w), "df": k,
+                             "p": chi2_sf(float(w), k) if math.isfinite(w) else float("nan")})
         return pd.DataFrame(rows, columns=GRANGER_COLS)
-    _, ete = ols_fit(pg, l)
-    rss1 = np.diag(ete)
-    for c in range(k):
-        _, ete0 = ols_fit(pg, l, drop_unit=c)
-        for e in range(k):
-            if e == c:
-                continue
-            w = (ete0[e, e] - rss1[e]) * (n - k * l - 1) / rss1[e] if rss1[e] != 0 else float("nan")
-            rows.append({"folder_name": gdf["folder_name"].iloc[0], "date": gdf["date"].iloc[0],
-                         "cause": pg.units[c], "effect": pg.units[e], "w": float(w), "df": k,
-                         "p": chi2_sf(float(w), k) if math.isfinite(w) else float("nan")})
-    return pd.DataFrame(rows, columns=GRANGER_COLS)
+    return fn
 
 
 def granger(panel: DataFrame, n_buckets: int, lag: int = 1) -> DataFrame:
     """Wald value and chi-square p-value of "cause's past improves effect's fit" for every ordered unit pair."""
-    g = gram(panel, lag, n_buckets)
-    series = with_ranks(panel).select(*DAY, "unique_id", "rank", "t", "y")
-    return spread(g, *DAY).groupBy(*DAY).cogroup(spread(series, *DAY).groupBy(*DAY)).applyInPandas(
-        _granger_udf, "folder_name string, date string, cause string, effect string, w double, df int, p double"
-    )
+    return per_panel_day(panel, _granger_udf(n_buckets, int(lag)),
+                         "folder_name string, date string, cause string, effect string, w double, df int, p double")
 
 
 # ---------------------------------------------------------------------------------- second pass in Spark

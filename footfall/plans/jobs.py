@@ -209,6 +209,11 @@ def _resampled(spark: SparkSession, root: str, interval: int = panel.DEFAULT_INT
     return panel.resampled_panel(tables.sightings(spark, root), config.unit_config(spark, root), interval)
 
 
+def _model_panel(spark: SparkSession, root: str, interval: int = panel.DEFAULT_INTERVAL) -> DataFrame:
+    """The resampled panel in the compact form the per-panel-day model steps read (zeros implied)."""
+    return panel.model_input(tables.sightings(spark, root), config.unit_config(spark, root), interval)
+
+
 def panel_spine(spark: SparkSession, root: str) -> DataFrame:
     return panel.panel_spine(tables.sightings(spark, root), config.unit_config(spark, root))
 
@@ -235,7 +240,7 @@ def standardize(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gram(spark: SparkSession, root: str, lag: int = panel.DEFAULT_MAX_LAG) -> DataFrame:
-    return var.gram_table(_resampled(spark, root), lag)
+    return var.gram_table(_model_panel(spark, root), lag, T_DEFAULT)
 
 
 # ----------------------------------------------------------------------------------------------- autoregressions
@@ -244,7 +249,7 @@ T_DEFAULT = causality.n_buckets(panel.DEFAULT_INTERVAL)
 
 def _summary(spark: SparkSession, root: str, lag: int = 1, model: str = "ols", horizon: int = 5,
              kinds=var.ALL_KINDS) -> DataFrame:
-    return var.model_summary(_resampled(spark, root), T_DEFAULT, lag, model, horizon, kinds)
+    return var.model_summary(_model_panel(spark, root), T_DEFAULT, lag, model, horizon, kinds)
 
 
 def _scalar(summary: DataFrame, kinds: list[str]) -> DataFrame:
@@ -300,11 +305,11 @@ def var_ic(spark: SparkSession, root: str, lag: int = 1) -> DataFrame:
 
 
 def var_select_order(spark: SparkSession, root: str) -> DataFrame:
-    return var.select_order(_resampled(spark, root), T_DEFAULT)
+    return var.select_order(_model_panel(spark, root), T_DEFAULT)
 
 
 def granger(spark: SparkSession, root: str, lag: int = 1) -> DataFrame:
-    return var.granger(_resampled(spark, root), T_DEFAULT, lag)
+    return var.granger(_model_panel(spark, root), T_DEFAULT, lag)
 
 
 def var_ma(spark: SparkSession, root: str, lag: int = 1, horizon: int = 5) -> DataFrame:
@@ -338,24 +343,24 @@ def var_fevd(spark: SparkSession, root: str, lag: int = 1, horizon: int = 5) ->
 
 
 def irf_orth1(spark: SparkSession, root: str) -> DataFrame:
-    return causality.responses_h1(causality.selected_summary(_resampled(spark, root), kinds={"irf_unit"}))
+    return causality.responses_h1(causality.selected_summary(_model_panel(spark, root), kinds={"irf_unit"}))
 
 
 def coef_table(spark: SparkSession, root: str) -> DataFrame:
-    return causality.coef_table(_resampled(spark, root))
+    return causality.coef_table(_model_panel(spark, root))
 
 
 def causality_ols(spark: SparkSession, root: str, interval: int = panel.DEFAULT_INTERVAL) -> DataFrame:
-    return causality.causality(_resampled(spark, root, interval), interval, "ols")
+    return causality.causality(_model_panel(spark, root, interval), interval, "ols")
 
 
 def causality_fallback(spark: SparkSession, root: str, interval: int = panel.DEFAULT_INTERVAL) -> DataFrame:
-    return causality.fallback(_resampled(spark, root, interval), interval)
+    return causality.fallback(_model_panel(spark, root, interval), interval)
 
 
 def network_model_daily(spark: SparkSession, root: str, interval: int = panel.DEFAULT_INTERVAL) -> DataFrame:
     """Default model: non-negative VAR, Akaike lag, unit-shock orthogonal response; edges plus centrality."""
-    edges = causality.causality(_resampled(spark, root, interval), interval, "nonneg")
+    edges = causality.causality(_model_panel(spark, root, interval), interval, "nonneg")
     return causality.network_with_centrality(edges)
 
 
@@ -364,7 +369,7 @@ def backfill_causality(spark: SparkSession, root: str, as_of: str = AS_OF_DATE,
     """Least-squares networks of every project for the ``days`` days before ``as_of``."""
     window = grid.date_window(as_of, days)
     s = tables.sightings(spark, root).filter(F.col("date").isin(window))
-    p = panel.resampled_panel(s, config.unit_config(spark, root), panel.DEFAULT_INTERVAL)
+    p = panel.model_input(s, config.unit_config(spark, root), panel.DEFAULT_INTERVAL)
     return causality.causality(p, panel.DEFAULT_INTERVAL, "ols")
 
 

@@ -123,8 +123,12 @@ def test_orthogonal_response_and_edges(spark, pan):
     got = resp[resp.date == "d2"]
     for _, row in got.iterrows():
         assert row.response == pytest.approx(r[o.index(row.to_unit), o.index(row.from_unit)], abs=1e-9)
-    edges = causality.dense_edges(pan, causality.responses_h1(causality.selected_summary(pan, interval=20))).toPandas()
+    edges = causality.causality(pan, interval=20).toPandas()
     assert len(edges[edges.date == "d1"]) == 9 and len(edges[edges.date == "d2"]) == 4
+    for _, row in edges[edges.date == "d2"].iterrows():
+        v = round(r[o.index(row.destination), o.index(row.origin)], 4)
+        want = v if v > 0 and row.origin != row.destination else 0.0
+        assert row.influence == pytest.approx(want, abs=1e-12)
     assert (edges[edges.origin == edges.destination].influence == 0).all()
     assert (edges.influence >= 0).all()
 
