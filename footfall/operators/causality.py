@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from footfall.functions.timefmt import WINDOW_MINUTES
 from footfall.operators import var
-from footfall.operators.network import degree_centrality
 from footfall.operators.panel import DEFAULT_INTERVAL, DEFAULT_MAX_LAG
 
 DAY = ["folder_name", "date"]
@@ -76,14 +75,31 @@ def fallback(panel: DataFrame, interval: int = DEFAULT_INTERVAL) -> DataFrame:
     return edges.unionByName(cent)
 
 
-def network_with_centrality(edges: DataFrame) -> DataFrame:
-    """Edges and their degree centrality in one long table (kind 'edge' or 'centrality')."""
-    e = edges.select(*DAY, F.lit("edge").alias("kind"), "origin", "destination", F.col("influence").alias("value"))
-    c = degree_centrality(edges.select("date", "folder_name", "origin", "destination", "influence")).select(
-        *DAY, F.lit("centrality").alias("kind"), F.col("unique_id").alias("origin"),
-        F.col("unique_id").alias("destination"), F.col("score").alias("value"),
-    )
-    return e.unionByName(c)
+def network_model(panel: DataFrame, interval: int = DEFAULT_INTERVAL, model: str = "nonneg",
+                  max_lag: int = DEFAULT_MAX_LAG) -> DataFrame:
+    """Dense influence network and degree centrality per panel day in one long table
+    (folder_name, date, kind 'edge' | 'centrality', origin, destination, value).
+
+    One pass over the per-day responses: each pair yields its edge row and one degree count for each of its two
+    ends, and a single aggregation sums them, so the model step runs once. The score is
+    (non-zero out-edges + in-edges) / (K - 1) rounded half-even to 4 places, 1.0 for a single id.
+    """
+    r = var.dense_responses(panel, n_buckets(interval), model, max_lag)
+    infl = influence(F.col("response"), F.col("origin"), F.col("destination"))
+    nz = (infl != 0).cast("double")
+    parts = F.explode(F.array(
+        F.struct(F.lit("edge").alias("kind"), F.col("origin").alias("a"), F.col("destination").alias("b"),
+                 infl.alias("v")),
+        F.struct(F.lit("centrality").alias("kind"), F.col("origin").alias("a"), F.col("origin").alias("b"),
+                 nz.alias("v")),
+        F.struct(F.lit("centrality").alias("kind"), F.col("destination").alias("a"),
+                 F.col("destination").alias("b"), nz.alias("v")),
+    ))
+    rows = r.select(*DAY, "k", parts.alias("x")).select(*DAY, "k", "x.kind", "x.a", "x.b", "x.v")
+    agg = rows.groupBy(*DAY, "kind", "a", "b").agg(F.sum("v").alias("s"), F.max("k").alias("k"))
+    score = F.when(F.col("k") == 1, F.lit(1.0)).otherwise(F.bround(F.col("s") / (F.col("k") - 1).cast("double"), 4))
+    value = F.when(F.col("kind") == "edge", F.col("s")).otherwise(score)
+    return agg.select(*DAY, "kind", F.col("a").alias("origin"), F.col("b").alias("destination"), value.alias("value"))
 
 
 def coef_table(panel: DataFrame, interval: int = DEFAULT_INTERVAL) -> DataFrame:

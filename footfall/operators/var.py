@@ -434,7 +434,7 @@ def model_summary(panel: DataFrame, n_buckets: int, lag: int | str = 1, model: s
 
 
 # ---------------------------------------------------------------------------------- influence responses
-RESPONSE_COLS = ["folder_name", "date", "origin", "destination", "response"]
+RESPONSE_COLS = ["folder_name", "date", "origin", "destination", "response", "k"]
 
 
 def _response_udf(n_buckets: int, model: str, max_lag: int):
@@ -453,16 +453,16 @@ def _response_udf(n_buckets: int, model: str, max_lag: int):
         return pd.DataFrame({
             "folder_name": pdf["folder_name"].iloc[0], "date": pdf["date"].iloc[0],
             "origin": [o for o, _ in pairs], "destination": [d for _, d in pairs],
-            "response": pd.array([resp.get(pq) for pq in pairs], dtype="Float64"),
+            "response": pd.array([resp.get(pq) for pq in pairs], dtype="Float64"), "k": np.int32(len(units)),
         }, columns=RESPONSE_COLS)
     return fn
 
 
 def dense_responses(panel: DataFrame, n_buckets: int, model: str = "ols", max_lag: int = DEFAULT_MAX_LAG) -> DataFrame:
     """Every ordered id pair (origin, destination) of every panel day with the one-step orthogonal unit-shock
-    response of destination to origin at the Akaike lag; null where the fit fails."""
+    response of destination to origin at the Akaike lag (null where the fit fails) and the day's id count k."""
     return per_panel_day(panel, _response_udf(n_buckets, model, max_lag),
-                         "folder_name string, date string, origin string, destination string, response double")
+                         "folder_name string, date string, origin string, destination string, response double, k int")
 
 
 # ---------------------------------------------------------------------------------- granger causality

@@ -360,8 +360,7 @@ def causality_fallback(spark: SparkSession, root: str, interval: int = panel.DEF
 
 def network_model_daily(spark: SparkSession, root: str, interval: int = panel.DEFAULT_INTERVAL) -> DataFrame:
     """Default model: non-negative VAR, Akaike lag, unit-shock orthogonal response; edges plus centrality."""
-    edges = causality.causality(_model_panel(spark, root, interval), interval, "nonneg")
-    return causality.network_with_centrality(edges)
+    return causality.network_model(_model_panel(spark, root, interval), interval, "nonneg")
 
 
 def backfill_causality(spark: SparkSession, root: str, as_of: str = AS_OF_DATE,

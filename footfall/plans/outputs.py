@@ -65,7 +65,7 @@ def write_people_paths(edges: DataFrame, visitor_numbers: DataFrame, out: str, d
 
 def network_pair(p: DataFrame, interval: int = panel.DEFAULT_INTERVAL, model: str = "ols") -> DataFrame:
     """Edges and centrality of every panel day as one long table (kind 'edge' or 'centrality')."""
-    return causality.network_with_centrality(causality.causality(p, interval, model))
+    return causality.network_model(p, interval, model)
 
 
 def write_network(spark: SparkSession, root: str, out: str, dates: list[str] | None = None,
@@ -74,7 +74,7 @@ def write_network(spark: SparkSession, root: str, out: str, dates: list[str] | N
     s = tables.sightings(spark, root)
     if dates is not None:
         s = s.filter(F.col("date").isin(dates))
-    p = panel.resampled_panel(s, config.unit_config(spark, root), interval)
+    p = panel.model_input(s, config.unit_config(spark, root), interval)
     sinks.write_partitioned(network_pair(p, interval, model), out, ["kind", "date"])
 
 

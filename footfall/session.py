@@ -8,10 +8,23 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Python tasks run one per core; the small per-panel-day solves lose time when each task also starts a
+# multi-threaded BLAS pool, so the numeric libraries are pinned to one thread per task. Set the same
+# spark.executorEnv entries on a cluster session.
+SINGLE_THREAD_BLAS = {
+    "spark.executorEnv.OPENBLAS_NUM_THREADS": "1",
+    "spark.executorEnv.OMP_NUM_THREADS": "1",
+    "spark.executorEnv.MKL_NUM_THREADS": "1",
+}
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "footfall") -> SparkSession:
     """A local session with the settings the jobs expect (UTC session zone, AQE on, UI off)."""
+    builder = SparkSession.builder
+    for key, value in SINGLE_THREAD_BLAS.items():
+        builder = builder.config(key, value)
     return (
-        SparkSession.builder.master(f"local[{cores}]")
+        builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
