@@ -42,15 +42,11 @@ def sightings_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return counts.sightings_quarantine(tables.sightings(spark, root), config.unit_config(spark, root))
 
 
-def log_dates(spark: SparkSession, root: str) -> list[str]:
-    """The distinct dates of the beacon log (a small list: one entry per day)."""
-    return sorted(r[0] for r in tables.sightings(spark, root).select("date").distinct().collect())
-
-
 def scan_dates(spark: SparkSession, root: str, dates: list[str] | None = None) -> DataFrame:
-    """Log rows of the given dates (default: every date present), with the columns the jobs use."""
-    days = dates if dates is not None else log_dates(spark, root)
-    return tables.scan_dates(tables.sightings(spark, root), days)
+    """Log rows of the given dates with the columns the jobs use; None selects every date present, which is
+    the whole log, so no date list is gathered first."""
+    s = tables.sightings(spark, root)
+    return s.select(*tables.SIGHTING_COLUMNS) if dates is None else tables.scan_dates(s, dates)
 
 
 GPS_SCAN_DAY = "2026-05-10"
