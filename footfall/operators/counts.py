@@ -62,15 +62,29 @@ def _bucket(grain: str, datetime_col: str = "datetime"):
 
 
 def unique_counts(rows: DataFrame, id_col: str, device_col: str, grains) -> DataFrame:
-    """(grain, unique_id, date, bucket, n): distinct devices per id, day and bucket of every grain, in one pass."""
-    pairs = F.explode(F.array(*[
-        F.struct(F.lit(g).alias("grain"), _bucket(g).alias("bucket")) for g in grains
-    ])).alias("gb")
-    expanded = rows.select(F.col(id_col).alias("unique_id"), "date", F.col(device_col).alias("device"), pairs)
+    """(grain, unique_id, date, bucket, n): distinct devices per id, day and bucket of every grain, in one pass.
+
+    Sightings are grouped by (id, day, device) with the set of their minutes ('yyyy-MM-dd HH:mm', at most 1440
+    per day), merged map-side before the shuffle; each grain's buckets are the distinct floors of that set,
+    computed with array expressions, so the only other shuffle carries partial counts. Buckets come from the
+    wall-clock text itself.
+    """
+    per_device = rows.groupBy(F.col(id_col).alias("unique_id"), "date", F.col(device_col).alias("device")).agg(
+        F.collect_set(F.substring("datetime", 1, 16)).alias("mins")
+    )
+
+    def buckets(grain: str):
+        if grain == "daily":
+            return F.array(F.lit(""))
+        return F.array_distinct(F.transform("mins", lambda m: _bucket(grain, m)))
+
+    def tagged(grain: str):
+        return F.transform(buckets(grain), lambda b: F.struct(F.lit(grain).alias("grain"), b.alias("bucket")))
+
+    pairs = F.flatten(F.array(*[tagged(g) for g in grains]))
     return (
-        expanded.select(F.col("gb.grain").alias("grain"), "unique_id", "date", F.col("gb.bucket").alias("bucket"), "device")
-        .distinct()
-        .groupBy("grain", "unique_id", "date", "bucket")
+        per_device.select("unique_id", "date", F.explode(pairs).alias("gb"))
+        .groupBy(F.col("gb.grain").alias("grain"), "unique_id", "date", F.col("gb.bucket").alias("bucket"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
 
