@@ -16,7 +16,6 @@ from footfall.functions.timefmt import (
     WINDOW_MINUTES,
     WINDOW_START_HOUR,
     in_panel_window,
-    minute_floor,
     minute_label,
     minute_of_day,
 )
@@ -44,39 +43,57 @@ def minute_spine(dates: DataFrame) -> DataFrame:
     )
 
 
-def device_minutes(kept: DataFrame, group_mode: bool = False) -> DataFrame:
-    """Distinct (folder_name, date, unique_id, m, device_id) of kept sightings, m = minute of the window 0..779
-    or null outside the window (those rows still make their project day a panel day).
+def bucket_counts(kept: DataFrame, interval: int = DEFAULT_INTERVAL, group_mode: bool = False) -> DataFrame:
+    """(folder_name, date, unique_id, t, y): distinct (minute, device) pairs of kept sightings per id and bucket of
+    ``interval`` minutes from 06:00, i.e. the sum of the per-minute unique devices; non-zero buckets only.
 
-    Counted per project: a unit listed in two projects contributes to both panels.
+    A distinct on (id, bucket, minute, device), partially applied map-side and shuffled with the device in the key
+    so a hot unit spreads over many tasks, then a count of the per-bucket partials. Counted per project: a unit
+    listed in two projects contributes to both panels.
     """
-    idc = id_column(group_mode)
-    m = F.when(in_panel_window("datetime"),
-               minute_of_day(minute_floor("datetime", 1)) - F.lit(WINDOW_START_HOUR * 60))
-    return kept.select("folder_name", "date", F.col(idc).alias("unique_id"), m.alias("m"), "device_id").distinct()
+    if WINDOW_MINUTES % interval != 0:
+        raise ValueError(f"interval {interval} must divide {WINDOW_MINUTES}")
+    m = minute_of_day("datetime") - F.lit(WINDOW_START_HOUR * 60)
+    rows = kept.filter(in_panel_window("datetime")).select(
+        *PANEL_KEYS, F.col(id_column(group_mode)).alias("unique_id"), (m / interval).cast("int").alias("t"),
+        m.alias("m"), "device_id",
+    )
+    return rows.distinct().groupBy(*PANEL_KEYS, "unique_id", "t").agg(F.count(F.lit(1)).cast("long").alias("y"))
 
 
-def minute_counts(base: DataFrame) -> DataFrame:
-    """(folder_name, date, unique_id, m, y): distinct devices per id and window minute, from the base."""
-    return base.filter(F.col("m").isNotNull()).groupBy("folder_name", "date", "unique_id", "m").agg(
-        F.count(F.lit(1)).alias("y")
-    )
+def panel_days(kept: DataFrame) -> DataFrame:
+    """The (folder_name, date) panel days: every project day with kept sightings, inside the window or not.
+
+    A narrow distinct (the scan reads no time or device column for it), tiny after map-side partial aggregation.
+    """
+    return kept.select(*PANEL_KEYS).distinct()
 
 
-def panel_days(base: DataFrame) -> DataFrame:
-    """The (folder_name, date) panel days: every project day with kept sightings."""
-    return base.select(*PANEL_KEYS).distinct()
+def panel_ids(kept: DataFrame, unit_cfg: DataFrame, group_mode: bool = False) -> DataFrame:
+    """(folder_name, date, unique_id): every configured id of the project on each of its panel days."""
+    dom = entity_domain(unit_cfg, group_mode).select("folder_name", "unique_id")
+    return panel_days(kept).join(dom, "folder_name")
+
+
+def dense_panel(kept: DataFrame, unit_cfg: DataFrame, interval: int = DEFAULT_INTERVAL,
+                group_mode: bool = False) -> DataFrame:
+    """Zero-filled (folder_name, date, unique_id, t, y) for every panel day, configured id and bucket.
+
+    The frame (panel days x ids x buckets) is bounded by the config and the calendar; the bucket list is a
+    broadcast range, and the bucket counts join it on all four keys.
+    """
+    spark = kept.sparkSession
+    buckets = spark.range(WINDOW_MINUTES // interval).select(F.col("id").cast("int").alias("t"))
+    frame = panel_ids(kept, unit_cfg, group_mode).crossJoin(F.broadcast(buckets))
+    counts = bucket_counts(kept, interval, group_mode)
+    return frame.join(counts, [*PANEL_KEYS, "unique_id", "t"], "left").select(
+        *PANEL_KEYS, "unique_id", "t", F.coalesce(F.col("y"), F.lit(0)).cast("long").alias("y")
+    )
 
 
 def panel_minutes(sightings: DataFrame, unit_cfg: DataFrame, group_mode: bool = False) -> DataFrame:
     """Dense zero-filled minute panel (folder_name, date, unique_id, m, y) for every panel day and id."""
-    base = device_minutes(kept_sightings(sightings, unit_cfg), group_mode)
-    dom = entity_domain(unit_cfg, group_mode).select("folder_name", "unique_id")
-    frame = panel_days(base).join(dom, "folder_name").crossJoin(F.broadcast(minute_of_window()))
-    counts = minute_counts(base)
-    return frame.join(counts, ["folder_name", "date", "unique_id", "m"], "left").select(
-        "folder_name", "date", "unique_id", "m", F.coalesce(F.col("y"), F.lit(0)).cast("long").alias("y")
-    )
+    return dense_panel(kept_sightings(sightings, unit_cfg), unit_cfg, 1, group_mode).withColumnRenamed("t", "m")
 
 
 def panel_spine(sightings: DataFrame, unit_cfg: DataFrame, group_mode: bool = False) -> DataFrame:
@@ -88,7 +105,7 @@ def panel_spine(sightings: DataFrame, unit_cfg: DataFrame, group_mode: bool = Fa
 
 
 def resample(minutes: DataFrame, interval: int = DEFAULT_INTERVAL) -> DataFrame:
-    """Sum the minute panel into buckets of ``interval`` minutes from 06:00: (folder_name, date, unique_id, t, y)."""
+    """Sum a minute panel (folder_name, date, unique_id, m, y) into buckets of ``interval`` minutes from 06:00."""
     if WINDOW_MINUTES % interval != 0:
         raise ValueError(f"interval {interval} must divide {WINDOW_MINUTES}")
     return minutes.groupBy("folder_name", "date", "unique_id", (F.col("m") / interval).cast("int").alias("t")).agg(
@@ -98,22 +115,9 @@ def resample(minutes: DataFrame, interval: int = DEFAULT_INTERVAL) -> DataFrame:
 
 def resampled_panel(sightings: DataFrame, unit_cfg: DataFrame, interval: int = DEFAULT_INTERVAL,
                     group_mode: bool = False) -> DataFrame:
-    """The resampled panel built directly from sparse minute counts.
-
-    Summing only non-zero minutes and then zero-filling the (much smaller) bucket frame gives the same panel as
-    resampling the dense minute panel, with 1/interval of the rows.
-    """
-    if WINDOW_MINUTES % interval != 0:
-        raise ValueError(f"interval {interval} must divide {WINDOW_MINUTES}")
-    base = device_minutes(kept_sightings(sightings, unit_cfg), group_mode)
-    dom = entity_domain(unit_cfg, group_mode).select("folder_name", "unique_id")
-    spark = sightings.sparkSession
-    buckets = spark.range(WINDOW_MINUTES // interval).select(F.col("id").cast("int").alias("t"))
-    frame = panel_days(base).join(dom, "folder_name").crossJoin(F.broadcast(buckets))
-    sparse = resample(minute_counts(base), interval)
-    return frame.join(sparse, ["folder_name", "date", "unique_id", "t"], "left").select(
-        "folder_name", "date", "unique_id", "t", F.coalesce(F.col("y"), F.lit(0)).cast("long").alias("y")
-    )
+    """The dense resampled panel, equal to :func:`resample` of the minute panel: the bucket counts are summed
+    from the sightings directly and only the bucket frame is zero-filled, with 1/interval of the rows."""
+    return dense_panel(kept_sightings(sightings, unit_cfg), unit_cfg, interval, group_mode)
 
 
 def model_input(sightings: DataFrame, unit_cfg: DataFrame, interval: int = DEFAULT_INTERVAL,
@@ -121,27 +125,13 @@ def model_input(sightings: DataFrame, unit_cfg: DataFrame, interval: int = DEFAU
     """The resampled panel in compact form for the per-panel-day model steps: (folder_name, date, unique_id, t, y).
 
     Only non-zero buckets carry a row, plus one row with null t and y per configured id of every panel day, so ids
-    never seen still become (all-zero) variables. y of bucket t is the number of distinct (minute, device) pairs in
-    it, the sum of the minute counts; one aggregation keyed by bucket and spread by (minute, device) computes it,
-    and sightings outside the window collapse to one marker row per panel day in the map-side partial aggregate.
+    never seen still become (all-zero) variables.
     """
-    if WINDOW_MINUTES % interval != 0:
-        raise ValueError(f"interval {interval} must divide {WINDOW_MINUTES}")
     kept = kept_sightings(sightings, unit_cfg)
-    inside = in_panel_window("datetime")
-    m = minute_of_day("datetime") - F.lit(WINDOW_START_HOUR * 60)
-    rows = kept.select(
-        "folder_name", "date",
-        F.when(inside, F.col(id_column(group_mode))).alias("unique_id"),
-        F.when(inside, (m / interval).cast("int")).alias("t"),
-        F.when(inside, F.struct(m.alias("m"), F.col("device_id"))).alias("dm"),
-    )
-    sparse = rows.groupBy("folder_name", "date", "unique_id", "t").agg(F.count_distinct("dm").cast("long").alias("y"))
-    dom = entity_domain(unit_cfg, group_mode).select("folder_name", "unique_id")
-    ids = sparse.select(*PANEL_KEYS).distinct().join(dom, "folder_name").select(
+    ids = panel_ids(kept, unit_cfg, group_mode).select(
         *PANEL_KEYS, "unique_id", F.lit(None).cast("int").alias("t"), F.lit(None).cast("long").alias("y")
     )
-    return sparse.filter(F.col("unique_id").isNotNull()).unionByName(ids)
+    return bucket_counts(kept, interval, group_mode).unionByName(ids)
 
 
 def with_bucket_label(panel: DataFrame, interval: int = DEFAULT_INTERVAL) -> DataFrame:
