@@ -73,25 +73,29 @@ def people_on_paths(paths: DataFrame, visitors: DataFrame, min_people: float | N
     return out
 
 
-def people_path_tables(edges: DataFrame, visitor_numbers: DataFrame, depth: int = 4) -> dict[int, DataFrame]:
-    """One people-per-path table per path length 2..depth."""
-    v = daily_visitors(visitor_numbers)
-    paths = {2: two_stop_paths(edges)}
-    for s, p in path_tables(edges, depth).items():
-        paths[s] = p.withColumnRenamed("product", "w")
-    return {
-        s: people_on_paths(p, v).select(*PATH_COLUMNS, "move_pop").withColumn("stops", F.col("stops").cast("int"))
-        for s, p in paths.items()
-    }
+def weighted_paths(edges: DataFrame, depth: int = 4) -> DataFrame:
+    """All 2- to ``depth``-stop paths as one table (PATH_COLUMNS, w): edges (zeros included) as 2-stop paths,
+    chains of non-zero edges as 3- and 4-stop paths with the product of their influences."""
+    out = two_stop_paths(edges)
+    for p in path_tables(edges, depth).values():
+        out = out.unionByName(p.select(*PATH_COLUMNS, F.col("product").alias("w")))
+    return out.withColumn("stops", F.col("stops").cast("int"))
 
 
 def people_paths(edges: DataFrame, visitor_numbers: DataFrame, depth: int = 4) -> DataFrame:
-    """People per 2-, 3- and 4-stop path (up to ``depth``), at least half a person each."""
-    t = people_path_tables(edges, visitor_numbers, depth)
-    out = None
-    for df in t.values():
-        out = df if out is None else out.unionByName(df)
-    return out.select(*PATH_COLUMNS, "move_pop")
+    """People per 2-, 3- and 4-stop path (up to ``depth``), at least half a person each.
+
+    The path lengths run through one pipeline (destination visitors, per-origin totals keyed by length, origin
+    visitors), so each join and aggregation happens once for all lengths.
+    """
+    pop = people_on_paths(weighted_paths(edges, depth), daily_visitors(visitor_numbers))
+    return pop.select(*PATH_COLUMNS, "move_pop")
+
+
+def people_path_tables(edges: DataFrame, visitor_numbers: DataFrame, depth: int = 4) -> dict[int, DataFrame]:
+    """One people-per-path table per path length 2..depth (filters of :func:`people_paths`)."""
+    both = people_paths(edges, visitor_numbers, depth)
+    return {s: both.filter(F.col("stops") == F.lit(s)) for s in range(2, depth + 1)}
 
 
 def people_paths_2(edges: DataFrame, visitor_numbers: DataFrame) -> DataFrame:
