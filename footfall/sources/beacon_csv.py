@@ -30,7 +30,7 @@ def read_lines_csv(spark, path: str) -> DataFrame:
                      "timestamp", "rssi")
 
 
-def _checks(lines: DataFrame) -> DataFrame:
+def _with_reason(lines: DataFrame) -> DataFrame:
     ts_ok = F.trim(F.col("timestamp")).rlike(r"^-?[0-9]+$")
     rssi_num = F.trim(F.col("rssi")).try_cast("double")
     reason = (
@@ -43,7 +43,7 @@ def _checks(lines: DataFrame) -> DataFrame:
 
 def quarantine(lines: DataFrame) -> DataFrame:
     """Bad lines with file name, line number and the first failing reason."""
-    return _checks(lines).filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+    return _with_reason(lines).filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
 
 
 def good_rows(lines: DataFrame, keep_source: bool = False) -> DataFrame:
@@ -51,7 +51,7 @@ def good_rows(lines: DataFrame, keep_source: bool = False) -> DataFrame:
 
     With ``keep_source`` the line's file name is kept as ``source_file``.
     """
-    c = _checks(lines).filter(F.col("reason").isNull()).filter(F.col("random") == F.lit("1"))
+    c = _with_reason(lines).filter(F.col("reason").isNull()).filter(F.col("random") == F.lit("1"))
     stem = F.regexp_extract(F.col("file_name"), r"^([^_]*)_", 1)
     ymd = F.regexp_extract(F.col("file_name"), r"_([0-9]{8})", 1)
     dt = epoch_to_local_text(F.trim(F.col("timestamp")).cast("long"), LOCAL_UTC_OFFSET_HOURS)
