@@ -27,20 +27,15 @@ DEFAULT_INTERVAL = 5
 DEFAULT_MAX_LAG = 10
 
 
-def minute_of_window() -> DataFrame:
-    """The 780 minute offsets of the analysis window as a tiny DataFrame (built from a range, broadcastable)."""
-    from pyspark.sql import SparkSession
-
-    spark = SparkSession.getActiveSession()
-    return spark.range(WINDOW_MINUTES).select(F.col("id").cast("int").alias("m"))
+def bucket_index(n: int, name: str = "t"):
+    """Generator column: one row per bucket index 0..n-1 of the analysis window."""
+    return F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias(name)
 
 
 def minute_spine(dates: DataFrame) -> DataFrame:
     """Every analysis minute 06:00..18:59 of every distinct date, as 'yyyy-MM-dd HH:mm:00'."""
-    d = dates.select("date").distinct()
-    return d.crossJoin(F.broadcast(minute_of_window())).select(
-        "date", minute_label("date", F.col("m") + F.lit(WINDOW_START_HOUR * 60)).alias("minute")
-    )
+    d = dates.select("date").distinct().select("date", bucket_index(WINDOW_MINUTES, "m"))
+    return d.select("date", minute_label("date", F.col("m") + F.lit(WINDOW_START_HOUR * 60)).alias("minute"))
 
 
 def bucket_counts(kept: DataFrame, interval: int = DEFAULT_INTERVAL, group_mode: bool = False) -> DataFrame:
@@ -79,12 +74,10 @@ def dense_panel(kept: DataFrame, unit_cfg: DataFrame, interval: int = DEFAULT_IN
                 group_mode: bool = False) -> DataFrame:
     """Zero-filled (folder_name, date, unique_id, t, y) for every panel day, configured id and bucket.
 
-    The frame (panel days x ids x buckets) is bounded by the config and the calendar; the bucket list is a
-    broadcast range, and the bucket counts join it on all four keys.
+    The frame (panel days x ids x buckets) is bounded by the config and the calendar; each (day, id) row is
+    expanded into its buckets by a generator, and the bucket counts join it on all four keys.
     """
-    spark = kept.sparkSession
-    buckets = spark.range(WINDOW_MINUTES // interval).select(F.col("id").cast("int").alias("t"))
-    frame = panel_ids(kept, unit_cfg, group_mode).crossJoin(F.broadcast(buckets))
+    frame = panel_ids(kept, unit_cfg, group_mode).select(*PANEL_KEYS, "unique_id", bucket_index(WINDOW_MINUTES // interval))
     counts = bucket_counts(kept, interval, group_mode)
     return frame.join(counts, [*PANEL_KEYS, "unique_id", "t"], "left").select(
         *PANEL_KEYS, "unique_id", "t", F.coalesce(F.col("y"), F.lit(0)).cast("long").alias("y")
