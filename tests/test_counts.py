@@ -94,3 +94,23 @@ def test_counts_do_not_depend_on_shuffle_partitions(spark, sf001):
     b = sorted(map(tuple, jobs.area_footfall(spark, sf001).collect()))
     spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert a == b
+
+
+def test_coarser_grains_never_exceed_their_finer_buckets(spark, sf001):
+    """Distinct sets nest: a day's unique devices are at most the sum over its hours, an hour's at most the sum
+    over its 30-minute buckets, and so on down to minutes."""
+    c = jobs.beacon_preprocess(spark, sf001).toPandas()
+    c = c.drop_duplicates(["grain", "unique_id", "date", "bucket"])
+    def floor_to(width):
+        """Parent bucket 'yyyy-MM-dd HH:mm:00' of a finer bucket, floored to ``width`` minutes."""
+        return lambda b: f"{b[:14]}{int(b[14:16]) // width * width:02d}:00"
+
+    pairs = [("daily", "hourly", lambda b: ""), ("hourly", "30min", lambda b: str(int(b[11:13]))),
+             ("30min", "10min", floor_to(30)), ("10min", "1min", floor_to(10))]
+    for coarse, fine, parent in pairs:
+        f = c[c.grain == fine].copy()
+        f["parent"] = f.bucket.map(parent)
+        sums = f.groupby(["unique_id", "date", "parent"]).n.sum()
+        g = c[c.grain == coarse].set_index(["unique_id", "date", "bucket"]).n
+        joined = g.to_frame("coarse").join(sums.rename("fine").rename_axis(["unique_id", "date", "bucket"]))
+        assert len(joined) > 0 and (joined.coarse <= joined.fine).all(), (coarse, fine)
