@@ -19,7 +19,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.linalg import (
@@ -38,7 +38,6 @@ DAY = ["folder_name", "date"]
 MODEL_SCHEMA = (
     "folder_name string, date string, lag int, kind string, a string, b string, h int, value double"
 )
-GRAM_TABLE_SCHEMA = "folder_name string, date string, a string, b string, s double, n long"
 
 # Elastic-net penalty strength and L1 share.
 ENET_ALPHA = 0.1
@@ -158,32 +157,50 @@ class PanelGram:
         return g[np.ix_(xi, xi)], g[np.ix_(xi, yi)], g[np.ix_(yi, yi)]
 
 
-def gram_names(units: list[str], lag: int) -> list[str]:
-    """Variable names in Gram layout order: '1', '{unit}_lag{j}' by (j, rank), 'y:{unit}' by rank."""
-    return ["1"] + [f"{u}_lag{j}" for j in range(1, lag + 1) for u in units] + [f"y:{u}" for u in units]
+GRAM_ROWS_SCHEMA = "folder_name string, date string, lag int, k int, units array<string>, ai int, s array<double>, n long"
 
 
-def _gram_table_udf(lag: int, n_buckets: int | None):
+def _gram_rows_udf(lag: int, n_buckets: int | None):
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
         units, y = panel_matrix(pdf, n_buckets)
         if y.shape[0] - lag <= 0 or not units:
-            return pd.DataFrame(columns=GRAM_TABLE_COLS)
+            return pd.DataFrame(columns=GRAM_ROWS_COLS)
         pg = PanelGram(units, y, lag)
-        names = np.array(gram_names(units, lag), dtype=object)
-        iu, ju = np.triu_indices(pg.g.shape[0])
+        p = pg.g.shape[0]
         return pd.DataFrame({"folder_name": pdf["folder_name"].iloc[0], "date": pdf["date"].iloc[0],
-                             "a": names[iu], "b": names[ju], "s": pg.g[iu, ju], "n": np.int64(pg.n)})
+                             "lag": np.int32(lag), "k": np.int32(pg.k), "units": [units] * p,
+                             "ai": np.arange(p, dtype=np.int32), "s": [pg.g[i, i:] for i in range(p)],
+                             "n": np.int64(pg.n)})
     return fn
 
 
-GRAM_TABLE_COLS = ["folder_name", "date", "a", "b", "s", "n"]
+GRAM_ROWS_COLS = ["folder_name", "date", "lag", "k", "units", "ai", "s", "n"]
+
+
+def _variable_name(i: Column) -> Column:
+    """Name of Gram index ``i`` from the row's lag, K and unit list (layout in the module docstring)."""
+    k, lg = F.col("k"), F.col("lag")
+    rank = F.when(i <= lg * k, (i - 1) % k + 1).otherwise(i - lg * k)
+    unit = F.element_at(F.col("units"), rank.cast("int"))
+    return (
+        F.when(i == 0, F.lit("1"))
+        .when(i <= lg * k, F.concat(unit, F.lit("_lag"), (F.floor((i - 1) / k) + 1).cast("string")))
+        .otherwise(F.concat(F.lit("y:"), unit))
+    )
 
 
 def gram_table(panel: DataFrame, lag: int = DEFAULT_MAX_LAG, n_buckets: int | None = None) -> DataFrame:
     """The Gram per panel day: (folder_name, date, a, b, s, n) with a <= b in layout order, variables named
     '1' (constant), '{unit}_lag{j}' (regressor) and 'y:{unit}' (target); s sums a(t)*b(t) over the n target
-    buckets t = lag..T-1."""
-    return per_panel_day(panel, _gram_table_udf(int(lag), n_buckets), GRAM_TABLE_SCHEMA)
+    buckets t = lag..T-1.
+
+    The per-day step returns one row per Gram row (its upper-triangle entries as an array and the unit list);
+    Spark explodes the entries and names both variables with column expressions.
+    """
+    rows = per_panel_day(panel, _gram_rows_udf(int(lag), n_buckets), GRAM_ROWS_SCHEMA)
+    cells = rows.select(*DAY, "lag", "k", "units", "ai", F.posexplode("s").alias("pos", "s"), "n")
+    return cells.select(*DAY, _variable_name(F.col("ai")).alias("a"),
+                        _variable_name(F.col("ai") + F.col("pos")).alias("b"), "s", "n")
 
 
 def ols_fit(pg: PanelGram, l: int, drop_unit: int | None = None):
