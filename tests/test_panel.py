@@ -1,11 +1,16 @@
-"""Panels built from sightings against a brute-force count over small rows made up for the test."""
+"""Panels built from sightings against a brute-force count over small rows made up for the test, and the
+panel and config queries against their reference SQL."""
 
 from collections import defaultdict
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from footfall.operators import causality, panel, var
+from footfall.plans import jobs
+from footfall.sqlref import reference_sql
+from helpers import assert_same
 
 D1, D2, D3 = "2026-05-04", "2026-05-05", "2026-05-06"
 SIGHTING_SCHEMA = "date string, datetime string, unit_id string, device_id string, rssi double, randomized string"
@@ -97,3 +102,14 @@ def test_all_zero_day_gives_a_zero_network(spark):
     edges = causality.causality(panel.model_input(s, cfg, INTERVAL), INTERVAL).toPandas()
     d2 = edges[edges.date == D2]
     assert len(d2) == 9 and (d2.influence == 0).all()
+
+
+SQL_CASES = ["entity_domain", "project_areas", "config_by_area", "minute_spine", "node_totals", "panel_resample",
+             "panel_order"]
+
+
+@pytest.mark.parametrize("name", SQL_CASES)
+def test_panel_and_config_queries_match_sql(spark, sf001, odd, name):
+    job = getattr(jobs, name)
+    for root in (sf001, odd):
+        assert assert_same(job(spark, root), reference_sql(name), root) > 0
