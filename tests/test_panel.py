@@ -105,7 +105,7 @@ def test_all_zero_day_gives_a_zero_network(spark):
 
 
 SQL_CASES = ["entity_domain", "project_areas", "config_by_area", "minute_spine", "node_totals", "panel_resample",
-             "panel_order"]
+             "panel_order", "standardize"]
 
 
 @pytest.mark.parametrize("name", SQL_CASES)
