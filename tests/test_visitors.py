@@ -50,3 +50,12 @@ def test_gps_regression_by_hand(spark):
     assert len(daily) == 1  # P2 has no non-null device
     x = 1.568274 * 3 - 14.463771 * (7 / 3) * (360 / 180) ** 2
     assert daily[0].visitor_number == (math.trunc(x) if x > 0 else 3)
+
+
+def test_gps_estimate_matches_sql(spark, sf001, odd):
+    from footfall.plans import jobs
+    from footfall.sqlref import reference_sql
+    from helpers import assert_same
+
+    for root in (sf001, odd):
+        assert assert_same(jobs.gps_visitor_estimate(spark, root), reference_sql("gps_visitors"), root) > 0
