@@ -1,7 +1,6 @@
 """Counting jobs against their reference SQL, on the given tables and on the copy with odd rows."""
 
 import pytest
-from pyspark.sql import Row
 
 from footfall.operators import counts
 from footfall.plans import jobs
