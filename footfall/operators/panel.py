@@ -20,7 +20,7 @@ from footfall.functions.timefmt import (
     minute_of_day,
 )
 from footfall.operators.counts import kept_sightings
-from footfall.sources.config import entity_domain, id_column
+from footfall.sources.config import broadcastable, id_column
 
 PANEL_KEYS = ["folder_name", "date"]
 DEFAULT_INTERVAL = 5
@@ -38,7 +38,8 @@ def minute_spine(dates: DataFrame) -> DataFrame:
     return d.select("date", minute_label("date", F.col("m") + F.lit(WINDOW_START_HOUR * 60)).alias("minute"))
 
 
-def bucket_counts(kept: DataFrame, interval: int = DEFAULT_INTERVAL, group_mode: bool = False) -> DataFrame:
+def bucket_counts(kept: DataFrame, interval: int = DEFAULT_INTERVAL, group_mode: bool = False,
+                  id_col: str | None = None) -> DataFrame:
     """(folder_name, date, unique_id, t, y): distinct (minute, device) pairs of kept sightings per id and bucket of
     ``interval`` minutes from 06:00, i.e. the sum of the per-minute unique devices; non-zero buckets only.
 
@@ -50,7 +51,7 @@ def bucket_counts(kept: DataFrame, interval: int = DEFAULT_INTERVAL, group_mode:
         raise ValueError(f"interval {interval} must divide {WINDOW_MINUTES}")
     m = minute_of_day("datetime") - F.lit(WINDOW_START_HOUR * 60)
     rows = kept.filter(in_panel_window("datetime")).select(
-        *PANEL_KEYS, F.col(id_column(group_mode)).alias("unique_id"), (m / interval).cast("int").alias("t"),
+        *PANEL_KEYS, F.col(id_col or id_column(group_mode)).alias("unique_id"), (m / interval).cast("int").alias("t"),
         m.alias("m"), "device_id",
     )
     return rows.distinct().groupBy(*PANEL_KEYS, "unique_id", "t").agg(F.count(F.lit(1)).cast("long").alias("y"))
@@ -64,9 +65,9 @@ def panel_days(kept: DataFrame) -> DataFrame:
     return kept.select(*PANEL_KEYS).distinct()
 
 
-def panel_ids(kept: DataFrame, unit_cfg: DataFrame, group_mode: bool = False) -> DataFrame:
+def panel_ids(kept: DataFrame, cfg: DataFrame, group_mode: bool = False, id_col: str | None = None) -> DataFrame:
     """(folder_name, date, unique_id): every configured id of the project on each of its panel days."""
-    dom = entity_domain(unit_cfg, group_mode).select("folder_name", "unique_id")
+    dom = cfg.select("folder_name", F.col(id_col or id_column(group_mode)).alias("unique_id")).distinct()
     return panel_days(kept).join(dom, "folder_name")
 
 
@@ -113,18 +114,37 @@ def resampled_panel(sightings: DataFrame, unit_cfg: DataFrame, interval: int = D
     return dense_panel(kept_sightings(sightings, unit_cfg), unit_cfg, interval, group_mode)
 
 
-def model_input(sightings: DataFrame, unit_cfg: DataFrame, interval: int = DEFAULT_INTERVAL,
-                group_mode: bool = False) -> DataFrame:
+def compact_panel(kept: DataFrame, cfg: DataFrame, interval: int, id_col: str) -> DataFrame:
     """The resampled panel in compact form for the per-panel-day model steps: (folder_name, date, unique_id, t, y).
 
-    Only non-zero buckets carry a row, plus one row with null t and y per configured id of every panel day, so ids
+    ``kept`` holds the project's sightings (folder_name, date, datetime, device_id and the id column). Only
+    non-zero buckets carry a row, plus one row with null t and y per configured id of every panel day, so ids
     never seen still become (all-zero) variables.
     """
-    kept = kept_sightings(sightings, unit_cfg)
-    ids = panel_ids(kept, unit_cfg, group_mode).select(
+    ids = panel_ids(kept, cfg, id_col=id_col).select(
         *PANEL_KEYS, "unique_id", F.lit(None).cast("int").alias("t"), F.lit(None).cast("long").alias("y")
     )
-    return bucket_counts(kept, interval, group_mode).unionByName(ids)
+    return bucket_counts(kept, interval, id_col=id_col).unionByName(ids)
+
+
+def model_input(sightings: DataFrame, unit_cfg: DataFrame, interval: int = DEFAULT_INTERVAL,
+                group_mode: bool = False) -> DataFrame:
+    """Compact beacon panel: units (or networks in group mode) of each project."""
+    return compact_panel(kept_sightings(sightings, unit_cfg), unit_cfg, interval, id_column(group_mode))
+
+
+def gps_model_input(gps: DataFrame, place_cfg: DataFrame, interval: int = DEFAULT_INTERVAL,
+                    group_mode: bool = False) -> DataFrame:
+    """Compact GPS panel: places (or networks in group mode) of each project, from the pings of its places.
+
+    A ping counts for every project and network that lists its place; the advertising id is the device, a
+    missing one counting as one device.
+    """
+    cfg = broadcastable(place_cfg.select("folder_name", "place_id", "network_id").distinct())
+    kept = gps.join(cfg, "place_id").select(
+        "folder_name", "place_id", "network_id", "date", "datetime", F.col("adid").alias("device_id")
+    )
+    return compact_panel(kept, place_cfg, interval, id_column(group_mode, "gps"))
 
 
 def with_bucket_label(panel: DataFrame, interval: int = DEFAULT_INTERVAL) -> DataFrame:

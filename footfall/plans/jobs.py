@@ -350,6 +350,13 @@ def causality_ols(spark: SparkSession, root: str, interval: int = panel.DEFAULT_
     return causality.causality(_model_panel(spark, root, interval), interval, "ols")
 
 
+def gps_causality_ols(spark: SparkSession, root: str, interval: int = panel.DEFAULT_INTERVAL) -> DataFrame:
+    """Least-squares influence networks between the places of each project, from the minute panels of its GPS
+    pings (the network stage run on GPS counts instead of beacon counts)."""
+    p = panel.gps_model_input(tables.gps_contacts(spark, root), config.place_config(spark, root), interval)
+    return causality.causality(p, interval, "ols")
+
+
 def causality_fallback(spark: SparkSession, root: str, interval: int = panel.DEFAULT_INTERVAL) -> DataFrame:
     return causality.fallback(_model_panel(spark, root, interval), interval)
 

@@ -113,3 +113,35 @@ def test_panel_and_config_queries_match_sql(spark, sf001, odd, name):
     job = getattr(jobs, name)
     for root in (sf001, odd):
         assert assert_same(job(spark, root), reference_sql(name), root) > 0
+
+
+# invented GPS pings: a repeated ping, a missing advertising id, a ping outside the window and one of an
+# unconfigured place
+PINGS = [
+    (D1, f"{D1} 06:00:05", "A", "pa", "c1", "pa"),
+    (D1, f"{D1} 06:00:05", "A", "pa", "c1", "pa"),
+    (D1, f"{D1} 06:00:40", None, "pa", "c1", "pa"),
+    (D1, f"{D1} 06:03:00", "B", "pa", "c1", "pa"),
+    (D1, f"{D1} 08:10:00", "A", "pb", "c1", "pb"),
+    (D1, f"{D1} 20:00:00", "C", "pb", "c1", "pb"),
+    (D2, f"{D2} 04:00:00", "A", "pa", "c1", "pa"),
+    (D1, f"{D1} 09:00:00", "A", "zz", "c1", "zz"),
+]
+PLACES = [("g", "c1", "pa", "na", 90.0), ("g", "c1", "pb", "na", 120.0), ("g", "c1", "pc", "nc", None)]
+
+
+def test_gps_panel_equals_brute_force(spark):
+    gps = spark.createDataFrame(PINGS, "date string, datetime string, adid string, place_id string, usr string, place string")
+    cfg = spark.createDataFrame(PLACES, "folder_name string, user_id string, place_id string, network_id string, apothem double")
+    compact = panel.gps_model_input(gps, cfg, INTERVAL).toPandas()
+    assert sorted(compact.date.unique()) == [D1, D2]
+    units, y = var.panel_matrix(compact[compact.date == D1], T)
+    assert units == ["pa", "pb", "pc"]
+    want = np.zeros((T, 3))
+    want[0, 0] = 3  # 06:00 {A, missing id}, 06:03 {B}
+    want[(8 * 60 + 10 - 360) // INTERVAL, 1] = 1
+    assert np.array_equal(y, want)
+    units2, y2 = var.panel_matrix(compact[compact.date == D2], T)
+    assert units2 == ["pa", "pb", "pc"] and y2.sum() == 0
+    edges = causality.causality(panel.gps_model_input(gps, cfg, INTERVAL), INTERVAL).toPandas()
+    assert len(edges) == 2 * 9 and (edges[edges.origin == edges.destination].influence == 0).all()
