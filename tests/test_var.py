@@ -1,7 +1,7 @@
 """Panel autoregressions against a brute-force numpy fit on small panels built here.
 
-The brute force builds the full lag design matrix row by row and solves it directly; the library aggregates the
-Gram matrix in Spark and solves per panel day.
+The brute force builds the full lag design matrix row by row and solves it directly; the library forms each
+panel day's Gram matrix in one grouped step per day, selects the lag from its leading blocks and solves.
 """
 
 import math
