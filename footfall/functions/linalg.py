@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 
 import numpy as np
 
+class NotConverged(ArithmeticError):
+    """An iterative fit used up its iterations before its steps became small."""
+
+
 # Pivot used in place of an exact zero pivot of the LDL' factorisation.
 ZERO_PIVOT = 1e-16
 # Added inside the log-determinant so a singular covariance gives a finite log-likelihood.
@@ -69,13 +74,12 @@ def ma_matrices(a_lags: list[np.ndarray], horizon: int) -> list[np.ndarray]:
 def _gamma_series(a: float, x: float) -> float:
     term = total = 1.0 / a
     ap = a
-    for _ in range(10_000):
+    while True:
         ap += 1
         term *= x / ap
         total += term
         if abs(term) < abs(total) * 1e-16:
-            break
-    return total * math.exp(-x + a * math.log(x) - math.lgamma(a))
+            return total * math.exp(-x + a * math.log(x) - math.lgamma(a))
 
 
 def _gamma_cont_fraction(a: float, x: float) -> float:
@@ -84,7 +88,7 @@ def _gamma_cont_fraction(a: float, x: float) -> float:
     c = 1 / tiny
     d = 1 / b
     h = d
-    for i in range(1, 10_000):
+    for i in itertools.count(1):
         an = -i * (i - a)
         b += 2
         d = an * d + b
@@ -94,9 +98,8 @@ def _gamma_cont_fraction(a: float, x: float) -> float:
         d = 1 / d
         delta = d * c
         h *= delta
-        if abs(delta - 1) < 1e-16:
-            break
-    return math.exp(-x + a * math.log(x) - math.lgamma(a)) * h
+        if abs(delta - 1) < 1e-15:
+            return math.exp(-x + a * math.log(x) - math.lgamma(a)) * h
 
 
 def chi2_sf(x: float, df: int) -> float:
@@ -130,7 +133,8 @@ def elastic_net_quadratic(q: np.ndarray, c: np.ndarray, l1: np.ndarray, tol: flo
 
 def _prox_gradient(q, c, prox, tol, max_iter):
     """Accelerated proximal gradient with adaptive restart: the momentum is reset whenever the gradient-mapping
-    step points against the last move, and every iteration accepts its proximal step."""
+    step points against the last move, and every iteration accepts its proximal step. Raises :class:`NotConverged`
+    rather than return an unfinished solution."""
     p, m = c.shape
     if p == 0:
         return np.zeros((0, m))
@@ -152,5 +156,5 @@ def _prox_gradient(q, c, prox, tol, max_iter):
         change = float(np.max(np.abs(w_new - w)))
         w = w_new
         if change <= tol:
-            break
-    return w
+            return w
+    raise NotConverged(f"still moving by {change:.3g} after {max_iter} iterations")

@@ -3,7 +3,7 @@
 For a path with weight w from origin O to destination D on one project day:
 C(D) = 1/V(D)^2 when V(D) > 0, else 1; move_val = w / C(D); T(O) = sum of move_val over O's paths of the same
 length (a zero total becomes 1); move_pop = V(O) * move_val / T(O). Rows below half a person are dropped.
-Totals are a grouped aggregate joined back (partial aggregation absorbs a hot origin).
+Totals are summed over edges, length by length, and joined to the paths.
 """
 
 from __future__ import annotations
@@ -59,18 +59,35 @@ def move_val_total(edges: DataFrame, visitor_numbers: DataFrame) -> DataFrame:
     return move_totals(mv, [*DAY, "origin"]).select(*DAY, "origin", "total")
 
 
-def people_on_paths(paths: DataFrame, visitors: DataFrame, min_people: float | None = MIN_PEOPLE) -> DataFrame:
+def path_totals(edges: DataFrame, visitors: DataFrame, depth: int, keys: list[str] = DAY) -> DataFrame:
+    """(keys, stops, origin, total): the move values of all paths of each length that leave an origin.
+
+    A longer path is an edge followed by a shorter one, so its total is the edge's weight times the total of the place
+    it leads to. The work grows with the edges, not with the paths.
+    """
+    v = visitors.select(*keys, F.col("unique_id").alias("destination"), F.col("v"))
+    values = edges.join(v, [*keys, "destination"]).select(*keys, "origin", (F.col("influence") / c_expr(F.col("v"))).alias("move_val"))
+    total = values.groupBy(*keys, "origin").agg(F.sum("move_val").alias("total"))
+    out = total.withColumn("stops", F.lit(2))
+    for stops in range(3, depth + 1):
+        onward = total.select(*keys, F.col("origin").alias("destination"), "total")
+        steps = edges.filter(F.col("influence") != 0).join(onward, [*keys, "destination"])
+        total = steps.groupBy(*keys, "origin").agg(F.sum(F.col("influence") * F.col("total")).alias("total"))
+        out = out.unionByName(total.withColumn("stops", F.lit(stops)))
+    return out
+
+
+def people_on_paths(paths: DataFrame, totals: DataFrame, visitors: DataFrame, min_people: float | None = MIN_PEOPLE,
+                    keys: list[str] = DAY) -> DataFrame:
     """move_pop for every path whose origin and destination have visitors, optionally cut at ``min_people``."""
-    mv = move_values(paths, visitors)
-    keys = [*DAY, "stops", "origin"]
-    tot = move_totals(mv, keys)
-    vo = visitors.select(*DAY, F.col("unique_id").alias("origin"), F.col("v").alias("v_orig"))
-    out = mv.join(tot, keys).join(vo, [*DAY, "origin"], "inner").withColumn(
+    vd = visitors.select(*keys, F.col("unique_id").alias("destination"), F.col("v").alias("v_dest"))
+    vo = visitors.select(*keys, F.col("unique_id").alias("origin"), F.col("v").alias("v_orig"))
+    leaving = totals.join(vo, [*keys, "origin"]).withColumn("total", F.when(F.col("total") == 0, 1.0).otherwise(F.col("total")))
+    mv = paths.join(vd, [*keys, "destination"]).withColumn("move_val", F.col("w") / c_expr(F.col("v_dest")))
+    out = mv.join(leaving, [*keys, "stops", "origin"]).withColumn(
         "move_pop", F.col("v_orig").cast("double") * F.col("move_val") / F.col("total")
     )
-    if min_people is not None:
-        out = out.filter(F.col("move_pop") >= F.lit(min_people))
-    return out
+    return out if min_people is None else out.filter(F.col("move_pop") >= F.lit(min_people))
 
 
 def weighted_paths(edges: DataFrame, depth: int = 4) -> DataFrame:
@@ -85,10 +102,10 @@ def weighted_paths(edges: DataFrame, depth: int = 4) -> DataFrame:
 def people_paths(edges: DataFrame, visitor_numbers: DataFrame, depth: int = 4) -> DataFrame:
     """People per 2-, 3- and 4-stop path (up to ``depth``), at least half a person each.
 
-    The path lengths run through one pipeline (destination visitors, per-origin totals keyed by length, origin
-    visitors), so each join and aggregation happens once for all lengths.
+    The path lengths run through one pipeline, and totals come from the edges alone, so each path is built once.
     """
-    pop = people_on_paths(weighted_paths(edges, depth), daily_visitors(visitor_numbers))
+    v = daily_visitors(visitor_numbers)
+    pop = people_on_paths(weighted_paths(edges, depth), path_totals(edges, v, depth), v)
     return pop.select(*PATH_COLUMNS, "move_pop")
 
 
@@ -108,7 +125,7 @@ def people_conservation_check(edges: DataFrame, visitor_numbers: DataFrame) -> D
     v = daily_visitors(visitor_numbers)
     mv = move_values(two_stop_paths(edges), v)
     raw = mv.groupBy(*DAY, "origin").agg(F.sum("move_val").alias("raw_total"))
-    pop = people_on_paths(two_stop_paths(edges), v, min_people=None)
+    pop = people_on_paths(two_stop_paths(edges), path_totals(edges, v, 2), v, min_people=None)
     moved = pop.groupBy(*DAY, "origin").agg(F.sum("move_pop").alias("moved"), F.first("v_orig").alias("visitors"))
     ok = (F.abs(F.col("moved") - F.col("visitors")) <= F.lit(1e-6) * F.greatest(F.lit(1.0), F.col("visitors").cast("double"))) | (
         F.col("raw_total") == 0
@@ -148,12 +165,24 @@ def people_paths_hourly(edges: DataFrame, visitor_numbers: DataFrame) -> DataFra
     No zero guard on the total (a zero total gives null) and no minimum filter.
     """
     p4 = path_tables(edges, 4)[4].withColumnRenamed("product", "w")
-    vh = hourly_visitors(visitor_numbers)
+    vh, keys = hourly_visitors(visitor_numbers), [*DAY, "hour"]
+    hours = vh.select(*keys).distinct()
+    # An edge holds in every hour of its day.
+    totals = path_totals(edges.join(hours, DAY), vh, 4, keys).filter(F.col("stops") == 4)
+    vo = vh.select(*keys, F.col("unique_id").alias("origin"), F.col("v").alias("v_orig"))
     vd = vh.select(*DAY, "hour", F.col("unique_id").alias("destination"), F.col("v").alias("v_dest"))
-    mv = p4.join(vd, [*DAY, "destination"], "inner").withColumn("move_val", F.col("w") / c_expr(F.col("v_dest")))
-    keys = [*DAY, "hour", "origin"]
-    tot = mv.groupBy(*keys).agg(F.sum("move_val").alias("total"))
-    vo = vh.select(*DAY, "hour", F.col("unique_id").alias("origin"), F.col("v").alias("v_orig"))
-    out = mv.join(tot, keys).join(vo, keys, "inner")
+    mv = p4.join(vd, [*DAY, "destination"]).withColumn("move_val", F.col("w") / c_expr(F.col("v_dest")))
+    out = mv.join(totals.drop("stops").join(vo, [*keys, "origin"]), [*keys, "origin"])
     pop = F.try_divide(F.col("v_orig").cast("double") * F.col("move_val"), F.col("total"))
     return out.select(*DAY, "hour", "origin", "via_1", "via_2", "destination", pop.alias("move_pop"))
+
+
+def people_paths_by_hour(edges: DataFrame, visitor_numbers: DataFrame, depth: int = 4) -> DataFrame:
+    """People per path in every hour from hourly influence: each hour is a network with its own visitors."""
+    # Paths never leave their hour when the hour is part of the day they are chained on.
+    hourly = edges.select("folder_name", F.substring("datetime", 1, 13).alias("date"), "origin", "destination", "influence")
+    hour = F.lpad("hour", 2, "0")
+    v = visitor_numbers.filter(F.col("hour").isNotNull()).select("folder_name", F.concat_ws(" ", "date", hour).alias("date"), "unique_id", F.col("visitor_number").alias("v"))
+    pop = people_on_paths(weighted_paths(hourly, depth), path_totals(hourly, v, depth), v)
+    return pop.select("folder_name", F.substring("date", 1, 10).alias("date"), F.substring("date", 12, 2).cast("int").cast("string").alias("hour"),
+                      "stops", "origin", "via_1", "via_2", "destination", "move_pop")

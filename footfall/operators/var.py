@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.linalg import (
+    NotConverged,
     chi2_sf,
     elastic_net_quadratic,
     gaussian_loglik,
@@ -46,8 +47,9 @@ ENET_L1_RATIO = 0.1
 NONNEG_Y_SHIFT = 1.28
 # Standard deviations below this count as zero when standardising.
 STD_FLOOR = 1e-32
-# Relative size below which an innovation variance of a standardised model counts as zero in the LDL' factor.
-STANDARDIZED_PIVOT_TOL = 1e-10
+# Relative size below which an innovation variance counts as zero in the LDL' factor: an exactly fitted unit leaves
+# rounding noise there, and dividing by it would make up influence.
+PIVOT_TOL = 1e-10
 
 
 # ================================================================================================ Spark side
@@ -204,9 +206,12 @@ def gram_table(panel: DataFrame, lag: int = DEFAULT_MAX_LAG, n_buckets: int | No
 
 
 def ols_fit(pg: PanelGram, l: int, drop_unit: int | None = None):
-    """Minimum-norm least squares of the lag-l model from the Gram blocks; returns (X, E'E)."""
-    ata, atb, _ = pg.blocks(l, drop_unit)
-    x = np.linalg.pinv(ata) @ atb
+    """Minimum-norm least squares of the lag-l model; returns (X, E'E).
+
+    Solved from the design rows: their cross products square the condition number, which loses the minimum-norm
+    solution when units move together.
+    """
+    x = np.linalg.lstsq(*pg.design(l, drop_unit), rcond=None)[0]
     return x, pg.residual_cp(l, x, drop_unit)
 
 
@@ -226,8 +231,10 @@ def select_lag_ols(pg: PanelGram, max_lag: int | None = None):
     for l in range(1, m + 1):
         if not fits_ok(pg.n, pg.k, l):
             continue
-        x, ete = ols_fit(pg, l)
-        ll = gaussian_loglik(ete, pg.n)
+        try:
+            ll = gaussian_loglik(ols_fit(pg, l)[1], pg.n)
+        except np.linalg.LinAlgError:
+            continue
         aic = info_criteria(ll, pg.n, pg.k * pg.k * l + pg.k)[0]
         if aic < best_aic:
             best_l, best_aic = l, aic
@@ -298,8 +305,10 @@ def select_lag_standardized(pg: PanelGram, model: str):
     for l in range(1, pg.lag + 1):
         if pg.n <= 1:
             continue
-        w, ete = fit_standardized(pg, l, model)
-        ll = gaussian_loglik(ete, pg.n)
+        try:
+            ll = gaussian_loglik(fit_standardized(pg, l, model)[1], pg.n)
+        except (NotConverged, np.linalg.LinAlgError):
+            continue
         aic = info_criteria(ll, pg.n, pg.k * pg.k * l + pg.k)[0]
         if aic < best_aic:
             best_l, best_aic = l, aic
@@ -307,84 +316,96 @@ def select_lag_standardized(pg: PanelGram, model: str):
 
 
 # ---------------------------------------------------------------------------------- model summary rows
-def _rows(folder, date, lag, kind, a, b, h, value):
-    return {"folder_name": folder, "date": date, "lag": lag, "kind": kind, "a": a, "b": b, "h": h, "value": float(value)}
-
-
 ALL_KINDS = frozenset({"coef", "ll", "aic", "bic", "hqic", "n", "rss", "sigma", "ldl_l", "ldl_d", "ma",
                        "irf_unit", "irf_std", "fevd"})
 
 
-def summarize(pg: PanelGram, folder: str, date: str, model: str = "ols",
-              horizon: int = 5, kinds: frozenset = ALL_KINDS) -> list[dict]:
-    """The statistics of the fit at the Gram's lag named in ``kinds``, as long rows (kind, a, b, h, value)."""
-    rows = _summarize(pg, folder, date, model, horizon)
-    return [r for r in rows if r["kind"] in kinds or r["kind"] == "failed"]
-
-
-def _summarize(pg: PanelGram, folder: str, date: str, model: str, horizon: int) -> list[dict]:
-    k, l, n = pg.k, pg.lag, pg.n
-    out = []
-    if model == "ols":
-        if not fits_ok(n, k, l):
-            return [_rows(folder, date, l, "failed", "", "", 0, 1.0)]
-        x, ete = ols_fit(pg, l)
-        sigma = ete / (n - k * l - 1)
-        for t in range(k):
-            out.append(_rows(folder, date, l, "coef", pg.units[t], "", 0, x[0, t]))
-        a_lags = lag_matrices(x, k, l)
-    else:
-        if n <= 1:
-            return [_rows(folder, date, l, "failed", "", "", 0, 1.0)]
-        w, ete = fit_standardized(pg, l, model)
-        sigma = ete / (n - 1)
-        for t in range(k):
-            out.append(_rows(folder, date, l, "coef", pg.units[t], "", 0, w[-1, t]))
-        x = np.vstack([w[-1:, :], w[:-1, :]])
-        a_lags = lag_matrices(x, k, l)
-    for j, aj in enumerate(a_lags, start=1):
-        for t in range(k):
-            for s in range(k):
-                out.append(_rows(folder, date, l, "coef", pg.units[t], pg.units[s], j, aj[t, s]))
-    ll = gaussian_loglik(ete, n)
-    aic, bic, hqic = info_criteria(ll, n, k * k * l + k)
-    for kind, v in (("ll", ll), ("aic", aic), ("bic", bic), ("hqic", hqic), ("n", n)):
-        out.append(_rows(folder, date, l, kind, "", "", 0, v))
-    for i in range(k):
-        out.append(_rows(folder, date, l, "rss", pg.units[i], "", 0, ete[i, i]))
-        for j in range(k):
-            out.append(_rows(folder, date, l, "sigma", pg.units[i], pg.units[j], 0, sigma[i, j]))
-    perm = descending_mean_order(pg.units, pg.y)
-    names = [pg.units[r] for r in perm]
-    sig_o = sigma[np.ix_(perm, perm)]
-    # The standardised models treat a numerically zero innovation variance (an exactly fitted unit) as no shock.
-    L, d = ldl(sig_o, None if model == "ols" else STANDARDIZED_PIVOT_TOL)
-    for i in range(k):
-        for j in range(k):
-            out.append(_rows(folder, date, l, "ldl_l", names[i], names[j], 0, L[i, j]))
-        out.append(_rows(folder, date, l, "ldl_d", names[i], names[i], 0, d[i]))
-    psi = [p[np.ix_(perm, perm)] for p in ma_matrices(a_lags, horizon)]
-    sqd = np.sqrt(np.maximum(d, 0))
-    for h, ph in enumerate(psi):
-        r_unit = ph @ L
-        r_std = r_unit * sqd[None, :]
-        for i in range(k):
-            for j in range(k):
-                out.append(_rows(folder, date, l, "ma", names[i], names[j], h, ph[i, j]))
-                # response of unit i (to) to a shock to unit j (from)
-                out.append(_rows(folder, date, l, "irf_unit", names[j], names[i], h, r_unit[i, j]))
-                out.append(_rows(folder, date, l, "irf_std", names[j], names[i], h, r_std[i, j]))
-    # variance decomposition from the maximum-likelihood covariance
-    L2, d2 = ldl((ete / n)[np.ix_(perm, perm)])
-    acc = np.zeros((k, k))
-    for h in range(horizon):
-        acc = acc + (psi[h] @ L2) ** 2 * d2[None, :]
-        tot = acc.sum(axis=1, keepdims=True)
-        share = np.divide(acc, tot, out=np.full_like(acc, np.nan), where=tot != 0)
-        for i in range(k):
-            for j in range(k):
-                out.append(_rows(folder, date, l, "fevd", names[i], names[j], h, share[i, j]))
-    return out
+class Fit:
+    """A panel day's fit at its Gram's lag: lag matrices, intercepts, E'E and the residual covariance."""
+
+    def __init__(self, pg: PanelGram, model: str = "ols"):
+        self.pg, self.model = pg, model
+        k, l, n = pg.k, pg.lag, pg.n
+        if model == "ols":
+            if not fits_ok(n, k, l):
+                raise ArithmeticError("fewer target buckets than coefficients")
+            x, self.ete = ols_fit(pg, l)
+            self.sigma = self.ete / (n - k * l - 1)
+        else:
+            if n <= 1:
+                raise ArithmeticError("a single target bucket")
+            w, self.ete = fit_standardized(pg, l, model)
+            self.sigma = self.ete / (n - 1)
+            x = np.vstack([w[-1:, :], w[:-1, :]])
+        self.intercepts, self.a_lags = x[0], lag_matrices(x, k, l)
+        self.order = descending_mean_order(pg.units, pg.y)
+        # Standardised models answer in units of each target's deviation; a constant series counts as 1.
+        sd = pg.y[l:].std(axis=0)
+        self.deviation = np.ones(k) if model == "ols" else np.where(sd < STD_FLOOR, 1.0, sd)[self.order]
+        self.names = [pg.units[r] for r in self.order]
+
+    def ordered(self, m: np.ndarray) -> np.ndarray:
+        return m[np.ix_(self.order, self.order)]
+
+    def responses(self, horizon: int) -> list[np.ndarray]:
+        """Moving-average matrices 0..horizon, [to, from], units by descending mean."""
+        return [self.ordered(p) for p in ma_matrices(self.a_lags, horizon)]
+
+    def factor(self) -> tuple[np.ndarray, np.ndarray]:
+        return ldl(self.ordered(self.sigma), PIVOT_TOL)
+
+
+def summarize(pg: PanelGram, model: str = "ols", horizon: int = 5, kinds: frozenset = ALL_KINDS) -> pd.DataFrame:
+    """The statistics of the fit at the Gram's lag named in ``kinds``, as long rows (kind, a, b, h, value).
+
+    Only what is asked for is computed, each as one array. A fit that fails or does not converge gives one row of
+    kind 'failed'.
+    """
+    try:
+        fit = Fit(pg, model)
+    except (ArithmeticError, np.linalg.LinAlgError):
+        return pd.DataFrame({"kind": ["failed"], "a": "", "b": "", "h": 0, "value": 1.0})
+    units, names, k, n = pg.units, fit.names, pg.k, pg.n
+    parts = []
+
+    def add(kind: str, a: list[str], b: list[str], h: int, values) -> None:
+        """One row per entry of ``values``: a vector over ``a``, or a matrix over ``a`` x ``b``."""
+        if kind in kinds:
+            values = np.atleast_1d(np.asarray(values, float))
+            first = np.repeat(a, len(b)) if values.ndim == 2 else a
+            second = np.tile(b, len(a)) if values.ndim == 2 else b
+            parts.append(pd.DataFrame({"kind": kind, "a": first, "b": second, "h": h, "value": values.ravel()}))
+
+    add("coef", units, [""] * k, 0, fit.intercepts)
+    for j, matrix in enumerate(fit.a_lags, start=1):
+        add("coef", units, units, j, matrix)
+    add("n", [""], [""], 0, n)
+    add("rss", units, [""] * k, 0, np.diag(fit.ete))
+    add("sigma", units, units, 0, fit.sigma)
+    if kinds & {"ll", "aic", "bic", "hqic"}:
+        ll = gaussian_loglik(fit.ete, n)
+        for kind, value in zip(("ll", "aic", "bic", "hqic"), (ll, *info_criteria(ll, n, k * k * pg.lag + k))):
+            add(kind, [""], [""], 0, value)
+    if kinds & {"ldl_l", "ldl_d", "irf_unit", "irf_std"}:
+        lower, d = fit.factor()
+        add("ldl_l", names, names, 0, lower)
+        add("ldl_d", names, names, 0, d)
+    if kinds & {"ma", "irf_unit", "irf_std", "fevd"}:
+        psi = fit.responses(horizon)
+        for h, p in enumerate(psi):
+            add("ma", names, names, h, p)
+            if kinds & {"irf_unit", "irf_std"}:
+                # Named by the shocked unit first, so the matrices [to, from] are transposed.
+                add("irf_unit", names, names, h, (p @ lower).T)
+                add("irf_std", names, names, h, (p @ lower * np.sqrt(np.maximum(d, 0)) * fit.deviation).T)
+    if "fevd" in kinds:
+        lower, d = ldl(fit.ordered(fit.ete / n), PIVOT_TOL)  # from the maximum-likelihood covariance
+        total = np.zeros((k, k))
+        for h in range(horizon):
+            total = total + (psi[h] @ lower) ** 2 * d
+            own = total.sum(axis=1, keepdims=True)
+            add("fevd", names, names, h, np.divide(total, own, out=np.full_like(total, np.nan), where=own != 0))
+    return pd.concat(parts) if parts else pd.DataFrame({"kind": [], "a": [], "b": [], "h": [], "value": []})
 
 
 MODEL_COLS = ["folder_name", "date", "lag", "kind", "a", "b", "h", "value"]
@@ -403,6 +424,7 @@ def _panel_gram(pdf: pd.DataFrame, n_buckets: int, lag: int) -> PanelGram | None
 
 
 def _select(pg: PanelGram, model: str):
+    """(lag, aic) of the best fit; lags whose fit fails or does not converge are passed over."""
     return select_lag_ols(pg) if model == "ols" else select_lag_standardized(pg, model)
 
 
@@ -416,8 +438,8 @@ def _summary_udf(n_buckets: int, lag: int | str, model: str, horizon: int, kinds
             return pd.DataFrame(columns=MODEL_COLS)
         if select:
             pg = pg.refit(_select(pg, model)[0])
-        rows = summarize(pg, pdf["folder_name"].iloc[0], pdf["date"].iloc[0], model, horizon, kinds)
-        return pd.DataFrame(rows, columns=MODEL_COLS)
+        rows = summarize(pg, model, horizon, kinds)
+        return rows.assign(folder_name=pdf["folder_name"].iloc[0], date=pdf["date"].iloc[0], lag=pg.lag)[MODEL_COLS]
     return fn
 
 
@@ -459,18 +481,18 @@ def _response_udf(n_buckets: int, model: str, max_lag: int):
 
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
         units = sorted(pdf["unique_id"].dropna().unique().tolist())
-        resp = {}
+        response = np.full((len(units), len(units)), np.nan)  # [origin, destination]
         pg = _panel_gram(pdf, n_buckets, m)
         if pg is not None:
-            pg = pg.refit(_select(pg, model)[0])
-            for r in summarize(pg, "", "", model, 1, frozenset({"irf_unit"})):
-                if r["kind"] == "irf_unit" and r["h"] == 1:
-                    resp[(r["a"], r["b"])] = r["value"]
-        pairs = [(o, d) for o in units for d in units]
+            try:
+                fit = Fit(pg.refit(_select(pg, model)[0]), model)
+                response[np.ix_(fit.order, fit.order)] = (fit.responses(1)[1] @ fit.factor()[0]).T
+            except (ArithmeticError, np.linalg.LinAlgError):
+                pass  # this day's network is all zero; other days go on
         return pd.DataFrame({
             "folder_name": pdf["folder_name"].iloc[0], "date": pdf["date"].iloc[0],
-            "origin": [o for o, _ in pairs], "destination": [d for _, d in pairs],
-            "response": pd.array([resp.get(pq) for pq in pairs], dtype="Float64"), "k": np.int32(len(units)),
+            "origin": np.repeat(units, len(units)), "destination": np.tile(units, len(units)),
+            "response": pd.array(response.ravel(), dtype="Float64"), "k": np.int32(len(units)),
         }, columns=RESPONSE_COLS)
     return fn
 
@@ -525,22 +547,19 @@ def coefficients(summary: DataFrame) -> DataFrame:
 
 
 def predictions(panel: DataFrame, coef: DataFrame, lag: int) -> DataFrame:
-    """One-step predictions yhat = intercept + sum coef * y[t-j, source], observed y and the residual.
+    """One-step predictions yhat = intercept + sum coef * y[t-j, source], observed y and the residual, t = lag..T-1.
 
-    A Spark join of the shifted panel with the coefficient rows and a grouped sum, for t = lag..T-1.
+    A grouped sum over one join of the lagged panel with the coefficients; the intercept is the coefficient of a
+    regressor that is always 1.
     """
     from footfall.operators.panel import lag_features
 
-    x = lag_features(panel, lag).withColumnRenamed("unique_id", "source")
-    slopes = coef.filter(F.col("j") > 0)
-    contrib = x.join(slopes, [*DAY, "source", "j"]).groupBy(*DAY, "target", "t").agg(
-        F.sum(F.col("coef") * F.col("x")).alias("xb")
-    )
-    icpt = coef.filter(F.col("j") == 0).select(*DAY, "target", F.col("coef").alias("c0"))
+    ones = panel.filter(F.col("t") >= lag).select(*DAY, "t", F.lit("").alias("source"), F.lit(0).alias("j"), F.lit(1).cast("long").alias("x")).distinct()
+    x = lag_features(panel, lag).withColumnRenamed("unique_id", "source").unionByName(ones)
+    yhat = x.join(coef, [*DAY, "source", "j"]).groupBy(*DAY, "target", "t").agg(F.sum(F.col("coef") * F.col("x")).alias("yhat"))
     y = panel.select(*DAY, F.col("unique_id").alias("target"), "t", F.col("y").cast("double").alias("y"))
-    out = contrib.join(icpt, [*DAY, "target"]).join(y, [*DAY, "target", "t"])
-    return out.select(*DAY, "target", F.col("t").cast("int").alias("t"), "y",
-                      (F.col("c0") + F.col("xb")).alias("yhat")).withColumn("resid", F.col("y") - F.col("yhat"))
+    return yhat.join(y, [*DAY, "target", "t"]).select(*DAY, "target", F.col("t").cast("int").alias("t"), "y", "yhat",
+                                                      (F.col("y") - F.col("yhat")).alias("resid"))
 
 
 def residual_ss(pred: DataFrame) -> DataFrame:

@@ -15,12 +15,11 @@ from footfall.functions.hashing import hash_draw
 from footfall.operators.counts import beacon_counts, contacts, kept_sightings
 from footfall.sources.config import broadcastable
 
-# Calibration constants of the beacon visitor coefficient: base rate a1, the mean multiplier (applied twice),
-# and the upper and lower bounds of the random rate.
+# Visitors per counted device at a unit with an average draw, before the two corrections below.
 A1 = 0.00784075050523477
-RANDOM_VAL_AVG = 1.7
-RANDOM_RATE_UL = 1.4
-RANDOM_RATE_LL = 0.6
+# Devices stand for 1.7 people, and 1.7 is also the scale of the rate that a unit's draw picks from this range.
+PEOPLE_PER_DEVICE = 1.7
+RATE_AT_LOWEST_DRAW, RATE_AT_HIGHEST_DRAW = 0.6, 1.4
 
 # GPS regression: weight of unique devices, weight of pings per device, and the radius (metres) of the
 # place the regression was trained on.
@@ -34,14 +33,12 @@ def unit_draws(unit_cfg: DataFrame) -> DataFrame:
     return unit_cfg.select("unit_id").distinct().select("unit_id", hash_draw("unit_id").alias("u"))
 
 
-def coef_expr(u, a1: float = A1):
-    free_degree = F.lit(RANDOM_VAL_AVG) * (u * F.lit(RANDOM_RATE_UL - RANDOM_RATE_LL) + F.lit(RANDOM_RATE_LL))
-    return F.lit(a1) * F.lit(RANDOM_VAL_AVG) * free_degree
-
-
 def beacon_coef(unit_cfg: DataFrame, a1: float = A1) -> DataFrame:
-    """(unit_id, coef) = a1*1.7*(1.7*(u*(1.4-0.6)+0.6)) per distinct unit."""
-    return unit_draws(unit_cfg).select("unit_id", coef_expr(F.col("u"), a1).alias("coef"))
+    """(unit_id, coef) = a1*1.7*(1.7*(u*(1.4-0.6)+0.6)) per distinct unit, u being its draw in [0, 1]."""
+    draws = unit_draws(unit_cfg)
+    span = RATE_AT_HIGHEST_DRAW - RATE_AT_LOWEST_DRAW
+    per_person = draws.withColumn("coef", (F.col("u") * span + RATE_AT_LOWEST_DRAW) * PEOPLE_PER_DEVICE)
+    return per_person.select("unit_id", (F.col("coef") * (a1 * PEOPLE_PER_DEVICE)).alias("coef"))
 
 
 def beacon_visitors(sightings: DataFrame, unit_cfg: DataFrame, a1: float = A1) -> DataFrame:

@@ -279,11 +279,9 @@ def var_predict(spark: SparkSession, root: str, lag: int = 1) -> DataFrame:
 
 def var_rss(spark: SparkSession, root: str, lag: int = 1) -> DataFrame:
     """Residual sum of squares per target from the fit's direct residuals, with the number of target buckets."""
-    s = _summary(spark, root, lag, horizon=0, kinds={"rss", "n"})
-    rss = s.filter(F.col("kind") == "rss").select("folder_name", "date", F.col("a").alias("target"),
-                                                  F.col("value").alias("rss"))
-    n = s.filter(F.col("kind") == "n").select("folder_name", "date", F.col("value").cast("long").alias("n"))
-    return rss.join(n, ["folder_name", "date"])
+    s = _summary(spark, root, lag, horizon=0, kinds={"rss"}).filter(F.col("kind") == "rss")
+    return s.select("folder_name", "date", F.col("a").alias("target"), F.col("value").alias("rss"),
+                    F.lit(T_DEFAULT - lag).cast("long").alias("n"))
 
 
 def var_sigma(spark: SparkSession, root: str, lag: int = 1) -> DataFrame:
@@ -316,11 +314,11 @@ def var_ma(spark: SparkSession, root: str, lag: int = 1, horizon: int = 5) -> Da
 
 def ldl(spark: SparkSession, root: str, lag: int = 1) -> DataFrame:
     s = _summary(spark, root, lag, horizon=0, kinds={"ldl_l", "ldl_d"})
-    lrows = s.filter(F.col("kind") == "ldl_l").select("folder_name", "date", F.col("a").alias("i_unit"),
-                                                       F.col("b").alias("j_unit"), F.col("value").alias("l"))
-    drows = s.filter(F.col("kind") == "ldl_d").select("folder_name", "date", F.col("a").alias("i_unit"),
-                                                       F.col("b").alias("j_unit"), F.col("value").alias("d"))
-    return lrows.join(drows, ["folder_name", "date", "i_unit", "j_unit"], "left")
+    def of(kind: str):
+        return F.max(F.when(F.col("kind") == kind, F.col("value")))
+
+    s = s.filter(F.col("kind") != "failed").groupBy("folder_name", "date", F.col("a").alias("i_unit"), F.col("b").alias("j_unit"))
+    return s.agg(of("ldl_l").alias("l"), of("ldl_d").alias("d"))
 
 
 def irf_h(spark: SparkSession, root: str, lag: int = 1, horizon: int = 5, shock: str = "unit") -> DataFrame:

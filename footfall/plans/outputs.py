@@ -1,7 +1,6 @@
 """Jobs that write their results as date-partitioned tables.
 
-Every output is partitioned by date and written with dynamic partition overwrite, so a rerun replaces exactly the
-days it recomputes. Restartable jobs first list the days already present and compute only the rest.
+Every output is partitioned by date, and a rerun replaces exactly the days it recomputes. Restartable jobs first list the days already present and compute only the rest.
 """
 
 from __future__ import annotations
@@ -15,6 +14,11 @@ from footfall.sources import config, sinks, tables
 from footfall.sources.config import id_column
 
 
+def _covered(dates: list[str] | None) -> dict[str, list[str]]:
+    """What a run of these dates recomputes (None: all that was ever written)."""
+    return {} if dates is None else {"date": dates}
+
+
 def write_beacon_counts(spark: SparkSession, root: str, out: str, group_mode: bool = False,
                         dates: list[str] | None = None) -> None:
     """One table per grain under ``out/{grain}``, partitioned by date, the id column named by mode.
@@ -27,7 +31,7 @@ def write_beacon_counts(spark: SparkSession, root: str, out: str, group_mode: bo
         s = s.filter(F.col("date").isin(dates))
     kept = counts.kept_sightings(s, config.unit_config(spark, root))
     res = counts.beacon_counts(kept, group_mode).withColumnRenamed("unique_id", id_column(group_mode, "beacon"))
-    sinks.write_partitioned(res, out, ["grain", "date"])
+    sinks.write_partitioned(res, out, ["grain", "date"], covers=_covered(dates))
 
 
 def write_gps_counts(spark: SparkSession, root: str, out: str, group_mode: bool = False,
@@ -36,31 +40,32 @@ def write_gps_counts(spark: SparkSession, root: str, out: str, group_mode: bool
     if dates is not None:
         g = g.filter(F.col("date").isin(dates))
     res = counts.gps_preprocess(g, config.place_config(spark, root), group_mode)
-    sinks.write_partitioned(res.withColumnRenamed("unique_id", id_column(group_mode, "gps")), out, ["grain", "date"])
+    sinks.write_partitioned(res.withColumnRenamed("unique_id", id_column(group_mode, "gps")), out, ["grain", "date"],
+                            covers=_covered(dates))
 
 
 def write_visitor_estimates(spark: SparkSession, root: str, out: str) -> None:
     """Beacon visitor estimates: daily and hourly as separate tables (grain folders), partitioned by date."""
     res = visitors.beacon_visitors(tables.sightings(spark, root), config.unit_config(spark, root))
-    sinks.write_partitioned(res, out, ["grain", "date"])
+    sinks.write_partitioned(res, out, ["grain", "date"], covers={})
 
 
 def write_gps_visitor_estimates(spark: SparkSession, root: str, out: str) -> None:
     t = visitors.gps_visitor_tables(tables.gps_contacts(spark, root), config.place_config(spark, root))
     both = t["daily"].withColumn("grain", F.lit("daily")).unionByName(t["hourly"].withColumn("grain", F.lit("hourly")))
-    sinks.write_partitioned(both, out, ["grain", "date"])
+    sinks.write_partitioned(both, out, ["grain", "date"], covers={})
 
 
 def write_migration_paths(edges: DataFrame, out: str, depth: int = 4) -> None:
     """3-stop and 4-stop paths as separate tables (stops folders), partitioned by date."""
     sinks.write_partitioned(network.migration_paths(edges, depth), out, ["stops", "date"],
-                            sort_cols=["folder_name", "origin", "via_1", "via_2", "destination"])
+                            sort_cols=["folder_name", "origin", "via_1", "via_2", "destination"], covers={})
 
 
 def write_people_paths(edges: DataFrame, visitor_numbers: DataFrame, out: str, depth: int = 4) -> None:
     """People per path, one table per path length (stops folders), partitioned by date."""
     sinks.write_partitioned(migration.people_paths(edges, visitor_numbers, depth), out, ["stops", "date"],
-                            sort_cols=["folder_name", "origin", "via_1", "via_2", "destination"])
+                            sort_cols=["folder_name", "origin", "via_1", "via_2", "destination"], covers={})
 
 
 def network_pair(p: DataFrame, interval: int = panel.DEFAULT_INTERVAL, model: str = "ols") -> DataFrame:
@@ -75,21 +80,20 @@ def write_network(spark: SparkSession, root: str, out: str, dates: list[str] | N
     if dates is not None:
         s = s.filter(F.col("date").isin(dates))
     p = panel.model_input(s, config.unit_config(spark, root), interval)
-    sinks.write_partitioned(network_pair(p, interval, model), out, ["kind", "date"])
+    sinks.write_partitioned(network_pair(p, interval, model), out, ["kind", "date"], covers=_covered(dates))
 
 
 def backfill_network(spark: SparkSession, root: str, out: str, as_of: str, days: int = grid.BACKFILL_DAYS,
                      interval: int = panel.DEFAULT_INTERVAL) -> list[str]:
     """Recompute the least-squares networks of the ``days`` days before ``as_of``, skipping days already written.
 
-    Returns the days computed in this run. A stopped run leaves whole days committed (each job commits
-    atomically), so a restart continues with the missing days only.
+    Each day is a job of its own, so a failure loses only the day it strikes. A day counts as written when both its
+    edges and its centrality are there. Returns the days computed in this run.
     """
-    window = grid.date_window(as_of, days)
-    done = {r[0] for r in sinks.written_dates(spark, f"{out.rstrip('/')}/kind=edge").collect()}
-    todo = [d for d in window if d not in done]
-    if todo:
-        write_network(spark, root, out, todo, interval, "ols")
+    halves = [{r[0] for r in sinks.written_dates(spark, f"{out.rstrip('/')}/kind={kind}").collect()} for kind in ("edge", "centrality")]
+    todo = [d for d in grid.date_window(as_of, days) if d not in halves[0] & halves[1]]
+    for day in todo:
+        write_network(spark, root, out, [day], interval, "ols")
     return todo
 
 

@@ -8,7 +8,7 @@ functions serve the batch load and the streaming load.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.timefmt import epoch_to_local_text
@@ -16,29 +16,39 @@ from footfall.sources.sinks import write_partitioned
 
 # Offset of the sites' local time from UTC, in hours.
 LOCAL_UTC_OFFSET_HOURS = 9
+# The epoch seconds whose local date lies in the years 1 to 9999, less a day at either end.
+EPOCH_SECONDS = (-62_135_510_400, 253_402_214_400)
 
 LOG_COLUMNS = ["unit_id", "file_date", "date", "datetime", "device_id", "rssi", "randomized"]
 QUARANTINE_COLUMNS = ["file_name", "line_no", "random", "mac", "timestamp", "rssi", "reason"]
 
 
 def read_lines_csv(spark, path: str) -> DataFrame:
-    """Read raw ``*.csv.gz`` sensor files as text lines with their file name (one row per line)."""
+    """Read raw ``*.csv.gz`` sensor files as text lines with their file name and their line number in it, from 1.
+
+    A gzip file is read by one task from start to end, so its rows keep their order.
+    """
     schema = "random string, mac string, timestamp string, rssi string"
     df = spark.read.schema(schema).option("header", "false").csv(path)
-    name = F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1)
-    return df.select(name.alias("file_name"), F.lit(None).cast("int").alias("line_no"), "random", "mac",
+    place = F.monotonically_increasing_id()
+    df = df.select(F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1).alias("file_name"), "*", place.alias("_place"))
+    df = df.withColumn("line_no", F.row_number().over(Window.partitionBy("file_name").orderBy("_place")))
+    return df.select("file_name", "line_no", "random", "mac",
                      "timestamp", "rssi")
 
 
 def _with_reason(lines: DataFrame) -> DataFrame:
-    ts_ok = F.trim(F.col("timestamp")).rlike(r"^-?[0-9]+$")
+    text = F.trim(F.col("timestamp"))
+    seconds = F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("long"))
+    # Milliseconds, microseconds or garbage digits give no date of the calendar.
+    seconds = F.when(seconds.between(*EPOCH_SECONDS), seconds)
     rssi_num = F.trim(F.col("rssi")).try_cast("double")
     reason = (
         F.when(F.col("random") == F.lit("random"), F.lit("header"))
-        .when(~F.coalesce(ts_ok, F.lit(False)), F.lit("bad_timestamp"))
+        .when(seconds.isNull(), F.lit("bad_timestamp"))
         .when(rssi_num.isNull() | F.isnan(rssi_num), F.lit("bad_rssi"))
     )
-    return lines.withColumn("reason", reason).withColumn("_rssi", rssi_num)
+    return lines.withColumn("reason", reason).withColumn("_rssi", rssi_num).withColumn("_seconds", seconds)
 
 
 def quarantine(lines: DataFrame) -> DataFrame:
@@ -54,7 +64,7 @@ def good_rows(lines: DataFrame, keep_source: bool = False) -> DataFrame:
     c = _with_reason(lines).filter(F.col("reason").isNull()).filter(F.col("random") == F.lit("1"))
     stem = F.regexp_extract(F.col("file_name"), r"^([^_]*)_", 1)
     ymd = F.regexp_extract(F.col("file_name"), r"_([0-9]{8})", 1)
-    dt = epoch_to_local_text(F.trim(F.col("timestamp")).cast("long"), LOCAL_UTC_OFFSET_HOURS)
+    dt = epoch_to_local_text(F.col("_seconds"), LOCAL_UTC_OFFSET_HOURS)
     cols = [
         stem.alias("unit_id"),
         F.concat_ws("-", F.substring(ymd, 1, 4), F.substring(ymd, 5, 2), F.substring(ymd, 7, 2)).alias("file_date"),
@@ -73,8 +83,10 @@ def load(lines: DataFrame, log_path: str, quarantine_path: str) -> None:
     """Append good rows to the log and bad lines to the quarantine.
 
     The log is partitioned by (date, source_file) and the quarantine by source_file, both with dynamic partition
-    overwrite: reloading a file replaces its earlier rows and leaves every other file's rows in place.
+    overwrite: reloading a file replaces its earlier rows and leaves every other file's rows in place, also where the
+    new version has no rows for a date or no bad lines any more.
     """
-    write_partitioned(good_rows(lines, keep_source=True), log_path, ["date", "source_file"])
+    files = {"source_file": [r[0] for r in lines.select("file_name").distinct().collect()]}
+    write_partitioned(good_rows(lines, keep_source=True), log_path, ["date", "source_file"], covers=files)
     write_partitioned(quarantine(lines).withColumnRenamed("file_name", "source_file"), quarantine_path,
-                      ["source_file"])
+                      ["source_file"], covers=files)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.sources.config import broadcastable
-from footfall.sources.sinks import write_csv_partitioned
+from footfall.sources.sinks import CSV_OPTIONS, write_csv_partitioned
 
 # Declared layouts of the config CSVs (header line first, columns in this order).
 CONFIG_SCHEMAS = {
@@ -83,7 +83,7 @@ def named_csv_path(folder: str, day: str, name: str) -> str:
 
 def write_named_csv(df: DataFrame, folder: str, day: str, name: str) -> None:
     """One day's rows as the CSV dataset ``{folder}/{day}_{name}.csv`` (a folder of part files), replaced whole."""
-    df.write.mode("overwrite").option("header", "true").csv(named_csv_path(folder, day, name))
+    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(named_csv_path(folder, day, name))
 
 
 def read_named_csv(spark: SparkSession, folder: str, day: str, name: str, schema: str) -> DataFrame:

@@ -1,30 +1,57 @@
 """Writers of job outputs.
 
-Outputs are partitioned by date so a rerun of some days replaces only those days: writes use dynamic partition
-overwrite, which commits the whole job atomically and swaps just the partitions present in the written rows.
-No ``coalesce(1)``: each date partition is written by the tasks that hold its rows, after a repartition on the
-partition columns so each partition folder gets few files.
+Outputs are partitioned by date, and a rerun of some days replaces only those days. Spark's dynamic partition
+overwrite commits the whole job at once and swaps the partitions present in the written rows; partitions that the rerun
+covers but no longer fills are then overwritten with no rows. Rows are dealt out by partition with a rebalance hint, so
+a small day is one file and a large one is split over many tasks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _dynamic(spark: SparkSession) -> None:
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+def _files(spark: SparkSession, pattern: str) -> dict[str, set[str]]:
+    """Data file names in every existing folder that matches a glob pattern."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    folders = [f for f in fs.globStatus(path) or [] if f.isDirectory()]
+    return {f.getPath().toString(): {x.getPath().getName() for x in fs.listStatus(f.getPath())} for f in folders}
+
+
+def _glob_text(value: str) -> str:
+    return "".join(f"\\{c}" if c in "\\*?[]{}^," else c for c in str(value))
 
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: list[str] | None = None, fmt: str = "parquet",
-                      sort_cols: list[str] | None = None, **options) -> None:
-    """Write ``df`` partitioned by ``partition_cols`` (default date), replacing only the partitions written."""
+                      sort_cols: list[str] | None = None, covers: dict[str, Iterable[str]] | None = None, **options) -> None:
+    """Write ``df`` partitioned by ``partition_cols`` (default date), replacing only the partitions written.
+
+    ``covers`` names what this run recomputes, as values by partition column ({}: everything under ``path``).
+    Partitions of it that the run leaves without rows are emptied; None empties nothing.
+    """
     cols = partition_cols or ["date"]
-    _dynamic(df.sparkSession)
-    out = df.repartition(*cols)
+    spark = df.sparkSession
+    patterns = []
+    if covers is not None:
+        (column, values), = covers.items() or [(cols[0], ["*"])]
+        for value in values:
+            wanted = value if value == "*" and not covers else _glob_text(value)
+            patterns.append("/".join([path.rstrip("/"), *(f"{c}={wanted if c == column else '*'}" for c in cols)]))
+    before = {folder: names for pattern in patterns for folder, names in _files(spark, pattern).items()}
+    out = df.hint("rebalance", *cols)
     if sort_cols:
         out = out.sortWithinPartitions(*cols, *sort_cols)
-    (out.write.mode("overwrite").format(fmt).options(**options).partitionBy(*cols).save(path))
+    writer = out.write.mode("overwrite").format(fmt).options(**options)
+    writer.option("partitionOverwriteMode", "dynamic").partitionBy(*cols).save(path)
+    for folder, names in before.items():
+        if _files(spark, _glob_text(folder)).get(folder) == names:  # file names are new in every write
+            empty = df.drop(*cols).limit(0)
+            empty.write.mode("overwrite").format(fmt).options(**options).option("partitionOverwriteMode", "static").save(folder)
 
 
 def with_year_month(df: DataFrame) -> DataFrame:
@@ -32,9 +59,13 @@ def with_year_month(df: DataFrame) -> DataFrame:
     return df.withColumn("year", F.substring("date", 1, 4)).withColumn("month", F.substring("date", 1, 7))
 
 
-def write_csv_partitioned(df: DataFrame, path: str) -> None:
+#: Spark's CSV writer trims values by default; ids must read back as they were.
+CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def write_csv_partitioned(df: DataFrame, path: str, covers: dict[str, Iterable[str]] | None = None) -> None:
     """CSV with header under year=YYYY/month=YYYY-MM/date=YYYY-MM-DD; rewriting a date replaces only its folder."""
-    write_partitioned(with_year_month(df), path, ["year", "month", "date"], fmt="csv", header="true")
+    write_partitioned(with_year_month(df), path, ["year", "month", "date"], fmt="csv", covers=covers, **CSV_OPTIONS)
 
 
 def written_dates(spark: SparkSession, path: str, column: str = "date") -> DataFrame:

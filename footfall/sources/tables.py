@@ -51,14 +51,14 @@ def gps_scan_day(gps_df: DataFrame, place_config: DataFrame, day: str) -> DataFr
     """One day's GPS pings whose customer (usr) and place are configured; repeated rows are kept.
 
     Both memberships are semi joins against the small distinct config id lists, so nothing is collected
-    to the driver and the ping table is never shuffled when the lists are broadcast.
+    to the driver; Spark broadcasts the lists when they are small enough.
     """
     users = place_config.select(F.col("user_id").alias("usr")).distinct()
     places = place_config.select(F.col("place_id").alias("place")).distinct()
     day_rows = gps_df.filter(F.col("date") == F.lit(day)).select(*GPS_COLUMNS)
     return (
-        day_rows.join(F.broadcast(users), "usr", "left_semi")
-        .join(F.broadcast(places), "place", "left_semi")
+        day_rows.join(users, "usr", "left_semi")
+        .join(places, "place", "left_semi")
         .select(*GPS_COLUMNS)
     )
 

@@ -22,12 +22,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_cols: list[str]) -> None:
     """Write one micro-batch under (partition_cols..., batch=batch_id), replacing a replayed batch's partitions."""
-    df.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     out = df.withColumn(BATCH_COL, F.lit(int(batch_id)))
     cols = [*partition_cols, BATCH_COL]
     if partition_cols:
-        out = out.repartition(*partition_cols)
-    out.write.mode("overwrite").partitionBy(*cols).parquet(path)
+        out = out.hint("rebalance", *partition_cols)
+    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path)
 
 
 def read_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:

@@ -1,11 +1,8 @@
 """Keep 10-minute unique-device counts per unit up to date while the beacon log arrives as a stream.
 
-1. Kept rows (configured unit, randomised MAC, signal under the unit's cut-off) are reduced to distinct
-   (unit, date, bucket, device) keys by a streaming ``dropDuplicates`` with a watermark on the bucket time, so
-   the dedupe state is evicted once no row can arrive for a bucket any more; the default allowed lateness is
-   3 days, above the log's worst delay of 52 hours.
-2. Each micro-batch appends its new keys (partitioned by date and batch) and recounts the buckets of only the
-   dates it touched, replacing those date partitions of the count table.
+Each micro-batch appends its distinct (unit, date, bucket, device) keys and recounts the buckets of the dates it touched
+from all keys stored for them, replacing those dates in the count table. There is no watermark: a row counts however late
+it comes, and a wrongly dated row cannot shut out others.
 """
 
 from __future__ import annotations
@@ -15,41 +12,36 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions.timefmt import minute_floor
+from footfall.sources.config import broadcastable
 from footfall.sources.sinks import write_partitioned
 from footfall.streaming.common import BATCH_COL, write_batch
 
-DEFAULT_LATENESS = "3 days"
 KEY_SCHEMA = f"unit_id string, bucket string, device string, date string, {BATCH_COL} int"
 
 
-def kept_keys(stream: DataFrame, unit_cfg: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Distinct (unit_id, date, bucket, device) of kept rows, emitted once when first seen."""
+def kept_keys(stream: DataFrame, unit_cfg: DataFrame) -> DataFrame:
+    """(unit_id, date, bucket, device) of kept rows: configured unit, randomised MAC, signal under the cut-off."""
     cut = unit_cfg.select("unit_id", "rssi_fx").distinct()
     kept = (
         stream.filter((F.col("randomized") == F.lit("1")) & F.col("rssi").isNotNull())
-        .join(F.broadcast(cut), "unit_id")
+        .join(broadcastable(cut), "unit_id")
         .filter(F.col("rssi") <= F.col("rssi_fx"))
     )
-    bucket = minute_floor("datetime", 10)
-    keys = kept.select(
-        "unit_id", "date", bucket.alias("bucket"), F.col("device_id").alias("device"),
-        F.to_timestamp(bucket).alias("bucket_ts"),
-    )
-    return keys.withWatermark("bucket_ts", lateness).dropDuplicates(["unit_id", "date", "bucket", "device", "bucket_ts"])
+    return kept.select("unit_id", "date", minute_floor("datetime", 10).alias("bucket"), F.col("device_id").alias("device"))
 
 
 def recount(spark, key_path: str, count_path: str, dates: list[str]) -> None:
     keys = spark.read.schema(KEY_SCHEMA).parquet(key_path).filter(F.col("date").isin(dates))
+    keys = keys.select("unit_id", "date", "bucket", "device").distinct()
     counts = keys.groupBy("unit_id", "date", "bucket").agg(F.count(F.lit(1)).alias("n"))
     write_partitioned(counts, count_path, ["date"])
 
 
-def start(stream: DataFrame, unit_cfg: DataFrame, key_path: str, count_path: str, checkpoint: str,
-          lateness: str = DEFAULT_LATENESS) -> StreamingQuery:
-    keys = kept_keys(stream, unit_cfg, lateness).drop("bucket_ts")
+def start(stream: DataFrame, unit_cfg: DataFrame, key_path: str, count_path: str, checkpoint: str) -> StreamingQuery:
+    keys = kept_keys(stream, unit_cfg)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = batch.distinct().persist()
         dates = [r[0] for r in batch.select("date").distinct().collect()]
         if dates:
             write_batch(batch, key_path, batch_id, ["date"])
