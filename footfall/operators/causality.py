@@ -22,16 +22,6 @@ def n_buckets(interval: int = DEFAULT_INTERVAL) -> int:
     return WINDOW_MINUTES // interval
 
 
-def panel_units(panel: DataFrame) -> DataFrame:
-    return panel.select(*DAY, "unique_id").distinct()
-
-
-def failed_days(panel: DataFrame, interval: int = DEFAULT_INTERVAL) -> DataFrame:
-    """Panel days where not even a lag-1 least-squares fit is possible: T - K - 2 <= 0."""
-    k = panel_units(panel).groupBy(*DAY).agg(F.count(F.lit(1)).alias("K"))
-    return k.filter(F.lit(n_buckets(interval)) - F.col("K") - 2 <= 0).select(*DAY)
-
-
 def selected_summary(panel: DataFrame, interval: int = DEFAULT_INTERVAL, model: str = "ols",
                      max_lag: int = DEFAULT_MAX_LAG, horizon: int = 1, kinds=var.ALL_KINDS) -> DataFrame:
     """Model summary at each panel day's Akaike-selected lag (refit on all target buckets)."""
@@ -63,16 +53,17 @@ def causality(panel: DataFrame, interval: int = DEFAULT_INTERVAL, model: str = "
                     influence(F.col("response"), F.col("origin"), F.col("destination")).alias("influence"))
 
 
-def fallback(panel: DataFrame, interval: int = DEFAULT_INTERVAL) -> DataFrame:
-    """All-zero edges and zero centrality for the panel days whose fit fails."""
-    bad = failed_days(panel, interval)
-    u = panel_units(panel).join(bad, DAY, "left_semi")
-    edges = u.select(*DAY, F.col("unique_id").alias("origin")).join(
-        u.select(*DAY, F.col("unique_id").alias("destination")), DAY
-    ).select(*DAY, F.lit("edge").alias("kind"), "origin", "destination", F.lit(0.0).alias("value"))
-    cent = u.select(*DAY, F.lit("centrality").alias("kind"), F.col("unique_id").alias("origin"),
-                    F.col("unique_id").alias("destination"), F.lit(0.0).alias("value"))
-    return edges.unionByName(cent)
+def fallback(ids: DataFrame, interval: int = DEFAULT_INTERVAL) -> DataFrame:
+    """All-zero edges and zero centrality for the panel days on which not even a lag-1 fit is possible
+    (T - K - 2 <= 0), from the ids of every panel day (folder_name, date, unique_id)."""
+    days = ids.groupBy(*DAY).agg(F.collect_set("unique_id").alias("ids")).filter(F.lit(n_buckets(interval)) - F.size("ids") - 2 <= 0)
+
+    def row(kind: str, a: Column, b: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), a.alias("origin"), b.alias("destination"))
+
+    edges = F.flatten(F.transform("ids", lambda a: F.transform("ids", lambda b: row("edge", a, b))))
+    rows = days.select(*DAY, F.explode(F.concat(edges, F.transform("ids", lambda a: row("centrality", a, a)))).alias("r"))
+    return rows.select(*DAY, "r.kind", "r.origin", "r.destination", F.lit(0.0).alias("value"))
 
 
 def network_model(panel: DataFrame, interval: int = DEFAULT_INTERVAL, model: str = "nonneg",

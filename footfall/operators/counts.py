@@ -1,9 +1,9 @@
 """Unique-device counts from raw sightings and GPS pings.
 
-Counting follows "distinct, then count rows": a null device id is one device. All grains are computed in one
-pass: each kept row is expanded into its (grain, bucket) pairs, deduplicated on (grain, id, date, bucket, device)
-and counted. The plan is one scan, a map-side partial distinct, a shuffle keyed by the device as well (so a hot
-unit or project spreads over many tasks), and a small shuffle of per-task partial counts.
+Counting follows "distinct, then count rows": a null device id is one device. All grains are computed
+together: sightings are grouped by (id, day, device) with the set of their minutes, from which every grain's buckets
+follow. The device is in the shuffle key, so a hot unit or project spreads over many tasks. A second, narrower scan
+gives the places that each id was counted for.
 """
 
 from __future__ import annotations
@@ -20,19 +20,19 @@ GPS_GRAINS = ("daily", "hourly", "1min")
 ATTRIBUTES = ["folder_name", "user_id", "place_id"]
 
 
-def kept_sightings(sightings: DataFrame, unit_cfg: DataFrame) -> DataFrame:
+def kept_sightings(sightings: DataFrame, unit_cfg: DataFrame, *more: str) -> DataFrame:
     """Randomised-MAC sightings of configured units whose signal passes the unit's cut-off.
 
     One row per sighting and matching config row (repeats multiply; a unit in two projects yields both).
     ``rssi <= rssi_fx`` keeps a sighting (the stored value is larger for weaker signals); a null randomized
-    flag or rssi fails.
+    flag or rssi fails. ``more``: further columns of the log to keep.
     """
     cfg = broadcastable(unit_cfg.select("unit_id", "folder_name", "user_id", "place_id", "network_id", "rssi_fx"))
     s = sightings.filter(F.col("randomized") == F.lit("1")).filter(F.col("rssi").isNotNull())
     return (
         s.join(cfg, "unit_id", "inner")
         .filter(F.col("rssi") <= F.col("rssi_fx"))
-        .select("folder_name", "user_id", "place_id", "network_id", "unit_id", "date", "datetime", "device_id", "rssi")
+        .select("folder_name", "user_id", "place_id", "network_id", "unit_id", "date", "datetime", "device_id", "rssi", *more)
     )
 
 

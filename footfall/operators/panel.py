@@ -180,20 +180,18 @@ def standardize(panel: DataFrame) -> DataFrame:
                       "mu", "sd")
 
 
-def lag_features(panel: DataFrame, lag: int = DEFAULT_MAX_LAG) -> DataFrame:
+def lag_features(panel: DataFrame, lag: int = DEFAULT_MAX_LAG, n_buckets: int = WINDOW_MINUTES // DEFAULT_INTERVAL) -> DataFrame:
     """(folder_name, date, t, unique_id, j, x): each unit's value j = 1..lag buckets before target bucket t.
 
-    An equi-join of the panel with itself shifted by j (no window over an unbounded partition): the shifted
-    copy is the panel exploded over j with t + j as the target bucket.
+    Every value is sent ahead to the ``n_buckets`` panel's buckets t + 1..t + lag, so the panel is built once and
+    nothing is joined.
     """
-    T = panel.groupBy("folder_name", "date").agg(F.max("t").alias("_tmax"))
     shifted = panel.select(
         "folder_name", "date", "unique_id", F.explode(F.sequence(F.lit(1), F.lit(lag))).alias("j"),
         "t", F.col("y").alias("x"),
     ).withColumn("t", F.col("t") + F.col("j"))
     return (
-        shifted.join(T, ["folder_name", "date"])
-        .filter((F.col("t") >= F.lit(lag)) & (F.col("t") <= F.col("_tmax")))
+        shifted.filter(F.col("t").between(lag, n_buckets - 1))
         .select("folder_name", "date", F.col("t").cast("int").alias("t"), "unique_id", F.col("j").cast("int").alias("j"),
                 F.col("x").cast("long").alias("x"))
     )

@@ -546,7 +546,7 @@ def coefficients(summary: DataFrame) -> DataFrame:
     )
 
 
-def predictions(panel: DataFrame, coef: DataFrame, lag: int) -> DataFrame:
+def predictions(panel: DataFrame, coef: DataFrame, lag: int, n_buckets: int) -> DataFrame:
     """One-step predictions yhat = intercept + sum coef * y[t-j, source], observed y and the residual, t = lag..T-1.
 
     A grouped sum over one join of the lagged panel with the coefficients; the intercept is the coefficient of a
@@ -555,7 +555,7 @@ def predictions(panel: DataFrame, coef: DataFrame, lag: int) -> DataFrame:
     from footfall.operators.panel import lag_features
 
     ones = panel.filter(F.col("t") >= lag).select(*DAY, "t", F.lit("").alias("source"), F.lit(0).alias("j"), F.lit(1).cast("long").alias("x")).distinct()
-    x = lag_features(panel, lag).withColumnRenamed("unique_id", "source").unionByName(ones)
+    x = lag_features(panel, lag, n_buckets).withColumnRenamed("unique_id", "source").unionByName(ones)
     yhat = x.join(coef, [*DAY, "source", "j"]).groupBy(*DAY, "target", "t").agg(F.sum(F.col("coef") * F.col("x")).alias("yhat"))
     y = panel.select(*DAY, F.col("unique_id").alias("target"), "t", F.col("y").cast("double").alias("y"))
     return yhat.join(y, [*DAY, "target", "t"]).select(*DAY, "target", F.col("t").cast("int").alias("t"), "y", "yhat",

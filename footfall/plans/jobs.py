@@ -6,11 +6,13 @@ they compose live in :mod:`footfall.operators` and take DataFrames only.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.operators import causality, counts, migration, network, panel, var, visitors
-from footfall.plans import grid
+from footfall.operators import causality, counts, migration, monitoring, network, panel, var, visitors
+from footfall.plans import grid, schedule
 from footfall.session import scratch_path
 from footfall.sources import beacon_csv, config, sinks, tables
 
@@ -49,10 +51,7 @@ def scan_dates(spark: SparkSession, root: str, dates: list[str] | None = None) -
     return s.select(*tables.SIGHTING_COLUMNS) if dates is None else tables.scan_dates(s, dates)
 
 
-GPS_SCAN_DAY = "2026-05-10"
-
-
-def gps_scan_day(spark: SparkSession, root: str, day: str = GPS_SCAN_DAY) -> DataFrame:
+def gps_scan_day(spark: SparkSession, root: str, day: str) -> DataFrame:
     return tables.gps_scan_day(tables.gps_contacts(spark, root), config.place_config(spark, root), day)
 
 
@@ -81,10 +80,7 @@ def approx_unique_daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ----------------------------------------------------------------------------------------------- config
-AREA_FOLDER, AREA_NAME = "airport_t2", "1F"
-
-
-def config_by_area(spark: SparkSession, root: str, folder: str = AREA_FOLDER, area: str = AREA_NAME) -> DataFrame:
+def config_by_area(spark: SparkSession, root: str, folder: str, area: str) -> DataFrame:
     return config.config_by_area(config.area_config(spark, root), folder, area)
 
 
@@ -119,19 +115,17 @@ def gps_visitor_estimate(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ----------------------------------------------------------------------------------------------- planning
-AS_OF_DATE = "2026-06-01"
-NOW_UTC = "2026-05-20 16:30:00"
-
-
 def run_grid(spark: SparkSession, root: str) -> DataFrame:
     return grid.run_grid(tables.read_table(spark, root, "run_settings"))
 
 
-def backfill_grid(spark: SparkSession, root: str, as_of: str = AS_OF_DATE) -> DataFrame:
+def backfill_grid(spark: SparkSession, root: str, as_of: str) -> DataFrame:
     return grid.backfill_grid(config.area_config(spark, root), as_of)
 
 
-def resolve_run_date(spark: SparkSession, root: str, now_utc: str = NOW_UTC) -> DataFrame:
+def resolve_run_date(spark: SparkSession, root: str, now_utc: str | None = None) -> DataFrame:
+    """Processing day of every run at a UTC time, by default now."""
+    now_utc = now_utc or dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
     return grid.resolve_run_date(tables.read_table(spark, root, "run_settings"), now_utc)
 
 
@@ -270,7 +264,7 @@ def var_nn_coef(spark: SparkSession, root: str, lag: int = 1) -> DataFrame:
 def _predictions(spark: SparkSession, root: str, lag: int = 1) -> DataFrame:
     p = _resampled(spark, root)
     coef = var.coefficients(var.model_summary(p, T_DEFAULT, lag, "ols", 1, {"coef"}))
-    return var.predictions(p, coef, lag)
+    return var.predictions(p, coef, lag, T_DEFAULT)
 
 
 def var_predict(spark: SparkSession, root: str, lag: int = 1) -> DataFrame:
@@ -356,7 +350,8 @@ def gps_causality_ols(spark: SparkSession, root: str, interval: int = panel.DEFA
 
 
 def causality_fallback(spark: SparkSession, root: str, interval: int = panel.DEFAULT_INTERVAL) -> DataFrame:
-    return causality.fallback(_model_panel(spark, root, interval), interval)
+    cfg = config.unit_config(spark, root)
+    return causality.fallback(panel.panel_ids(_kept(spark, root), cfg), interval)
 
 
 def network_model_daily(spark: SparkSession, root: str, interval: int = panel.DEFAULT_INTERVAL) -> DataFrame:
@@ -364,7 +359,7 @@ def network_model_daily(spark: SparkSession, root: str, interval: int = panel.DE
     return causality.network_model(_model_panel(spark, root, interval), interval, "nonneg")
 
 
-def backfill_causality(spark: SparkSession, root: str, as_of: str = AS_OF_DATE,
+def backfill_causality(spark: SparkSession, root: str, as_of: str,
                        days: int = grid.BACKFILL_DAYS) -> DataFrame:
     """Least-squares networks of every project for the ``days`` days before ``as_of``."""
     window = grid.date_window(as_of, days)
@@ -373,6 +368,40 @@ def backfill_causality(spark: SparkSession, root: str, as_of: str = AS_OF_DATE,
     return causality.causality(p, panel.DEFAULT_INTERVAL, "ols")
 
 
+def var_enet_coef_lag1(spark: SparkSession, root: str) -> DataFrame:
+    """Elastic-net coefficients at lag 1 in standardised units, without the intercept, which is 0."""
+    return var_enet_coef(spark, root).filter(F.col("j") == 1)
+
+
+def irf_enet_std(spark: SparkSession, root: str, horizon: int = 5) -> DataFrame:
+    """Responses to one-standard-deviation shocks in the elastic-net autoregression at lag 1."""
+    s = _summary(spark, root, 1, "enet", horizon, {"irf_std"}).filter(F.col("kind") == "irf_std")
+    return s.select("folder_name", "date", "h", F.col("a").alias("from_unit"), F.col("b").alias("to_unit"), F.col("value").alias("response"))
+
+
+def scheduled_networks(spark: SparkSession, root: str) -> DataFrame:
+    """Influence networks and movement paths of every scheduled run and day."""
+    logs = tables.sightings(spark, root), config.unit_config(spark, root), tables.read_table(spark, root, "gps_app_pings"), config.place_config(spark, root)
+    return schedule.scheduled_networks(tables.read_table(spark, root, "run_settings"), *logs)
+
+
+def people_paths_by_hour(spark: SparkSession, root: str, depth: int = 4) -> DataFrame:
+    return migration.people_paths_by_hour(tables.read_table(spark, root, "influence_hourly"), _visitors(spark, root), depth)
+
+
+# ----------------------------------------------------------------------------------------------- log checks
+def observed_moves(spark: SparkSession, root: str) -> DataFrame:
+    return monitoring.observed_moves(tables.sightings(spark, root), config.unit_config(spark, root))
+
+
+def late_count_changes(spark: SparkSession, root: str, run_hour: int = 9) -> DataFrame:
+    return monitoring.late_count_changes(tables.sightings(spark, root, with_load_time=True), config.unit_config(spark, root), run_hour)
+
+
+def sensor_outages(spark: SparkSession, root: str, least_minutes: int = 60) -> DataFrame:
+    return monitoring.sensor_outages(tables.sightings(spark, root), config.unit_config(spark, root), least_minutes)
+
+
 # ----------------------------------------------------------------------------------------------- loads and exports
 def beacon_csv_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Beacon log rows from the raw sensor CSV lines (bad lines go to the quarantine in :func:`load_beacon_csv`)."""

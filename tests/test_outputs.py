@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from footfall.plans import jobs, outputs
-from footfall.sources import beacon_csv, sinks, tables
+from footfall.sources import beacon_csv, sinks
 
 
 def test_rewriting_a_date_replaces_only_that_date(spark, sf001, tmp_path):
@@ -75,4 +75,68 @@ def test_pending_tasks(spark, sf001):
     done = g.filter("run_id = 'run-101'").select("run_id", F.col("date").cast("string").alias("date"))
     rest = outputs.pending_tasks(g, done)
     assert rest.count() == g.count() - done.count()
-    assert sinks is not None and tables is not None
+
+
+LINES = "file_name string, line_no int, random string, mac string, timestamp string, rssi string"
+
+
+def test_odd_timestamps_are_set_aside(spark):
+    # made-up lines: milliseconds, microseconds, 20 digits, a negative time and a plain one
+    times = ["1777862706000", "1777862706000000", "12345678901234567890", "-5", "1777862706"]
+    lines = spark.createDataFrame([("7_20260504.csv.gz", i, "1", "aa", t, "60") for i, t in enumerate(times)], LINES)
+    assert [r.datetime for r in beacon_csv.good_rows(lines).orderBy("datetime").collect()] == ["1970-01-01 08:59:55", "2026-05-04 11:45:06"]
+    assert {r.line_no for r in beacon_csv.quarantine(lines).collect()} == {0, 1, 2}
+
+
+def test_corrected_file_replaces_rows_and_quarantine(spark, tmp_path):
+    # made-up lines: the first version has a bad line and a row on another day
+    name, log, quar = "7_20260504.csv.gz", str(tmp_path / "log"), str(tmp_path / "q")
+    first = spark.createDataFrame([(name, 1, "1", "aa", "1777862706", "-"), (name, 2, "1", "aa", "1777962706", "60")], LINES)
+    second = spark.createDataFrame([(name, 1, "1", "aa", "1777862706", "60")], LINES)
+    beacon_csv.load(first, log, quar)
+    beacon_csv.load(second, log, quar)
+    assert [r.datetime for r in spark.read.parquet(log).collect()] == ["2026-05-04 11:45:06"]
+    assert spark.read.parquet(quar).count() == 0
+
+
+def test_reading_sensor_files(spark, tmp_path):
+    import gzip
+
+    for unit in "78":  # made-up lines
+        with gzip.open(tmp_path / f"{unit}_20260504.csv.gz", "wt") as f:
+            f.write("random,mac,timestamp,rssi\n1,aa,1777862706,60\n1,ab,1777862707,61\n")
+    rows = beacon_csv.read_lines_csv(spark, str(tmp_path)).orderBy("file_name", "line_no").collect()
+    assert [(r.file_name[0], r.line_no, r.mac) for r in rows] == [(u, i, m) for u in "78" for i, m in ((1, "mac"), (2, "aa"), (3, "ab"))]
+
+
+def test_rerun_empties_a_date_that_lost_its_rows(spark, tmp_path):
+    out = str(tmp_path / "t")
+    rows = spark.createDataFrame([("2026-05-04", 1), ("2026-05-05", 2)], "date string, n int")
+    sinks.write_partitioned(rows, out)
+    sinks.write_partitioned(rows.filter("n = 9"), out, covers={"date": ["2026-05-05"]})
+    assert [(str(r.date), r.n) for r in spark.read.parquet(out).collect()] == [("2026-05-04", 1)]
+
+
+def test_large_date_is_written_by_several_tasks(spark, tmp_path):
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(key, "200k")
+    try:
+        rows = spark.range(300_000, numPartitions=8).select(F.lit("2026-05-04").alias("date"), F.sha2(F.col("id").cast("string"), 256).alias("x"))
+        sinks.write_partitioned(rows, str(tmp_path / "t"))
+    finally:
+        spark.conf.unset(key)
+    assert len([f for f in os.listdir(tmp_path / "t" / "date=2026-05-04") if f.endswith(".parquet")]) > 1
+
+
+def test_half_written_day_is_computed_again(spark, sf001, tmp_path):
+    out = str(tmp_path / "net")
+    assert outputs.backfill_network(spark, sf001, out, "2026-05-06", days=1) == ["2026-05-05"]
+    os.rename(f"{out}/kind=centrality/date=2026-05-05", tmp_path / "lost")
+    assert outputs.backfill_network(spark, sf001, out, "2026-05-06", days=1) == ["2026-05-05"]
+    assert os.path.isdir(f"{out}/kind=centrality/date=2026-05-05")
+
+
+def test_csv_keeps_outer_spaces(spark, tmp_path):
+    rows = spark.createDataFrame([("2026-05-04", " a ")], "date string, unit_id string")
+    sinks.write_csv_partitioned(rows, str(tmp_path / "c"))
+    assert spark.read.option("header", "true").csv(str(tmp_path / "c")).first().unit_id == " a "

@@ -2,8 +2,6 @@
 
 from pathlib import Path
 
-from pyspark.sql import functions as F
-
 from footfall.streaming import common, log_dedupe, unique_10min
 
 SCHEMA = log_dedupe.LOG_SCHEMA
@@ -56,4 +54,20 @@ def test_unique_10min_counts_late_rows(spark, tmp_path: Path):
     got = {(r.unit_id, r.date, r.bucket): r.n for r in unique_10min.read_counts(spark, counts).collect()}
     # d0, d1 and the late d9 in the 10:00 bucket; the null rssi rows fail the cut-off
     assert got == {("a1", "2026-05-04", "2026-05-04 10:00:00"): 3}
-    assert F is not None
+
+
+def test_wrongly_dated_sighting_shuts_out_no_others(spark, tmp_path: Path):
+    """One made-up sighting dated weeks ahead comes first; on-time rows of later days still count."""
+    import datetime as dt
+
+    at = dt.datetime(2026, 5, 4)
+    pieces = [[("2026-05-30", "2026-05-30 10:00:00", "a1", "x", 50.0, "1", at)],
+              [("2026-05-05", f"2026-05-05 10:0{i}:00", "a1", f"d{i}", 50.0, "1", at) for i in range(5)],
+              [("2026-05-06", "2026-05-06 10:00:00", "a1", "d1", 50.0, "1", at)] * 2]
+    cfg = spark.createDataFrame([("a1", 60.0)], "unit_id string, rssi_fx double")
+    src, paths = str(tmp_path / "in"), [str(tmp_path / p) for p in ("keys", "counts", "ckpt")]
+    for rows in pieces:
+        _rows(spark, rows).coalesce(1).write.mode("append").parquet(src)
+    stream = spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).parquet(src)
+    common.run_to_end(unique_10min.start(stream, cfg, *paths))
+    assert {r.date: r.n for r in unique_10min.read_counts(spark, paths[1]).collect()} == {"2026-05-30": 1, "2026-05-05": 5, "2026-05-06": 1}

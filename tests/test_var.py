@@ -9,6 +9,7 @@ import math
 import numpy as np
 import pytest
 
+from footfall.functions import linalg
 from footfall.operators import causality, panel, var
 
 T = 39  # buckets of a 20-minute panel (780 / 20)
@@ -176,13 +177,13 @@ def test_too_short_panel_fails_cleanly(spark):
     p = spark.createDataFrame(rows, "folder_name string, date string, unique_id string, t int, y long")
     s = var.model_summary(p, 5, 1, "ols", 1).collect()
     assert [r.kind for r in s] == ["failed"]
-    assert causality.fallback(p, interval=156).count() == 9 + 3  # 780/156 = 5 buckets, K = 3: T - K - 2 <= 0
+    assert causality.fallback(p.select("folder_name", "date", "unique_id").distinct(), interval=156).count() == 9 + 3  # 780/156 = 5 buckets, K = 3: T - K - 2 <= 0
 
 
 def test_second_pass_residuals_agree_with_solver(spark, pan):
     """Residual sums and covariance from a Spark pass over predictions equal the solver's."""
     coef = var.coefficients(var.model_summary(pan, T, 1, "ols", 0, {"coef"}))
-    pred = var.predictions(pan, coef, 1)
+    pred = var.predictions(pan, coef, 1, T)
     rss = {(r.date, r.target): r.rss for r in var.residual_ss(pred).collect()}
     cov = {(r.date, r.a, r.b): r.s for r in var.residual_covariance(pred, 1).collect()}
     s = var.model_summary(pan, T, 1, "ols", 0, {"rss", "sigma"}).toPandas()
@@ -202,3 +203,75 @@ def test_network_does_not_depend_on_shuffle_partitions(spark, pan):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert got["1"] == got["17"] and len(got["1"]) == 9 + 3 + 4 + 2
+
+
+def test_least_squares_network_does_not_depend_on_rounding(spark):
+    """A unit that another one copies exactly is fitted exactly and twice; unit orders must not make up influence."""
+    rng = np.random.default_rng(3)
+    x = rng.poisson(6, T).astype(float)
+    follow = np.append(0.0, x[:-1])
+    y = np.column_stack([x, follow, follow])
+    fit = var.Fit(var.PanelGram(["a", "b", "c"], y, 1))
+    lower, d = fit.factor()
+    response = dict(zip(fit.names, (fit.responses(1)[1] @ lower).T))
+    coef, resid = _ols(y, 1)
+    assert np.allclose(np.array(fit.a_lags[0]).T, coef[1:], atol=1e-8)
+    assert sum(v > 0 for v in d) == 1 and np.isclose(d.max(), (resid**2).sum(axis=0).max() / (T - 1 - 3 - 1))
+    assert np.allclose(response["b"], coef[1 + 1, fit.order], atol=1e-8), "a unit without innovation has its own column only"
+
+
+@pytest.mark.parametrize("model", ["enet", "nonneg"])
+def test_penalised_fit_meets_its_optimality_conditions(model):
+    """No small change of a coefficient lowers the objective, computed here from standardised series."""
+    _, y = _matrix(_panel_rows(), "d2")
+    pg = var.PanelGram(["a", "b"], y, 1)
+    w, _ = var.fit_standardized(pg, 1, model)
+    x, target = y[:-1], y[1:]
+    sx, sy = x.std(axis=0), target.std(axis=0)
+    xs = np.column_stack([(x - x.mean(axis=0)) / sx, np.ones(len(x))])
+    ys = (target - target.mean(axis=0)) / sy + (1.28 if model == "nonneg" else 0)
+
+    def objective(c, k):
+        fit = ((ys[:, k] - xs @ c) ** 2).sum() / 2
+        n = len(x)
+        return fit if model == "nonneg" else fit + sum(0.045 * n * c[i] ** 2 / sx[i] ** 2 + 0.01 * n * abs(c[i]) / (sx[i] * sy[k]) for i in (0, 1))
+
+    for k in (0, 1):
+        for i in range(3):
+            for step in (-1e-3, 1e-3):
+                moved = w[:, k] + np.eye(3)[i] * step
+                if model == "enet" or moved.min() >= 0:
+                    assert objective(moved, k) >= objective(w[:, k], k) - 1e-9
+    assert model == "enet" or w.min() >= 0
+
+
+def test_unfinished_fit_is_reported(monkeypatch):
+    _, y = _matrix(_panel_rows(), "d2")
+    pg = var.PanelGram(["a", "b"], y, 1)
+    monkeypatch.setattr(var, "nonneg_quadratic", lambda q, c: linalg.nonneg_quadratic(q, c, max_iter=2))
+    assert var.summarize(pg, "nonneg").kind.tolist() == ["failed"]
+
+
+def test_information_criteria_and_variance_shares():
+    _, y = _matrix(_panel_rows(), "d2")
+    s = var.summarize(var.PanelGram(["a", "b"], y, 1), "ols", 2)
+    value = {(r.kind, r.a, r.b, r.h): r.value for r in s.itertuples()}
+    _, e = _ols(y, 1)
+    n, ll = len(e), _loglik(e)
+    assert math.isclose(value["bic", "", "", 0], (-2 * ll + 6 * math.log(n)) / n, rel_tol=1e-9)
+    assert math.isclose(value["hqic", "", "", 0], (-2 * ll + 12 * math.log(math.log(n))) / n, rel_tol=1e-9)
+    order = sorted(range(2), key=lambda i: -y[:, i].mean())
+    cov = (e.T @ e / n)[np.ix_(order, order)]
+    chol = np.linalg.cholesky(cov)
+    for i, a in enumerate(order):
+        for j, b in enumerate(order):
+            assert math.isclose(value["fevd", "ab"[a], "ab"[b], 0], chol[i, j] ** 2 / cov[i, i], rel_tol=1e-6, abs_tol=1e-9)
+
+
+def test_wide_panel_day_is_quick():
+    import time
+
+    y = np.random.default_rng(1).poisson(3, (700, 300)).astype(float)
+    began = time.process_time()
+    out = var.summarize(var.PanelGram([f"u{i:03}" for i in range(300)], y, 1), "ols", 1, frozenset({"rss"}))
+    assert len(out) == 300 and time.process_time() - began < 10
