@@ -7,7 +7,7 @@ only the places where all terms stand in order remain. All phrases of a segment
 
 Words are those of ``footfall.llm.words``. A phrase is a window of ``size`` consecutive words of an item; a shorter
 item is one phrase. A near match has the phrase's two rarest terms, and at least four fifths of all its terms, at most
-``slack`` words from their places. Null and empty texts have no words and never match.
+``slack`` words from their places, all of which lie inside the text. Null and empty texts have no words and never match.
 """
 
 from __future__ import annotations
