@@ -56,9 +56,9 @@ def free_of_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The byte-level BPE ids of every document, and whether decoding them gives its text back."""
     path = tokenizer_file("byte_bpe_50k.json")
-    encoded = docs.select("doc_id", "lang", "source", "text", bpe.encode_column(F.col("text"), path).alias("ids"))
-    whole = bpe.decode_column(F.col("ids"), path) == F.coalesce("text", F.lit(""))
-    return encoded.select("doc_id", "lang", "source", F.size("ids").alias("n_tokens"), "ids", whole.alias("decodes"))
+    encoded = docs.select("doc_id", "lang", "source", "text", bpe.round_trip_column(F.col("text"), path).alias("b"))
+    whole = F.col("b.decoded") == F.coalesce("text", F.lit(""))
+    return encoded.select("doc_id", "lang", "source", F.size("b.ids").alias("n_tokens"), "b.ids", whole.alias("decodes"))
 
 
 STAGES = [

@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from footfall.llm.pieces import PieceEncoder, letter_sign_cuts
+from footfall.llm.pieces import TOGETHER, PieceEncoder, letter_sign_cuts
 from footfall.llm.words import has_any, ragged_take, slices, text_bytes
 
 #: How byte-level BPE divides a text before merging: the pattern published with this kind of vocabulary.
@@ -169,7 +169,7 @@ def encode_column(text: Column, path: str) -> Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = load(path)
         for batch in batches:
-            parts = [bpe.encode(part) for part in slices(batch)]
+            parts = [bpe.encode(part) for part in slices(batch, TOGETHER)]
             yield pa.concat_arrays([pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(ids, pa.int32())) for ids, at in parts] or [pa.array([], pa.list_(pa.int32()))])
 
     return encode(text)
@@ -191,3 +191,20 @@ def decode_column(ids: Column, path: str) -> Column:
             yield pa.array(out, pa.string())
 
     return decode(ids)
+
+
+def round_trip_column(text: Column, path: str) -> Column:
+    """struct<ids array<int>, decoded string>: the token ids of a text column and the text that they decode to."""
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        bpe = load(path)
+        for batch in batches:
+            parts = [pa.array([], pa.struct([("ids", pa.list_(pa.int32())), ("decoded", pa.string())]))]
+            for part in slices(batch, TOGETHER):
+                ids, at = bpe.encode(part)
+                lists = pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(ids, pa.int32()))
+                parts.append(pa.StructArray.from_arrays([lists, pa.array(bpe.decode(ids, at), pa.string())], ["ids", "decoded"]))
+            yield pa.concat_arrays(parts)
+
+    return both(text)

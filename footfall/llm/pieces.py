@@ -10,7 +10,9 @@ import pyarrow as pa
 from footfall.llm.words import ragged_take, text_bytes
 
 #: Pieces remembered from batch to batch by a Python worker; then it starts afresh, which changes no result.
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
+#: Bytes of text whose pieces are looked up together; more text shares more pieces.
+TOGETHER = 1 << 21
 
 _LETTER = np.array([b < 128 and chr(b).isalpha() for b in range(256)])
 _SIGN = np.array([33 <= b < 127 and not chr(b).isalnum() and b != 39 for b in range(256)])

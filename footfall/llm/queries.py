@@ -37,9 +37,8 @@ def languages(spark: SparkSession, root: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Encode every document to byte-level BPE ids and decode them again."""
     path = tokenizer_file("byte_bpe_50k.json")
-    encoded = table(spark, root, "documents").select("doc_id", bpe.encode_column(F.col("text"), path).alias("ids"))
-    both = encoded.select("doc_id", "ids", bpe.decode_column(F.col("ids"), path).alias("decoded"))
-    return both.select(
+    both = table(spark, root, "documents").select("doc_id", bpe.round_trip_column(F.col("text"), path).alias("b"))
+    return both.select("doc_id", "b.*").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),

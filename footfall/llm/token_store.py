@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm.pieces import PieceEncoder, letter_sign_cuts
+from footfall.llm.pieces import TOGETHER, PieceEncoder, letter_sign_cuts
 from footfall.llm.words import has_any, slices, text_bytes
 
 BLOCK_IDS = 1 << 16
@@ -134,7 +134,7 @@ def write_ids(docs: DataFrame, path: str, tokenizer: str, end_id: int, id_col: s
 
         for batch in batches:
             done = 0
-            for texts in slices(batch.column(1)):
+            for texts in slices(batch.column(1), TOGETHER):
                 for doc_id, ids in zip(batch.column(0).slice(done, len(texts)).to_pylist(), encode(texts)):
                     doc_ids.append(doc_id)
                     rows.append(np.append(ids, end_id))

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 import xxhash
 
 #: Bytes of text handled at a time: bounds the temporary arrays, whatever the size of an Arrow batch.
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 20
 _BLOCK = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 
