@@ -206,5 +206,6 @@ def round_trip_column(text: Column, path: str) -> Column:
                 lists = pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(ids, pa.int32()))
                 parts.append(pa.StructArray.from_arrays([lists, pa.array(bpe.decode(ids, at), pa.string())], ["ids", "decoded"]))
             yield pa.concat_arrays(parts)
+        bpe.by_piece.forget()  # Spark reuses the worker for other work, which needs the memory
 
     return both(text)

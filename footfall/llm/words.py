@@ -50,6 +50,7 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
         j = max(i + 1, int(np.searchsorted(at, at[i] + limit, "right")) - 1)
         yield texts.slice(i, j - i)
         i = j
+    pa.default_memory_pool().release_unused()  # Spark reuses the worker; what Arrow has freed goes back to the system
 
 
 def has_any(texts: pa.Array, parts: Iterable[str]) -> np.ndarray:
