@@ -111,8 +111,9 @@ SQL_CASES = ["entity_domain", "project_areas", "config_by_area", "minute_spine",
 @pytest.mark.parametrize("name", SQL_CASES)
 def test_panel_and_config_queries_match_sql(spark, sf001, odd, name):
     job = getattr(jobs, name)
+    of_area = {"folder": "airport_t2", "area": "1F"} if name == "config_by_area" else {}
     for root in (sf001, odd):
-        assert assert_same(job(spark, root), reference_sql(name), root) > 0
+        assert assert_same(job(spark, root, **of_area), reference_sql(name), root) > 0
 
 
 # invented GPS pings: a repeated ping, a missing advertising id, a ping outside the window and one of an
