@@ -11,6 +11,7 @@ A text that is null or has no letter gets the language ``und``, score 0 and is n
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,13 +26,16 @@ ORDER = 4
 UNDETERMINED = "und"
 _DISCOUNT = 0.75
 _CHARS = 65536
-#: For each UTF-16 unit the small letter it counts as, or a space. Surrogates (letters of rare scripts) count as letters.
+_BEYOND_UNITS = re.compile("[\U00010000-\U0010FFFF]")
+#: For each UTF-16 unit the small letter it counts as, or a space. Of the characters that take two units only letters
+#: of rare scripts get here, so surrogates count as letters.
 _LETTER = np.array([ord(low) if (c := chr(i)).isalpha() and len(low := c.lower()) == 1 and ord(low) < _CHARS else i if c.isalpha() or 0xD800 <= i < 0xE000 else 32 for i in range(_CHARS)], np.uint64)
 
 
 def grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Key of the four characters that end at each character, and the bounds of each text."""
     plain = [t or "" for t in texts.to_pylist()]
+    plain = [t if t.isascii() else _BEYOND_UNITS.sub(lambda m: m[0] if m[0].isalpha() else " ", t) for t in plain]
     units = np.frombuffer("\n".join([*plain, ""]).encode("utf-16-le", "surrogatepass"), np.uint16)
     lengths = np.array([len(t) if t.isascii() else len(t.encode("utf-16-le", "surrogatepass")) // 2 for t in plain], np.int64) + 1
     at = np.concatenate([[0], np.cumsum(lengths)])
