@@ -21,8 +21,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 TILE = 2048
-#: Query tiles are dealt over so many cells each, so that one tile's work is shared by many tasks.
-SPREAD = 64
+#: Cells of the grid, at least, and for each core of the cluster.
+LEAST_CELLS, CELLS_PER_CORE = 64, 4
+#: Candidates for each query that the grid's shape assumes; another ratio only costs some more shuffling.
+CANDIDATES_PER_QUERY = 100
 
 _TILE_TYPE = "dim int, tile long, ids array<long>, vectors binary"
 
@@ -61,6 +63,14 @@ def _quantise(x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return small, scale, np.linalg.norm(x - small * scale[:, None], axis=1)
 
 
+def grid(cores: int) -> tuple[int, int]:
+    """Parts of the candidates and of the queries. Each side is copied once for every part of the other, so the smaller
+    side is cut into fewer parts."""
+    cells = max(LEAST_CELLS, CELLS_PER_CORE * cores)
+    query_parts = max(1, round((cells / CANDIDATES_PER_QUERY) ** 0.5))
+    return -(-cells // query_parts), query_parts
+
+
 class _Nearest:
     """The k nearest candidates met so far by each query of a tile, as heaps with the farthest on top."""
 
@@ -99,9 +109,11 @@ class _Nearest:
 def nearest(vectors: DataFrame, is_query: Column, k: int = 10, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """The ``k`` nearest vectors by Euclidean distance of every row where ``is_query`` holds: query_id, rank (from 1),
     vec_id, score (the distance)."""
-    candidates = _tiles(vectors, id_col, vector_col).withColumn("cell", F.pmod("tile", F.lit(SPREAD)))
-    every_cell = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SPREAD - 1).cast("long"))).alias("cell")
-    queries = _tiles(vectors.where(is_query), id_col, vector_col).toDF("dim", "query_tile", "query_ids", "query_vectors").select("*", every_cell)
+    parts, query_parts = grid(vectors.sparkSession.sparkContext.defaultParallelism)
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+    candidates = _tiles(vectors, id_col, vector_col).select("*", F.pmod("tile", F.lit(parts)).alias("part"), every(query_parts).alias("query_part"))
+    queries = _tiles(vectors.where(is_query), id_col, vector_col).toDF("dim", "query_tile", "query_ids", "query_vectors")
+    queries = queries.select("*", every(parts).alias("part"), F.pmod("query_tile", F.lit(query_parts)).alias("query_part"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current: tuple[int, _Nearest] | None = None
@@ -120,7 +132,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, id_col: str = "ve
         if current:
             yield best(current[1])
 
-    met = candidates.join(queries, ["dim", "cell"]).sortWithinPartitions("query_tile").select("dim", "ids", "vectors", "query_tile", "query_ids", "query_vectors")
+    met = candidates.join(queries, ["dim", "part", "query_part"]).sortWithinPartitions("query_tile").select("dim", "ids", "vectors", "query_tile", "query_ids", "query_vectors")
     found = met.mapInArrow(search, "query_id long, vec_id long, score double").distinct()
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -99,8 +99,10 @@ def test_benchmark_passages(spark, monkeypatch, pass_bytes):
     assert decontaminate.find_items(documents(spark, texts).limit(0), item_frame).isEmpty()
 
 
-def test_nearest_equals_brute_force(spark, monkeypatch):
+@pytest.mark.parametrize("cells", [64, 900])
+def test_nearest_equals_brute_force(spark, monkeypatch, cells):
     monkeypatch.setattr(nearest, "TILE", 16)
+    monkeypatch.setattr(nearest, "LEAST_CELLS", cells)  # 900: the queries too are cut into parts
     rng = np.random.default_rng(0)
     vectors = [rng.normal(size=8).round(1).tolist() for _ in range(150)] + [[1.0] * 8] * 40  # with many ties
     odd = [None, [0.0] * 8, [1.0, None] * 4, [float("nan")] * 8, [float("inf")] * 8, [], [1.0, 2.0]]
