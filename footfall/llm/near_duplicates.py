@@ -3,8 +3,8 @@
 Every text has a signature of MinHash values for each tree of the forest; a tree is the sorted list of its signatures,
 in which texts with a common prefix lie together. Two texts of similarity s share a prefix of d values in one of t trees
 with probability 1 - (1 - s^d)^t. The prefixes that must match are shortened, from the full signature on, until that
-reaches the wanted recall. Texts under one prefix are then compared exactly, starting with those whose longer prefix
-most others share: an original is usually there, and what it is linked to needs no comparison of its own.
+reaches the wanted recall. All texts under one prefix are then compared exactly. Two texts that share prefixes in several
+trees are compared in the first of them only, so every pair is counted once and no list of pairs is needed.
 
 Texts with equal shingle sets are one node of the join. A shorter text with words is one shingle. A null text, or one
 without words, is a class of its own.
@@ -12,7 +12,6 @@ without words, is a class of its own.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -49,23 +48,23 @@ def _sketch(texts: pa.Array, depth: int) -> list[pa.Array]:
     n = np.diff(bounds)
     full = np.flatnonzero(n)
     low, high = np.zeros(len(n), np.uint64), np.zeros(len(n), np.uint64)
-    prefix, rest = np.zeros((len(n), TREES), np.uint64), np.zeros((len(n), TREES), np.uint64)
+    prefix = np.zeros((len(n), TREES), np.uint64)
     if len(full):
         at = bounds[full]
         low[full], high[full] = np.add.reduceat(shingles, at), np.add.reduceat((shingles ^ (shingles >> np.uint64(31))) * _FACTORS[0], at)
         for i, factor in enumerate(_FACTORS):
             tree, level = divmod(i, LONGEST_PREFIX)
-            value = np.minimum.reduceat((shingles * factor) >> np.uint64(32), at)
-            into = prefix if level < depth else rest
-            into[full, tree] = into[full, tree] * np.uint64(0x9E3779B97F4A7C15) + value + np.uint64(tree + 1)
-    lists = [pa.ListArray.from_arrays(pa.array(np.arange(len(n) + 1) * TREES, pa.int32()), pa.array(x.ravel().view(np.int64))) for x in (prefix, rest)]
-    return [pa.array(n), pa.array(low.view(np.int64)), pa.array(high.view(np.int64)), *lists]
+            if level < depth:
+                value = np.minimum.reduceat((shingles * factor) >> np.uint64(32), at)
+                prefix[full, tree] = prefix[full, tree] * np.uint64(0x9E3779B97F4A7C15) + value + np.uint64(tree + 1)
+    prefixes = pa.ListArray.from_arrays(pa.array(np.arange(len(n) + 1) * TREES, pa.int32()), pa.array(prefix.ravel().view(np.int64)))
+    return [pa.array(n), pa.array(low.view(np.int64)), pa.array(high.view(np.int64)), prefixes]
 
 
 def _sketch_column(text: Column, depth: int) -> Column:
-    names = ["n", "low", "high", "prefixes", "rests"]
+    names = ["n", "low", "high", "prefixes"]
 
-    @F.arrow_udf("n long, low long, high long, prefixes array<long>, rests array<long>")
+    @F.arrow_udf("n long, low long, high long, prefixes array<long>")
     def sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             parts = [pa.StructArray.from_arrays(_sketch(part, depth), names) for part in slices(batch)]
@@ -90,38 +89,56 @@ def _set_column(text: Column) -> Column:
     return sets(text)
 
 
-def _links(ids: np.ndarray, rests: np.ndarray, sets: list[np.ndarray], similarity: float) -> list[tuple[int, int]]:
-    """Links that join all texts of one prefix which similar pairs connect; at most one for each text but the first."""
-    if len(ids) == 2:
-        common = len(np.intersect1d(*sets))
-        return [(ids[0], ids[1])] if common >= similarity * (len(sets[0]) + len(sets[1]) - common) else []
+def _compare(ids: np.ndarray, parts: np.ndarray, earlier: np.ndarray, sets: list[np.ndarray], similarity: float) -> tuple[list[tuple[int, int]], np.ndarray]:
+    """Links that join all texts which similar pairs connect, fewer than there are texts, and each text's number of
+    similar texts. Pairs that share one of the ``earlier`` prefixes are left to that prefix. Where texts of two parts
+    meet, those of the same part are left to the part's own piece of work."""
     sizes = np.array([len(s) for s in sets])
+    if len(ids) == 2:
+        common = 0 if (earlier[0] == earlier[1]).any() else len(np.intersect1d(*sets))
+        alike = common > 0 and common >= similarity * (sizes.sum() - common)
+        return [(ids[0], ids[1])] if alike else [], np.full(2, int(alike))
     owner = np.repeat(np.arange(len(ids)), sizes)
     _, code = np.unique(np.concatenate(sets), return_inverse=True)
-    order = np.argsort(code, kind="stable")
-    holders, begin = owner[order], np.concatenate([[0], np.cumsum(np.bincount(code))])
-    ends = np.cumsum(sizes)
-    often = Counter(rests.tolist())
-    group, links = np.arange(len(ids)), []
-    first = None
-    for i in sorted(range(len(ids)), key=lambda i: (-often[int(rests[i])], ids[i])):
-        if first is not None and group[i] == group[first]:
-            continue  # any link from here to another class is found from the other side
-        first = i if first is None else first
-        held = code[ends[i] - sizes[i] : ends[i]]
+    held_by = np.bincount(code)
+    # Shingles that many texts hold are compared as bits, the others through the list of their holders.
+    common_ones = held_by > max(64, len(ids) // 10)
+    column = np.cumsum(common_ones) - 1
+    wide = common_ones[code]
+    bits = np.zeros((len(ids), -(-int(common_ones.sum()) // 64) * 64), bool)
+    bits[owner[wide], column[code[wide]]] = True
+    bits = np.packbits(bits, axis=1).view(np.uint64)
+    owner, code = owner[~wide], code[~wide]
+    ends = np.cumsum(np.bincount(owner, minlength=len(ids)))
+    holders = owner[np.argsort(code, kind="stable")]
+    begin = np.concatenate([[0], np.cumsum(np.where(common_ones, 0, held_by))])
+    two_parts = parts.min() != parts.max()
+    group, links, similar = np.arange(len(ids)), [], np.zeros(len(ids), np.int64)
+    for i in range(len(ids) - 1):
+        new = ~(earlier[i + 1 :] == earlier[i]).any(axis=1)
+        if two_parts:
+            new &= parts[i + 1 :] != parts[i]
+        others = np.flatnonzero(new) + i + 1
+        if not len(others):
+            continue
+        held = code[ends[i - 1] if i else 0 : ends[i]]
         n = begin[held + 1] - begin[held]
-        common = np.bincount(holders[np.arange(n.sum()) + np.repeat(begin[held] - np.cumsum(n) + n, n)], minlength=len(ids))
-        for j in np.flatnonzero(common >= similarity * (sizes + sizes[i] - common)):
+        common = np.bincount(holders[np.arange(n.sum()) + np.repeat(begin[held] - np.cumsum(n) + n, n)], minlength=len(ids))[others]
+        if bits.shape[1]:
+            common += np.bitwise_count(bits[others] & bits[i]).sum(axis=1, dtype=np.int64)
+        found = others[common >= similarity * (sizes[others] + sizes[i] - common)]
+        similar[i] += len(found)
+        similar[found] += 1
+        for j in found[np.unique(group[found], return_index=True)[1]]:
             if group[j] != group[i]:
                 links.append((ids[i], ids[j]))
                 group[group == group[j]] = group[i]
-    return links
+    return links, similar
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:
     """For every row: its id (long), ``class_id`` (the smallest id of all texts that links connect it with),
-    ``n_links`` (links recorded for its shingle set; links that only confirm a class are not) and ``n_copies`` (rows
-    with the same shingle set). Ids should be unique and not null; a row without id gets its copies' class, if any.
+    ``n_links`` (other shingle sets that are similar to its own) and ``n_copies`` (rows with the same shingle set). Ids should be unique and not null; a row without id gets its copies' class, if any.
     """
     spark = docs.sparkSession
     root = scratch_path(spark, "near-duplicates")
@@ -131,39 +148,56 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     nodes = sketches.where("n > 0").groupBy("low", "high", "n").agg(F.min("id").alias("node"), F.count("*").alias("n_copies"))
     # Copies have equal signatures, so the one whose id names the node stands for all.
     named = sketches.join(nodes.select(F.col("node").alias("id")).where("id is not null").distinct(), "id", "left_semi")
-    entries = named.where("n > 0").select("id", F.explode(F.arrays_zip("prefixes", "rests")).alias("e")).select("id", "e.prefixes", "e.rests")
-    crowd = entries.groupBy("prefixes").agg(F.count("*").alias("size")).where("size > 1")
+    entries = named.where("n > 0").select("id", "prefixes", F.posexplode("prefixes").alias("tree", "prefix"))
+    crowd = entries.groupBy("prefix").agg(F.count("*").alias("size")).where("size > 1")
     # A prefix with many texts is dealt into parts; each pair of parts is one piece of work.
     parts = F.ceil(F.col("size") / COMPARED).cast("int")
     own = F.pmod(F.xxhash64("id"), parts).cast("int")
     met = F.transform(F.sequence(F.lit(0), parts - 1), lambda other: F.struct(F.least(own, other).alias("a"), F.greatest(own, other).alias("b")))
-    entries.join(crowd, "prefixes").select("id", "prefixes", "rests", F.explode(met).alias("pair")).write.parquet(f"{root}/entries")
+    entries.join(crowd, "prefix").select("id", "prefixes", "tree", "prefix", own.alias("part"), F.explode(met).alias("pair")).select("*", "pair.*").drop("pair").write.parquet(f"{root}/entries")
     work = spark.read.parquet(f"{root}/entries")
     wanted = texts.select("id", _set_column(F.col("text")).alias("shingles")).join(work.select("id").distinct(), "id", "left_semi")
-    work = work.join(wanted, "id").repartition("prefixes", "pair").sortWithinPartitions("prefixes", "pair")
+    work = work.join(wanted, "id").repartition("prefix", "a", "b").sortWithinPartitions("prefix", "a", "b")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, ids, rests, sets, found = None, [], [], [], []
+        key, held, out = None, [], []
 
         def close() -> None:
+            ids, parts, prefixes = (np.concatenate([h[k] for h in held]) for k in range(3))
+            ids, rows = np.unique(ids, return_index=True)  # a repeated row is one text
             if len(ids) > 1:
-                found.extend(_links(np.array(ids), np.array(rests), sets, similarity))
+                sets = [s for h in held for s in h[3]]
+                links, similar = _compare(ids, parts[rows], prefixes[rows, : held[0][4]], [sets[i] for i in rows], similarity)
+                out.extend((int(a), int(b), 0) for a, b in links)
+                out.extend((int(i), None, int(n)) for i, n in zip(ids, similar) if n)
+
+        def written() -> pa.RecordBatch:
+            rows = pa.RecordBatch.from_arrays([pa.array([x[k] for x in out], pa.int64()) for k in range(3)], ["a", "b", "similar"])
+            out.clear()
+            return rows
 
         for batch in batches:
-            prefixes, pairs = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            for i, (prefix, pair) in enumerate(zip(prefixes, pairs)):
-                if (prefix, pair) != key:
-                    close()
-                    key, ids, rests, sets = (prefix, pair), [], [], []
-                ids.append(batch.column(2)[i].as_py())
-                rests.append(batch.column(3)[i].as_py())
-                sets.append(np.frombuffer(batch.column(4)[i].as_py(), np.uint32))
-        close()
-        yield pa.RecordBatch.from_arrays([pa.array([int(x[k]) for x in found], pa.int64()) for k in (0, 1)], ["a", "b"])
-
-    work.select("prefixes", "pair", "id", "rests", "shingles").mapInArrow(compare, "a long, b long").distinct().write.parquet(f"{root}/links")
-    links = spark.read.parquet(f"{root}/links")
-    degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
+            prefix, a, b, tree, ids, parts = (batch.column(k).to_numpy() for k in range(6))
+            prefixes = batch.column(6).flatten().to_numpy().reshape(-1, TREES)
+            new = np.flatnonzero((np.diff(prefix) != 0) | (np.diff(a) != 0) | (np.diff(b) != 0)) + 1
+            for i, j in zip([0, *new], [*new, len(ids)]):
+                if i == j:
+                    continue
+                if (prefix[i], a[i], b[i]) != key:
+                    if held:
+                        close()
+                    key, held = (prefix[i], a[i], b[i]), []
+                sets = [np.frombuffer(s.as_py(), np.uint32) for s in batch.column(7).slice(i, j - i)]
+                held.append((ids[i:j].copy(), parts[i:j].copy(), prefixes[i:j].copy(), sets, tree[i]))
+            yield written()
+        if held:
+            close()
+        yield written()
+
+    work.select("prefix", "a", "b", "tree", "id", "part", "prefixes", "shingles").mapInArrow(compare, "a long, b long, similar long").write.parquet(f"{root}/links")
+    found = spark.read.parquet(f"{root}/links")
+    links = found.where("b is not null").select("a", "b")
+    degree = found.where("b is null").groupBy(F.col("a").alias("node")).agg(F.sum("similar").alias("n_links"))
     classes = nodes.join(components(links).withColumnRenamed("id", "node"), "node", "left").join(degree, "node", "left")
     classes = classes.select("low", "high", "n", F.coalesce("component", "node").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"), "n_copies")
     every = sketches.select("id", "low", "high", "n").join(classes, ["low", "high", "n"], "left")

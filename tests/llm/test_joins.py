@@ -54,12 +54,17 @@ def test_near_duplicate_classes(spark, monkeypatch, compared):
         return i if parent[i] == i else root(parent[i])
 
     sets = [shingles(t) for t in texts]
+    similar = defaultdict(set)
     for i, j in itertools.combinations(range(len(texts)), 2):
         if sets[i] and len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]):
             a, b = sorted((root(i), root(j)))
             parent[b] = a
+            if sets[i] != sets[j]:
+                similar[i].add(frozenset(sets[j]))
+                similar[j].add(frozenset(sets[i]))
     rows = near_duplicates.near_duplicates(documents(spark, texts)).collect()
     assert {r.doc_id: r.class_id for r in rows} == {i: root(i) for i in range(len(texts))} and len(rows) == len(texts)
+    assert {r.doc_id: r.n_links for r in rows} == {i: len(similar[i]) for i in range(len(texts))}
 
 
 def test_near_duplicates_of_nothing_and_of_rows_without_id(spark):
