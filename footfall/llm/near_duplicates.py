@@ -1,9 +1,8 @@
-"""Join texts whose sets of five-word shingles are at least 0.8 alike (Jaccard), with a forest of MinHash tries.
+"""Join texts whose sets of five-word shingles are at least 0.8 alike (Jaccard), with MinHash bands.
 
-Every text has a signature of MinHash values for each tree of the forest; a tree is the sorted list of its signatures,
-in which texts with a common prefix lie together. Two texts of similarity s share a prefix of d values in one of t trees
-with probability 1 - (1 - s^d)^t. The prefixes that must match are shortened, from the full signature on, until that
-reaches the wanted recall. All texts under one prefix are then compared exactly. Two texts that share prefixes in several
+Every text has a short run of MinHash values, its prefix, in each of several trees. Two texts of similarity s share a prefix
+of d values in one of t trees with probability 1 - (1 - s^d)^t; d is the largest with which that reaches the wanted recall.
+All texts under one prefix are then compared exactly. Two texts that share prefixes in several
 trees are compared in the first of them only, so every pair is counted once and no list of pairs is needed.
 
 Texts with equal shingle sets are one node of the join. A shorter text with words is one shingle. A null text, or one
