@@ -1,9 +1,8 @@
 """Find licence statements in texts with a positional index of licence wording, in Spark expressions only.
 
-The telling words of each known statement are listed with their offsets. Every text keeps the places of such words. Its
-rarest ones, by how many texts of the corpus have them, are looked up in the statements' lists; places that agree on
-where a statement would begin vote for that place. A statement is found if enough of its words stand there and its key
-phrase, which no copy may lack, stands inside.
+The telling words of each known statement are listed with their offsets. Every text keeps the places of such words. All
+of them are looked up in the statements' lists and vote for the place where a statement would begin. A statement is found
+at every place that enough of its words agree on, if its key phrase, which no copy may lack, stands inside.
 
 Words are runs of ASCII letters, digits and characters beyond ASCII; only A-Z are folded. A null text is empty and has
 no licence. Every input row gives one output row.
@@ -38,8 +37,8 @@ STATEMENTS = (
 #: Words too common in any English text to tell anything.
 _COMMON = {"a", "and", "any", "are", "in", "into", "is", "it", "of", "or", "the", "this", "to", "under", "with", "without", "use", "copy", "person", "free", "v"}
 _WORD = r"([0-9A-Za-z\x{80}-\x{10FFFF}]+)"
-#: How many of a text's rarest licence words are looked up, and the share of a statement's words that must agree.
-LOOKED_UP, AGREEING = 8, 0.6
+#: The share of a statement's words that must agree.
+AGREEING = 0.6
 
 
 def _postings(statement: str) -> list[tuple[str, int]]:
@@ -70,27 +69,21 @@ def _starts(statement: str, hits: Column) -> Column:
     return F.flatten(F.transform(F.filter(hits, lambda h: h["word"].isin(*offsets)), lambda h: F.transform(F.element_at(table, h["word"]), lambda o: h["at"] - o)))
 
 
-def _most_common(values: Column) -> Column:
-    """The value that occurs most, the smallest of equals; null for an empty array."""
-    start = F.struct(F.lit(None).cast("int").alias("last"), F.lit(0).alias("run"), F.lit(None).cast("int").alias("best"), F.lit(0).alias("most"))
-
-    def step(state: Column, value: Column) -> Column:
-        run = F.when(state["last"] == value, state["run"] + 1).otherwise(1)
-        return F.struct(value.alias("last"), run.alias("run"), F.when(run > state["most"], value).otherwise(state["best"]).alias("best"), F.greatest(run, state["most"]).alias("most"))
-
-    return F.aggregate(F.array_sort(values), start, step, lambda state: state["best"])
-
-
 def _statement(label: str, key: str, statement: str) -> Column:
-    """struct<label, first, agreement> of the likeliest place of a statement, or null."""
+    """array<struct<label, first, agreement>> of all places of a statement, or null."""
+    n = len(_postings(statement))
+    enough = next(k for k in range(n + 1) if k / n >= AGREEING)
 
-    def judge(start: Column) -> Column:
-        agreement = F.size(F.filter(_starts(statement, F.col("hits")), lambda s: s == start)) / len(_postings(statement))
-        inside = F.exists(_places(key), lambda place: (place >= start) & (place < start + len(statement.split(" "))))
-        return F.when(inside & (agreement >= AGREEING), F.struct(F.lit(label).alias("label"), start.alias("first"), agreement.alias("agreement")))
+    def found(starts: Column) -> Column:
+        """Sorted starts: where ``enough`` equal ones follow one another, a statement may begin."""
+        start = lambda i: F.get(starts, i)
+        runs = F.filter(F.sequence(F.lit(0), F.size(starts) - enough), lambda i: (start(i) == start(i + (enough - 1))) & F.coalesce(start(i - 1) != start(i), F.lit(True)))
+        places = F.transform(runs, lambda i: F.struct(F.lit(label).alias("label"), start(i).alias("first"), (F.size(F.filter(F.slice(starts, i + 1, n), lambda s: s == start(i))) / n).alias("agreement")))
+        return F.when(F.size(starts) >= enough, places)
 
-    likeliest = F.array(_most_common(_starts(statement, F.col("rare_hits"))))
-    return F.when(F.size(_places(key)) > 0, F.get(F.transform(likeliest, judge), F.lit(0)))
+    inside = lambda s: F.exists(_places(key), lambda place: (place >= s["first"]) & (place < s["first"] + len(statement.split(" "))))
+    places = F.get(F.transform(F.array(F.sort_array(_starts(statement, F.col("hits")))), found), F.lit(0))
+    return F.when(F.size(_places(key)) > 0, F.filter(places, inside))
 
 
 def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -106,11 +99,5 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Dat
     words.select("id", F.size("words").cast("long").alias("n_words"), hits.alias("hits")).write.parquet(path)
     index = docs.sparkSession.read.parquet(path)
 
-    # One row per licence word: in how many texts it stands.
-    held_by = {r.word: r.n for r in index.select(F.explode(F.array_distinct("hits.word")).alias("word")).groupBy("word").agg(F.count("*").alias("n")).collect()}
-    texts_with = F.create_map(*[F.lit(x) for w in _VOCABULARY for x in (w, held_by.get(w, 0))])
-    rarest = F.slice(F.array_sort(F.transform(F.array_distinct("hits.word"), lambda w: F.struct(F.element_at(texts_with, w).alias("n"), w.alias("word")))), 1, LOOKED_UP)
-    index = index.withColumn("rarest", rarest["word"]).withColumn("rare_hits", F.filter("hits", lambda h: F.array_contains("rarest", h["word"])))
-
     phrases = F.create_map(*[x for phrase, label in PHRASES.items() for x in (F.lit(label), _places(phrase))])
-    return index.select(F.col("id").alias(id_col), "n_words", phrases.alias("phrases"), F.filter(F.array(*[_statement(*s) for s in STATEMENTS]), lambda s: s.isNotNull()).alias("statements"))
+    return index.select(F.col("id").alias(id_col), "n_words", phrases.alias("phrases"), F.flatten(F.filter(F.array(*[_statement(*s) for s in STATEMENTS]), lambda s: s.isNotNull())).alias("statements"))
