@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import bpe, chat_repair, decontaminate, domain_score, language_id, license_scan, near_duplicates, nearest, quality_rules, token_store
+from footfall.llm import bpe, chat_repair, decontaminate, domain_score, language_id, lexical_search, license_scan, near_duplicates, nearest, personal_data, quality_rules, token_store
 from footfall.session import scratch_path
 
 
@@ -119,3 +119,18 @@ def near_copies(spark: SparkSession, root: str) -> DataFrame:
 def repaired_chats(spark: SparkSession, root: str) -> DataFrame:
     """Every turn of every conversation after role repair, with its piece of the rendered conversation."""
     return chat_repair.repair_chats(table(spark, root, "conversations"))
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that best match the words of each benchmark item."""
+    return lexical_search.search(table(spark, root, "documents"), table(spark, root, "benchmark"), k=10)
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in each document: how much of each known form, and the places of all of it."""
+    found = personal_data.find(table(spark, root, "documents"))
+    names = F.array(*map(F.lit, personal_data.KINDS))
+    text = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
+    counts = [F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{name}") for kind, name in enumerate(personal_data.KINDS)]
+    every = F.array_sort(F.concat("known", "learned"))
+    return found.select("doc_id", *counts, F.sha2(text(F.col("known")).cast("binary"), 256).alias("base_sha256"), text(every).alias("spans"), F.size("learned").alias("n_learned"))
