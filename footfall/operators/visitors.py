@@ -15,11 +15,9 @@ from footfall.functions.hashing import hash_draw
 from footfall.operators.counts import beacon_counts, contacts, kept_sightings
 from footfall.sources.config import broadcastable
 
-# Visitors per counted device at a unit with an average draw, before the two corrections below.
+# Base rate of the beacon coefficient. Its draw is spread from LOWEST to HIGHEST; the factor SCALE applies twice.
 A1 = 0.00784075050523477
-# Devices stand for 1.7 people, and 1.7 is also the scale of the rate that a unit's draw picks from this range.
-PEOPLE_PER_DEVICE = 1.7
-RATE_AT_LOWEST_DRAW, RATE_AT_HIGHEST_DRAW = 0.6, 1.4
+SCALE, LOWEST, HIGHEST = 1.7, 0.6, 1.4
 
 # GPS regression: weight of unique devices, weight of pings per device, and the radius (metres) of the
 # place the regression was trained on.
@@ -35,10 +33,8 @@ def unit_draws(unit_cfg: DataFrame) -> DataFrame:
 
 def beacon_coef(unit_cfg: DataFrame, a1: float = A1) -> DataFrame:
     """(unit_id, coef) = a1*1.7*(1.7*(u*(1.4-0.6)+0.6)) per distinct unit, u being its draw in [0, 1]."""
-    draws = unit_draws(unit_cfg)
-    span = RATE_AT_HIGHEST_DRAW - RATE_AT_LOWEST_DRAW
-    per_person = draws.withColumn("coef", (F.col("u") * span + RATE_AT_LOWEST_DRAW) * PEOPLE_PER_DEVICE)
-    return per_person.select("unit_id", (F.col("coef") * (a1 * PEOPLE_PER_DEVICE)).alias("coef"))
+    coef = a1 * SCALE * (SCALE * (F.col("u") * (HIGHEST - LOWEST) + LOWEST))
+    return unit_draws(unit_cfg).select("unit_id", coef.alias("coef"))
 
 
 def beacon_visitors(sightings: DataFrame, unit_cfg: DataFrame, a1: float = A1) -> DataFrame:
@@ -68,32 +64,27 @@ def beacon_visitor_estimate(sightings: DataFrame, unit_cfg: DataFrame, a1: float
 
 
 def gps_visitor_tables(gps: DataFrame, place_cfg: DataFrame) -> dict[str, DataFrame]:
-    """Daily and hourly GPS visitor estimates, one row per count row and matching config row.
+    """Daily and hourly GPS visitor estimates, one row per counted place and distinct config row of it.
 
-    Pings are joined to every config row of their place, so a repeated config row doubles that place's pings;
-    that multiplicity is applied to the aggregated counts instead of to the raw pings (same result, no
-    fan-out of the ping table). x = 1.568274*uniq - 14.463771*avg*(apothem/180)^2; visitors = trunc(x) when
-    x > 0, else uniq.
+    Only pings of configured customers count, each once per config row of its place; that multiplicity is applied
+    to the counts, so pings are never multiplied. x = 1.568274*uniq - 14.463771*avg*(apothem/180)^2, truncated to a
+    whole number; visitors = x if that is above 0, else uniq (also without an apothem). A place whose pings have no
+    device gets 0.
     """
-    cfg = place_cfg.select("place_id", "user_id", "network_id", "apothem")
-    mult = broadcastable(cfg.groupBy("place_id").agg(F.count(F.lit(1)).alias("_m")))
+    cfg = place_cfg.select("user_id", "place_id", "network_id", "apothem").distinct()
+    customers = broadcastable(cfg.select(F.col("user_id").alias("usr")).distinct())
+    rows = broadcastable(cfg.groupBy("place_id").agg(F.count("*").alias("rows")))
+    pings = gps.join(customers, "usr", "left_semi")
     out = {}
-    for g, hourly in (("daily", False), ("hourly", True)):
-        c = contacts(gps, place_cfg, hourly).filter(F.col("uniq") > 0)
-        c = c.join(mult, "place_id").withColumn("contacts", F.col("contacts") * F.col("_m"))
-        avg = F.col("contacts").cast("double") / F.col("uniq").cast("double")
-        x = F.lit(GPS_UNIQ_WEIGHT) * F.col("uniq") + F.lit(GPS_RATE_WEIGHT) * avg * F.pow(
-            F.col("apothem") / F.lit(GPS_TRAIN_APOTHEM), 2
-        )
+    for grain, hourly in (("daily", False), ("hourly", True)):
+        counted = contacts(pings, place_cfg, hourly).join(rows, "place_id")
+        avg = F.try_divide((F.col("contacts") * F.col("rows")).cast("double"), F.col("uniq").cast("double"))
+        x = GPS_UNIQ_WEIGHT * F.col("uniq") + GPS_RATE_WEIGHT * avg * F.pow(F.col("apothem") / GPS_TRAIN_APOTHEM, 2)
+        whole = x.cast("int")  # truncates toward zero
         hour = F.col("hour") if hourly else F.lit(None).cast("string")
-        out[g] = c.join(broadcastable(cfg), "place_id", "inner").select(
-            "user_id", "place_id", "network_id", "date", hour.alias("hour"),
-            F.when(x.isNull(), F.lit(None))
-            .when(x > 0, x)
-            .otherwise(F.col("uniq"))
-            .cast("int")  # a double cast to int truncates toward zero
-            .alias("visitor_number"),
-        )
+        number = F.when(whole > 0, whole).otherwise(F.col("uniq").cast("int"))
+        per_row = counted.join(broadcastable(cfg), "place_id")
+        out[grain] = per_row.select("user_id", "place_id", "network_id", "date", hour.alias("hour"), number.alias("visitor_number"))
     return out
 
 

@@ -39,19 +39,21 @@ def test_beacon_estimate_is_truncated_product(spark, sf001):
 
 
 def test_gps_regression_by_hand(spark):
-    gps = spark.createDataFrame(
-        [("2026-05-04", "2026-05-04 10:00:00", f"D{i % 3}", "P1", "U", "P1") for i in range(7)]
-        + [("2026-05-04", "2026-05-04 11:00:00", None, "P2", "U", "P2")],
-        "date string, datetime string, adid string, place_id string, usr string, place string",
-    )
-    cfg = spark.createDataFrame(
-        [("f", "U", "P1", "N", 360.0), ("f", "U", "P2", "N", 90.0)],
-        "folder_name string, user_id string, place_id string, network_id string, apothem double",
-    )
-    daily = visitors.gps_visitor_tables(gps, cfg)["daily"].collect()
-    assert len(daily) == 1  # P2 has no non-null device
-    x = 1.568274 * 3 - 14.463771 * (7 / 3) * (360 / 180) ** 2
-    assert daily[0].visitor_number == (math.trunc(x) if x > 0 else 3)
+    """Made-up pings of one day: every place shows one rule."""
+    ping = lambda place, devices, usr="U": [("2026-05-04", "2026-05-04 10:00:00", d, place, usr, place) for d in devices]
+    pings = ping("wide", "AAAAABC") + ping("nobody", [None]) + ping("no radius", "AAB") + ping("small", "AA") + ping("twice", "ABCDEFGH") + ping("other customer", "AB", "V")
+    pings += ping("wide", "Z", "V")  # not a customer of the config
+    gps = spark.createDataFrame(pings, "date string, datetime string, adid string, place_id string, usr string, place string")
+    places = [("wide", 360.0), ("nobody", 90.0), ("no radius", None), ("small", 50.0), ("twice", 20.0), ("twice", 20.0), ("other customer", 1.0)]
+    cfg = spark.createDataFrame([("f", "U", p, "N", a) for p, a in places], "folder_name string, user_id string, place_id string, network_id string, apothem double")
+    daily = {r.place_id: r.visitor_number for r in visitors.gps_visitor_tables(gps, cfg)["daily"].collect()}
+    x = lambda uniq, avg, apothem: 1.568274 * uniq - 14.463771 * avg * (apothem / 180) ** 2
+    assert x(3, 7 / 3, 360) < 0 < x(1, 2, 40) < 1
+    # A result below 1 is replaced by the count of devices, and so is any without a radius.
+    assert daily == {"wide": 3, "nobody": 0, "no radius": 2, "small": 1, "twice": math.trunc(x(8, 1, 20))}
+    both = cfg.union(cfg.where("place_id = 'twice'").selectExpr("folder_name", "user_id", "place_id", "'M' as network_id", "apothem"))
+    counted = [r.visitor_number for r in visitors.gps_visitor_tables(gps, both)["daily"].where("place_id = 'twice'").collect()]
+    assert counted == [math.trunc(x(8, 2, 20))] * 2  # pings count once for each of the two rows
 
 
 def test_gps_estimate_matches_sql(spark, sf001, odd):
