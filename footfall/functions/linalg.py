@@ -17,12 +17,12 @@ ZERO_PIVOT = 1e-16
 LOG_DET_FLOOR = 1e-256
 
 
-def ldl(s: np.ndarray, rel_tol: float | None = None) -> tuple[np.ndarray, np.ndarray]:
+def ldl(s: np.ndarray, rel_tol: float | None = None, abs_tol: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
     """S = L D L' with unit lower-triangular L and diagonal d (returned as a vector).
 
     Column by column: d_j = S_jj - sum_k<j L_jk^2 d_k, L_ij = (S_ij - sum_k<j L_ik L_jk d_k) / d_j, where an exact
     zero pivot divides by 1e-16 instead (d_j itself stays 0). With ``rel_tol``, a pivot at most rel_tol times the
-    mean diagonal of S counts as zero innovation: d_j = 0 and the column below it is 0.
+    mean diagonal of S counts as zero innovation: d_j = 0 and the column below it is 0. So does one below ``abs_tol``.
     """
     n = s.shape[0]
     L = np.eye(n)
@@ -30,7 +30,7 @@ def ldl(s: np.ndarray, rel_tol: float | None = None) -> tuple[np.ndarray, np.nda
     floor = rel_tol * float(np.mean(np.abs(np.diag(s)))) if rel_tol is not None and n else None
     for j in range(n):
         d[j] = s[j, j] - np.sum(L[j, :j] ** 2 * d[:j])
-        if floor is not None and abs(d[j]) <= floor:
+        if floor is not None and abs(d[j]) <= floor or d[j] < abs_tol:
             d[j] = 0.0
             continue
         piv = d[j] if d[j] != 0 else ZERO_PIVOT
@@ -39,14 +39,15 @@ def ldl(s: np.ndarray, rel_tol: float | None = None) -> tuple[np.ndarray, np.nda
     return L, d
 
 
-def gaussian_loglik(ete: np.ndarray, n: int) -> float:
+def gaussian_loglik(ete: np.ndarray, n: int, least_pivot: float | None = None) -> float:
     """Gaussian log-likelihood of residuals with cross-product matrix E'E over n rows, at S = E'E / n.
 
-    -1/2 * (n*(K*ln(2*pi) + ln(|det S| + 1e-256)) + trace(pinv(S) E'E)).
+    -1/2 * (n*(K*ln(2*pi) + ln(|det S| + 1e-256)) + trace(pinv(S) E'E)). With ``least_pivot``, S has determinant 0 if
+    one of its pivots is smaller.
     """
     k = ete.shape[0]
     s = ete / n
-    det = abs(np.linalg.det(s))
+    det = abs(np.linalg.det(s)) if least_pivot is None else float(np.prod(ldl(s, abs_tol=least_pivot)[1]))
     quad = float(np.trace(np.linalg.pinv(s) @ ete))
     return -0.5 * (n * (k * math.log(2 * math.pi) + math.log(det + LOG_DET_FLOOR)) + quad)
 
@@ -114,12 +115,40 @@ def chi2_sf(x: float, df: int) -> float:
     return _gamma_cont_fraction(a, z)
 
 
-def nonneg_quadratic(q: np.ndarray, c: np.ndarray, tol: float = 1e-8, max_iter: int = 20_000) -> np.ndarray:
-    """argmin_W>=0 of 1/2 tr(W'QW) - tr(c'W), column by column at once (accelerated projected gradient).
+def nonneg_quadratic(q: np.ndarray, c: np.ndarray, ridge: float = 1e-9) -> np.ndarray:
+    """argmin_W>=0 of 1/2 tr(W'QW) - tr(c'W), column by column; of several solutions that with the smallest entries.
 
-    Deterministic: starts at 0 and restarts the momentum whenever the objective would increase.
+    Exact by block pivoting: entries move between the zero and the positive ones until all signs are right. A ``ridge``
+    of that part of Q's mean diagonal makes the solution the only one and decides between regressors that move together.
     """
-    return _prox_gradient(q, c, lambda w, step: np.maximum(w, 0.0), tol, max_iter)
+    p, m = c.shape
+    out = np.zeros((p, m))
+    scale = float(np.trace(q)) / p if p else 0.0
+    if scale <= 0:
+        return out
+    q = q + np.eye(p) * (ridge * scale)
+    slack = 1e-3 * ridge * scale
+    for column in range(m):
+        positive = np.zeros(p, bool)
+        fewest, patience = p + 1, 3
+        for _ in range(100 * (p + 1)):
+            w = np.zeros(p)
+            w[positive] = np.linalg.solve(q[np.ix_(positive, positive)], c[positive, column])
+            wrong = np.where(positive, w < 0, c[:, column] - q @ w > slack)
+            count = int(wrong.sum())
+            if not count:
+                break
+            if count < fewest:
+                fewest, patience = count, 3
+            elif patience:
+                patience -= 1
+            else:  # moving one entry at a time cannot go round in circles
+                wrong[: np.flatnonzero(wrong)[-1]] = False
+            positive ^= wrong
+        else:
+            raise NotConverged("signs still change")
+        out[:, column] = w
+    return out
 
 
 def elastic_net_quadratic(q: np.ndarray, c: np.ndarray, l1: np.ndarray, tol: float = 1e-8,

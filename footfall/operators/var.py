@@ -50,6 +50,8 @@ STD_FLOOR = 1e-32
 # Relative size below which an innovation variance counts as zero in the LDL' factor: an exactly fitted unit leaves
 # rounding noise there, and dividing by it would make up influence.
 PIVOT_TOL = 1e-10
+# The same in standardised models, whose variances are all measured in the units' own deviations.
+LEAST_PIVOT = 1e-10
 
 
 # ================================================================================================ Spark side
@@ -306,7 +308,8 @@ def select_lag_standardized(pg: PanelGram, model: str):
         if pg.n <= 1:
             continue
         try:
-            ll = gaussian_loglik(fit_standardized(pg, l, model)[1], pg.n)
+            order = descending_mean_order(pg.units, pg.y)
+            ll = gaussian_loglik(fit_standardized(pg, l, model)[1][np.ix_(order, order)], pg.n, LEAST_PIVOT)
         except (NotConverged, np.linalg.LinAlgError):
             continue
         aic = info_criteria(ll, pg.n, pg.k * pg.k * l + pg.k)[0]
@@ -352,7 +355,8 @@ class Fit:
         return [self.ordered(p) for p in ma_matrices(self.a_lags, horizon)]
 
     def factor(self) -> tuple[np.ndarray, np.ndarray]:
-        return ldl(self.ordered(self.sigma), PIVOT_TOL)
+        tolerance = {"rel_tol": PIVOT_TOL} if self.model == "ols" else {"abs_tol": LEAST_PIVOT}
+        return ldl(self.ordered(self.sigma), **tolerance)
 
 
 def summarize(pg: PanelGram, model: str = "ols", horizon: int = 5, kinds: frozenset = ALL_KINDS) -> pd.DataFrame:

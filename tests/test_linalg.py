@@ -40,7 +40,7 @@ def test_constrained_quadratics_meet_optimality_conditions():
     x = rng.normal(size=(60, 6))
     y = x @ np.array([[1.0], [-2.0], [0.5], [0.0], [3.0], [-0.1]]) + rng.normal(size=(60, 1)) * 0.1
     q, c = x.T @ x, x.T @ y
-    w = nonneg_quadratic(q, c, tol=1e-12, max_iter=200_000)
+    w = nonneg_quadratic(q, c)
     g = q @ w - c
     assert np.all(w >= 0)
     assert np.all(g >= -1e-6) and np.allclose(w * g, 0, atol=1e-6)  # KKT of min 1/2 w'Qw - c'w, w >= 0
@@ -50,3 +50,16 @@ def test_constrained_quadratics_meet_optimality_conditions():
     nz = np.abs(w) > 1e-9
     assert np.allclose(g[nz], -lam[nz] * np.sign(w[nz]), atol=1e-5)
     assert np.all(np.abs(g[~nz]) <= lam[~nz] + 1e-5)
+
+
+def test_nonneg_solution_is_the_smallest():
+    rng = np.random.default_rng(4)
+    a, b, zero = rng.normal(size=(50, 1)), rng.normal(size=(50, 1)), np.zeros((50, 1))
+    x = np.hstack([a, 2 * a, b, a + b, zero])
+    y = 3 * a + b
+    w = nonneg_quadratic(x.T @ x, x.T @ y)[:, 0]
+    # All w with w0 + 2 w1 + w3 = 3 and w2 + w3 = 1 fit; the smallest of them by the normal equations of that constraint.
+    m = np.array([[1.0, 2, 0, 1], [0, 0, 1, 1]])
+    smallest = m.T @ np.linalg.solve(m @ m.T, [3.0, 1.0])
+    assert np.all(smallest > 0) and np.allclose(w, [*smallest, 0], atol=1e-6)
+    assert not nonneg_quadratic(np.zeros((3, 3)), np.zeros((3, 2))).any()

@@ -248,8 +248,8 @@ def test_penalised_fit_meets_its_optimality_conditions(model):
 def test_unfinished_fit_is_reported(monkeypatch):
     _, y = _matrix(_panel_rows(), "d2")
     pg = var.PanelGram(["a", "b"], y, 1)
-    monkeypatch.setattr(var, "nonneg_quadratic", lambda q, c: linalg.nonneg_quadratic(q, c, max_iter=2))
-    assert var.summarize(pg, "nonneg").kind.tolist() == ["failed"]
+    monkeypatch.setattr(var, "elastic_net_quadratic", lambda *problem: linalg.elastic_net_quadratic(*problem, max_iter=2))
+    assert var.summarize(pg, "enet").kind.tolist() == ["failed"]
 
 
 def test_information_criteria_and_variance_shares():
