@@ -27,15 +27,18 @@ def observed_moves(sightings: DataFrame, unit_cfg: DataFrame) -> DataFrame:
 def late_count_changes(sightings: DataFrame, unit_cfg: DataFrame, run_hour: int = 9) -> DataFrame:
     """Units and days whose unique-device count grew through sightings loaded after the day's run.
 
-    The run takes place at ``run_hour`` local time on the following day. ``sightings`` has ``loaded_at``.
+    The run takes place at ``run_hour`` local time on the following day. ``sightings`` has ``loaded_at``. All projects
+    of a unit share its count, but a project whose own sightings of the unit all came later had none at the run.
     """
     run = (F.unix_date(F.to_date("date")) + 1).cast("long") * 86_400 + (run_hour - LOCAL_UTC_OFFSET_HOURS) * 3_600
     in_time = (F.unix_micros("loaded_at") <= run * 1_000_000).cast("long")
     kept = kept_sightings(sightings, unit_cfg, "loaded_at")
-    devices = kept.groupBy("unit_id", "date", "device_id").agg(F.max(F.coalesce(in_time, F.lit(0))).alias("first"), F.collect_set("folder_name").alias("folders"))
-    counts = devices.groupBy("unit_id", "date").agg(F.sum("first").alias("n_first"), F.count("*").alias("n_final"), F.array_distinct(F.flatten(F.collect_set("folders"))).alias("folders"))
-    changed = counts.filter(F.col("n_first") != F.col("n_final"))
-    return changed.select(F.explode("folders").alias("folder_name"), "unit_id", "date", "n_first", "n_final")
+    kept = kept.withColumn("early", F.coalesce(in_time, F.lit(0)))
+    devices = kept.groupBy("unit_id", "date", "device_id").agg(F.max("early").alias("early"))
+    counts = devices.groupBy("unit_id", "date").agg(F.sum("early").alias("n_early"), F.count("*").alias("n_final"))
+    projects = kept.groupBy("folder_name", "unit_id", "date").agg(F.max("early").alias("counted"))
+    both = projects.join(counts, ["unit_id", "date"]).withColumn("n_first", F.col("n_early") * F.col("counted"))
+    return both.filter(F.col("n_first") != F.col("n_final")).select("folder_name", "unit_id", "date", "n_first", "n_final")
 
 
 def sensor_outages(sightings: DataFrame, unit_cfg: DataFrame, least_minutes: int = 60) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators import causality, counts, migration, monitoring, network, panel, var, visitors
-from footfall.plans import grid, schedule
+from footfall.plans import grid, outputs, people_flow, schedule
 from footfall.session import scratch_path
 from footfall.sources import beacon_csv, config, sinks, tables
 
@@ -380,13 +380,31 @@ def irf_enet_std(spark: SparkSession, root: str, horizon: int = 5) -> DataFrame:
 
 
 def scheduled_networks(spark: SparkSession, root: str) -> DataFrame:
-    """Influence networks and movement paths of every scheduled run and day."""
+    """Influence networks and movement paths of every scheduled run and day, run into a new folder."""
     logs = tables.sightings(spark, root), config.unit_config(spark, root), tables.read_table(spark, root, "gps_app_pings"), config.place_config(spark, root)
-    return schedule.scheduled_networks(tables.read_table(spark, root, "run_settings"), *logs)
+    out = scratch_path(spark, "scheduled-networks")
+    schedule.run_schedule(tables.read_table(spark, root, "run_settings"), *logs, out)
+    return schedule.scheduled_networks(spark, out)
+
+
+def flow_logs(spark: SparkSession, root: str) -> dict[str, tuple[DataFrame, DataFrame]]:
+    """Log and config of each source of the people flow."""
+    return {"BEACON": (tables.sightings(spark, root), config.unit_config(spark, root)),
+            "GPS_DATA": (tables.read_table(spark, root, "gps_app_pings"), config.place_config(spark, root))}
+
+
+def people_on_all_paths(spark: SparkSession, root: str) -> DataFrame:
+    """People on every path of every project and day of both logs, run into a new folder."""
+    out = scratch_path(spark, "people-flow")
+    people_flow.run_people_flow(flow_logs(spark, root), out)
+    return people_flow.people(spark, out)
 
 
 def people_paths_by_hour(spark: SparkSession, root: str, depth: int = 4) -> DataFrame:
-    return migration.people_paths_by_hour(tables.read_table(spark, root, "influence_hourly"), _visitors(spark, root), depth)
+    """People per path in every hour, written as one table per path length and read back."""
+    out = scratch_path(spark, "people-by-hour")
+    outputs.write_people_paths_by_hour(tables.read_table(spark, root, "influence_hourly"), _visitors(spark, root), out, depth)
+    return spark.read.schema(outputs.HOURLY_PEOPLE).parquet(out).select("folder_name", "date", "hour", *outputs.PATH, "move_pop")
 
 
 # ----------------------------------------------------------------------------------------------- log checks
@@ -395,7 +413,10 @@ def observed_moves(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_count_changes(spark: SparkSession, root: str, run_hour: int = 9) -> DataFrame:
-    return monitoring.late_count_changes(tables.sightings(spark, root, with_load_time=True), config.unit_config(spark, root), run_hour)
+    """The list of late changes as written for later runs."""
+    out = scratch_path(spark, "late-changes")
+    outputs.write_late_changes(spark, root, out, run_hour)
+    return spark.read.schema(outputs.CHANGES).parquet(out).select("folder_name", "unit_id", "date", "n_first", "n_final")
 
 
 def sensor_outages(spark: SparkSession, root: str, least_minutes: int = 60) -> DataFrame:

@@ -8,15 +8,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.operators import causality, counts, migration, network, panel, visitors
+from footfall.operators import causality, counts, migration, monitoring, network, panel, visitors
 from footfall.plans import grid
 from footfall.sources import config, sinks, tables
 from footfall.sources.config import id_column
 
 
-def _covered(dates: list[str] | None) -> dict[str, list[str]]:
-    """What a run of these dates recomputes (None: all that was ever written)."""
-    return {} if dates is None else {"date": dates}
+def _some_days(log: DataFrame, dates: list[str] | None) -> tuple[DataFrame, list[dict[str, str]]]:
+    """The log of the given dates (None: all its dates) and the partitions that a run over it covers."""
+    return (log, sinks.days(log)) if dates is None else (log.filter(F.col("date").isin(dates)), [{"date": d} for d in dates])
 
 
 def write_beacon_counts(spark: SparkSession, root: str, out: str, group_mode: bool = False,
@@ -26,46 +26,54 @@ def write_beacon_counts(spark: SparkSession, root: str, out: str, group_mode: bo
     All grains come from one counting pass, written once partitioned by (grain, date): the folder of each
     grain is its own table.
     """
-    s = tables.sightings(spark, root)
-    if dates is not None:
-        s = s.filter(F.col("date").isin(dates))
+    s, covers = _some_days(tables.sightings(spark, root), dates)
     kept = counts.kept_sightings(s, config.unit_config(spark, root))
     res = counts.beacon_counts(kept, group_mode).withColumnRenamed("unique_id", id_column(group_mode, "beacon"))
-    sinks.write_partitioned(res, out, ["grain", "date"], covers=_covered(dates))
+    sinks.write_partitioned(res, out, ["grain", "date"], sort_cols=["folder_name", id_column(group_mode, "beacon"), "bucket"], covers=covers)
 
 
 def write_gps_counts(spark: SparkSession, root: str, out: str, group_mode: bool = False,
                      dates: list[str] | None = None) -> None:
-    g = tables.gps_contacts(spark, root)
-    if dates is not None:
-        g = g.filter(F.col("date").isin(dates))
+    g, covers = _some_days(tables.gps_contacts(spark, root), dates)
     res = counts.gps_preprocess(g, config.place_config(spark, root), group_mode)
-    sinks.write_partitioned(res.withColumnRenamed("unique_id", id_column(group_mode, "gps")), out, ["grain", "date"],
-                            covers=_covered(dates))
+    name = id_column(group_mode, "gps")
+    sinks.write_partitioned(res.withColumnRenamed("unique_id", name), out, ["grain", "date"], sort_cols=[name, "bucket"], covers=covers)
 
 
-def write_visitor_estimates(spark: SparkSession, root: str, out: str) -> None:
+def write_visitor_estimates(spark: SparkSession, root: str, out: str, dates: list[str] | None = None) -> None:
     """Beacon visitor estimates: daily and hourly as separate tables (grain folders), partitioned by date."""
-    res = visitors.beacon_visitors(tables.sightings(spark, root), config.unit_config(spark, root))
-    sinks.write_partitioned(res, out, ["grain", "date"], covers={})
+    s, covers = _some_days(tables.sightings(spark, root), dates)
+    sinks.write_partitioned(visitors.beacon_visitors(s, config.unit_config(spark, root)), out, ["grain", "date"], covers=covers)
 
 
-def write_gps_visitor_estimates(spark: SparkSession, root: str, out: str) -> None:
-    t = visitors.gps_visitor_tables(tables.gps_contacts(spark, root), config.place_config(spark, root))
+def write_gps_visitor_estimates(spark: SparkSession, root: str, out: str, dates: list[str] | None = None) -> None:
+    g, covers = _some_days(tables.gps_contacts(spark, root), dates)
+    t = visitors.gps_visitor_tables(g, config.place_config(spark, root))
     both = t["daily"].withColumn("grain", F.lit("daily")).unionByName(t["hourly"].withColumn("grain", F.lit("hourly")))
-    sinks.write_partitioned(both, out, ["grain", "date"], covers={})
+    sinks.write_partitioned(both, out, ["grain", "date"], covers=covers)
+
+
+PATH_ORDER = ["folder_name", "origin", "via_1", "via_2", "destination"]
+PATH = ["stops", *PATH_ORDER[1:]]
+HOURLY_PEOPLE = "folder_name string, origin string, via_1 string, via_2 string, destination string, move_pop double, stops int, date string, hour string"
 
 
 def write_migration_paths(edges: DataFrame, out: str, depth: int = 4) -> None:
     """3-stop and 4-stop paths as separate tables (stops folders), partitioned by date."""
-    sinks.write_partitioned(network.migration_paths(edges, depth), out, ["stops", "date"],
-                            sort_cols=["folder_name", "origin", "via_1", "via_2", "destination"], covers={})
+    sinks.write_partitioned(network.migration_paths(edges, depth), out, ["stops", "date"], sort_cols=PATH_ORDER, covers=sinks.days(edges))
 
 
 def write_people_paths(edges: DataFrame, visitor_numbers: DataFrame, out: str, depth: int = 4) -> None:
     """People per path, one table per path length (stops folders), partitioned by date."""
-    sinks.write_partitioned(migration.people_paths(edges, visitor_numbers, depth), out, ["stops", "date"],
-                            sort_cols=["folder_name", "origin", "via_1", "via_2", "destination"], covers={})
+    people = migration.people_paths(edges, visitor_numbers, depth)
+    sinks.write_partitioned(people, out, ["stops", "date"], sort_cols=PATH_ORDER, covers=sinks.days(edges))
+
+
+def write_people_paths_by_hour(edges: DataFrame, visitor_numbers: DataFrame, out: str, depth: int = 4) -> None:
+    """People per path and hour from hourly influence, one table per path length, partitioned by date and hour."""
+    people = migration.people_paths_by_hour(edges, visitor_numbers, depth)
+    covers = sinks.days(edges.select(F.substring("datetime", 1, 10).alias("date")))
+    sinks.write_partitioned(people, out, ["stops", "date", "hour"], sort_cols=PATH_ORDER, covers=covers)
 
 
 def network_pair(p: DataFrame, interval: int = panel.DEFAULT_INTERVAL, model: str = "ols") -> DataFrame:
@@ -76,11 +84,9 @@ def network_pair(p: DataFrame, interval: int = panel.DEFAULT_INTERVAL, model: st
 def write_network(spark: SparkSession, root: str, out: str, dates: list[str] | None = None,
                   interval: int = panel.DEFAULT_INTERVAL, model: str = "ols") -> None:
     """Write the influence network and its centrality as a pair per day; rerunning a day replaces its pair."""
-    s = tables.sightings(spark, root)
-    if dates is not None:
-        s = s.filter(F.col("date").isin(dates))
+    s, covers = _some_days(tables.sightings(spark, root), dates)
     p = panel.model_input(s, config.unit_config(spark, root), interval)
-    sinks.write_partitioned(network_pair(p, interval, model), out, ["kind", "date"], covers=_covered(dates))
+    sinks.write_partitioned(network_pair(p, interval, model), out, ["kind", "date"], covers=covers)
 
 
 def backfill_network(spark: SparkSession, root: str, out: str, as_of: str, days: int = grid.BACKFILL_DAYS,
@@ -97,7 +103,27 @@ def backfill_network(spark: SparkSession, root: str, out: str, as_of: str, days:
     return todo
 
 
-def pending_tasks(run_grid: DataFrame, finished: DataFrame) -> DataFrame:
-    """Task rows (run_id, date, ...) of the grid without a finished output (finished: run_id, date)."""
-    return run_grid.join(finished.select("run_id", F.col("date").cast("date").alias("date")), ["run_id", "date"],
-                         "left_anti")
+def write_late_changes(spark: SparkSession, root: str, out: str, run_hour: int = 9) -> None:
+    """The units and days whose counts grew after their daily run, partitioned by date, for :func:`rerun_late_days`."""
+    log = tables.sightings(spark, root, with_load_time=True)
+    changes = monitoring.late_count_changes(log, config.unit_config(spark, root), run_hour)
+    sinks.write_partitioned(changes, out, sort_cols=["folder_name", "unit_id"], covers=sinks.days(log))
+
+
+CHANGES = "folder_name string, unit_id string, n_first long, n_final long, date string"
+STORED_COUNTS = "folder_name string, unit_id string, n long, grain string, date string"
+
+
+def rerun_late_days(spark: SparkSession, root: str, changes: str, out: str) -> list[str]:
+    """Count the listed days again whose stored counts are still smaller than the list says; returns these days.
+
+    ``changes`` is the list of :func:`write_late_changes`, ``out`` the unit counts of :func:`write_beacon_counts`. Days
+    without late rows aren't read, and a second call finds nothing to do.
+    """
+    late = spark.read.schema(CHANGES).parquet(changes)
+    stored = spark.read.schema(STORED_COUNTS).parquet(out).filter("grain = 'daily'").drop("grain")
+    behind = late.join(stored, ["folder_name", "unit_id", "date"], "left").filter(F.coalesce("n", F.lit(0)) < F.col("n_final"))
+    days = [r[0] for r in behind.select("date").distinct().orderBy("date").collect()]
+    if days:
+        write_beacon_counts(spark, root, out, dates=days)
+    return days

@@ -86,7 +86,7 @@ def load(lines: DataFrame, log_path: str, quarantine_path: str) -> None:
     overwrite: reloading a file replaces its earlier rows and leaves every other file's rows in place, also where the
     new version has no rows for a date or no bad lines any more.
     """
-    files = {"source_file": [r[0] for r in lines.select("file_name").distinct().collect()]}
+    files = [{"source_file": r[0]} for r in lines.select("file_name").distinct().collect()]
     write_partitioned(good_rows(lines, keep_source=True), log_path, ["date", "source_file"], covers=files)
     write_partitioned(quarantine(lines).withColumnRenamed("file_name", "source_file"), quarantine_path,
                       ["source_file"], covers=files)

@@ -27,22 +27,25 @@ def _glob_text(value: str) -> str:
     return "".join(f"\\{c}" if c in "\\*?[]{}^," else c for c in str(value))
 
 
+def days(df: DataFrame) -> list[dict[str, str]]:
+    """The partitions that a run over all of ``df`` covers: one for each of its dates."""
+    return [{"date": r[0]} for r in df.select("date").distinct().orderBy("date").collect() if r[0] is not None]
+
+
 def write_partitioned(df: DataFrame, path: str, partition_cols: list[str] | None = None, fmt: str = "parquet",
-                      sort_cols: list[str] | None = None, covers: dict[str, Iterable[str]] | None = None, **options) -> None:
+                      sort_cols: list[str] | None = None, covers: Iterable[dict[str, str]] = (), **options) -> None:
     """Write ``df`` partitioned by ``partition_cols`` (default date), replacing only the partitions written.
 
-    ``covers`` names what this run recomputes, as values by partition column ({}: everything under ``path``).
-    Partitions of it that the run leaves without rows are emptied; None empties nothing.
+    ``covers`` names what this run recomputes, each item by the values of some partition columns, such as
+    ``{"date": "2026-05-04"}``. Partitions of it that the run leaves without rows are emptied. All others stay.
     """
     cols = partition_cols or ["date"]
     spark = df.sparkSession
-    patterns = []
-    if covers is not None:
-        (column, values), = covers.items() or [(cols[0], ["*"])]
-        for value in values:
-            wanted = value if value == "*" and not covers else _glob_text(value)
-            patterns.append("/".join([path.rstrip("/"), *(f"{c}={wanted if c == column else '*'}" for c in cols)]))
-    before = {folder: names for pattern in patterns for folder, names in _files(spark, pattern).items()}
+    escape = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+    before = {}
+    for part in covers:
+        folders = (f"{c}={_glob_text(escape(str(part[c]))) if c in part else '*'}" for c in cols)
+        before |= _files(spark, "/".join([_glob_text(path.rstrip("/")), *folders]))
     out = df.hint("rebalance", *cols)
     if sort_cols:
         out = out.sortWithinPartitions(*cols, *sort_cols)
@@ -63,11 +66,15 @@ def with_year_month(df: DataFrame) -> DataFrame:
 CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def write_csv_partitioned(df: DataFrame, path: str, covers: dict[str, Iterable[str]] | None = None) -> None:
+def write_csv_partitioned(df: DataFrame, path: str, covers: Iterable[dict[str, str]] = ()) -> None:
     """CSV with header under year=YYYY/month=YYYY-MM/date=YYYY-MM-DD; rewriting a date replaces only its folder."""
     write_partitioned(with_year_month(df), path, ["year", "month", "date"], fmt="csv", covers=covers, **CSV_OPTIONS)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    return bool(_files(spark, _glob_text(path)))
+
+
 def written_dates(spark: SparkSession, path: str, column: str = "date") -> DataFrame:
     """Distinct partition values already present under ``path`` (empty when nothing is written yet).
 

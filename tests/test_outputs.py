@@ -4,8 +4,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from footfall.plans import jobs, outputs
-from footfall.sources import beacon_csv, sinks
+from footfall.plans import jobs, ledger, outputs
+from footfall.sources import beacon_csv, sinks, tables
 
 
 def test_rewriting_a_date_replaces_only_that_date(spark, sf001, tmp_path):
@@ -70,11 +70,65 @@ def test_backfill_skips_written_days(spark, sf001, tmp_path):
     assert got.exceptAll(want.select(*got.columns)).count() == 0 and got.count() == want.count()
 
 
-def test_pending_tasks(spark, sf001):
-    g = jobs.run_grid(spark, sf001)
-    done = g.filter("run_id = 'run-101'").select("run_id", F.col("date").cast("string").alias("date"))
-    rest = outputs.pending_tasks(g, done)
-    assert rest.count() == g.count() - done.count()
+def test_tasks_are_pending_until_finished(spark, tmp_path):
+    path = str(tmp_path / "ledger")
+    tasks = spark.createDataFrame([("a", "2026-05-04"), ("a", "2026-05-05"), ("b", "2026-05-04")], "run_id string, date string")
+    left = lambda: sorted(map(tuple, ledger.pending(tasks, path, ["run_id", "date"]).collect()))
+    assert len(left()) == 3
+    ledger.mark(tasks, path, False)
+    assert len(left()) == 3
+    ledger.mark(tasks.filter("run_id = 'a'"), path, True)
+    assert left() == [("b", "2026-05-04")]
+    ledger.mark(tasks.limit(1), path, False)  # begun again and stopped midway
+    assert left() == [("a", "2026-05-04"), ("b", "2026-05-04")]
+
+
+def folder_dates(path):
+    return sorted(p.split("=")[1] for p in os.listdir(path) if p.startswith("date="))
+
+
+def test_every_writer_keeps_the_days_of_other_runs(spark, sf001, tmp_path):
+    """Two runs over the logs of different days, into the same folders."""
+    days, edge = ["2026-05-04", "2026-05-05"], ("mall", "a", "b", 0.5)
+    for day in days:
+        root = str(tmp_path / day)
+        for table in ("sightings", "gps_contacts"):
+            tables.read_table(spark, sf001, table).filter(F.col("date") == day).write.parquet(f"{root}/{table}.parquet")
+        for table in ("unit_config", "place_config"):
+            tables.read_table(spark, sf001, table).write.parquet(f"{root}/{table}.parquet")
+        outputs.write_beacon_counts(spark, root, str(tmp_path / "beacon"))
+        outputs.write_gps_counts(spark, root, str(tmp_path / "gps"))
+        outputs.write_visitor_estimates(spark, root, str(tmp_path / "visitors"))
+        outputs.write_gps_visitor_estimates(spark, root, str(tmp_path / "gps_visitors"))
+        outputs.write_network(spark, root, str(tmp_path / "network"))
+        outputs.write_late_changes(spark, root, str(tmp_path / "late"))
+        edges = spark.createDataFrame([(edge[0], day, *edge[1:]), (edge[0], day, "b", "c", 1.0)], "folder_name string, date string, origin string, destination string, influence double")
+        numbers = spark.createDataFrame([(edge[0], day, None, u, 9) for u in "abc"], "folder_name string, date string, hour string, unique_id string, visitor_number int")
+        outputs.write_migration_paths(edges, str(tmp_path / "paths"))
+        outputs.write_people_paths(edges, numbers, str(tmp_path / "people"))
+        hourly = edges.withColumn("datetime", F.concat("date", F.lit(" 09:00:00"))).drop("date")
+        outputs.write_people_paths_by_hour(hourly, numbers.withColumn("hour", F.lit("9")), str(tmp_path / "by_hour"))
+    for folder in ("beacon/grain=daily", "beacon/grain=1min", "gps/grain=hourly", "visitors/grain=daily", "gps_visitors/grain=hourly", "network/kind=edge",
+                   "network/kind=centrality", "paths/stops=3", "people/stops=2", "people/stops=3", "by_hour/stops=2", "by_hour/stops=3"):
+        assert folder_dates(tmp_path / folder) == days, folder
+        assert all(spark.read.parquet(str(tmp_path / folder / f"date={d}")).count() for d in days), folder
+
+
+def test_only_days_with_late_rows_are_counted_again(spark, sf001, tmp_path):
+    """The counts were made from a log without the rows that came late."""
+    early, out, late = str(tmp_path / "early"), str(tmp_path / "counts"), str(tmp_path / "late")
+    log = tables.read_table(spark, sf001, "sightings")
+    changed = jobs.late_count_changes(spark, sf001)
+    day = changed.agg(F.min("date")).first()[0]
+    log.filter(F.unix_date(F.to_date("loaded_at")) <= F.unix_date(F.to_date("date"))).write.parquet(f"{early}/sightings.parquet")
+    tables.read_table(spark, sf001, "unit_config").write.parquet(f"{early}/unit_config.parquet")
+    outputs.write_beacon_counts(spark, early, out)
+    outputs.write_late_changes(spark, sf001, late)
+    again = outputs.rerun_late_days(spark, sf001, late, out)
+    assert day in again and set(again) <= {r.date for r in changed.select("date").distinct().collect()}
+    assert outputs.rerun_late_days(spark, sf001, late, out) == []
+    want = jobs.beacon_preprocess(spark, sf001).filter(F.col("date").isin(again)).withColumnRenamed("unique_id", "unit_id")
+    assert spark.read.parquet(out).filter(F.col("date").isin(again)).select(want.columns).exceptAll(want).isEmpty()
 
 
 LINES = "file_name string, line_no int, random string, mac string, timestamp string, rssi string"
@@ -113,7 +167,7 @@ def test_rerun_empties_a_date_that_lost_its_rows(spark, tmp_path):
     out = str(tmp_path / "t")
     rows = spark.createDataFrame([("2026-05-04", 1), ("2026-05-05", 2)], "date string, n int")
     sinks.write_partitioned(rows, out)
-    sinks.write_partitioned(rows.filter("n = 9"), out, covers={"date": ["2026-05-05"]})
+    sinks.write_partitioned(rows.filter("n = 9"), out, covers=[{"date": "2026-05-05"}])
     assert [(str(r.date), r.n) for r in spark.read.parquet(out).collect()] == [("2026-05-04", 1)]
 
 
