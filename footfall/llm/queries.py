@@ -98,12 +98,9 @@ def domain_gain(spark: SparkSession, root: str) -> DataFrame:
     """How much better a model of well-rated documents predicts each document than one of the whole corpus."""
     docs = table(spark, root, "documents")
     rated = table(spark, root, "labels").where("quality = 1 and toxic = 0").select("doc_id")
-    vocabulary = domain_score.frequent_words(docs)
-    background = domain_score.count_bigrams(docs, vocabulary)
     # Ratings grow with the corpus. Hashing their narrow side spares a sort of the texts, and the plan is the same at any size.
-    target = domain_score.count_bigrams(docs.join(rated.hint("shuffle_hash"), "doc_id", "left_semi"), vocabulary)
-    scored = docs.select("doc_id", domain_score.score_column(F.col("text"), vocabulary, target, background).alias("s"))
-    return scored.select("doc_id", "s.score", "s.n_words", "s.target_loss")
+    models = domain_score.fit(docs, docs.join(rated.hint("shuffle_hash"), "doc_id", "left_semi"))
+    return domain_score.score(docs, models)
 
 
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
