@@ -67,6 +67,13 @@ def test_near_duplicate_classes(spark, monkeypatch, compared):
     assert {r.doc_id: r.n_links for r in rows} == {i: len(similar[i]) for i in range(len(texts))}
 
 
+def test_forest_shortens_prefixes_until_few_pairs_are_missing():
+    alike, border = {97: 5000}, {80: 5000}
+    assert near_duplicates.estimated_recall(alike, 5) > near_duplicates.RECALL > near_duplicates.estimated_recall(border, 5)
+    assert near_duplicates.estimated_recall(border, 3) > near_duplicates.RECALL
+    assert near_duplicates.estimated_recall({}, 3) == 0
+
+
 def test_near_duplicates_of_nothing_and_of_rows_without_id(spark):
     docs = documents(spark, ["a b c d e f"] * 3).withColumn("doc_id", F.when(F.col("doc_id") < 2, F.col("doc_id")))
     assert sorted(map(str, (r.class_id for r in near_duplicates.near_duplicates(docs).collect()))) == ["0", "0", "0"]
