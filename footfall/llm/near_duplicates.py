@@ -1,6 +1,6 @@
 """Join texts whose sets of five-word shingles are at least 0.8 alike (Jaccard), with a MinHash LSH forest.
 
-Every text has a signature of five MinHash values in each of ten trees. A signature is one number whose first digits are
+Every text has a signature of four MinHash values in each of ten trees. A signature is one number whose first digits are
 the first values, so sorted signatures are a trie: texts with a common prefix are neighbours. Texts that share a whole
 signature are compared first, exactly. From the similarities found, the forest estimates how many similar pairs share
 no prefix of this length in any tree, and shortens the prefixes by one value until the wanted recall is reached. A pair
@@ -24,9 +24,9 @@ from footfall.llm.words import shingle_hashes, slices, word_hashes
 from footfall.session import scratch_path
 
 SHINGLE, SIMILARITY = 5, 0.8
-TREES, LONGEST_PREFIX, RECALL = 10, 5, 0.995
+TREES, LONGEST_PREFIX, RECALL = 10, 4, 0.995
 #: Bits of each MinHash value in a signature.
-BITS = 12
+BITS = 15
 #: Texts compared in one piece of work. A prefix with more texts is divided and its parts meet pair by pair.
 COMPARED = 4096
 
