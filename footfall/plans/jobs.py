@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.operators import causality, counts, migration, monitoring, network, panel, var, visitors
+from footfall.operators import causality, counts, migration, monitoring, network, panel, stays, var, visitors
 from footfall.plans import grid, outputs, people_flow, schedule
 from footfall.session import scratch_path
 from footfall.sources import beacon_csv, config, sinks, tables
@@ -423,6 +423,35 @@ def sensor_outages(spark: SparkSession, root: str, least_minutes: int = 60) -> D
     return monitoring.sensor_outages(tables.sightings(spark, root), config.unit_config(spark, root), least_minutes)
 
 
+# ----------------------------------------------------------------------------------------------- devices and stays
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """A result that other jobs use too: written to a new folder and read back."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def dwell_times(spark: SparkSession, root: str, gap_minutes: int = 30) -> DataFrame:
+    """Stays per place and day and how long they last."""
+    return stays.dwell_times(_written(stays.stays(_kept(spark, root), gap_minutes), "stays"))
+
+
+def crowd_peaks(spark: SparkSession, root: str, gap_minutes: int = 30) -> DataFrame:
+    """The most devices present at once per place and day."""
+    return stays.crowd_peaks(stays.stays(_kept(spark, root), gap_minutes))
+
+
+def counts_without_fixed(spark: SparkSession, root: str, least_days: int = 14) -> DataFrame:
+    """Daily unique devices per place without those that are always there."""
+    kept = _kept(spark, root)
+    return stays.counts_without_fixed(kept, _written(stays.fixed_devices(kept, least_days), "fixed-devices"))
+
+
+def returning_visitors(spark: SparkSession, root: str) -> DataFrame:
+    """Phones by the week they first came and the weeks in which they came back."""
+    return stays.returning_visitors(tables.gps_contacts(spark, root), config.place_config(spark, root))
+
+
 # ----------------------------------------------------------------------------------------------- loads and exports
 def beacon_csv_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Beacon log rows from the raw sensor CSV lines (bad lines go to the quarantine in :func:`load_beacon_csv`)."""
