@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators import causality, counts, migration, monitoring, network, panel, stays, var, visitors
-from footfall.plans import grid, outputs, people_flow, schedule
+from footfall.plans import grid, outputs, people_flow, publishing, reach, schedule
 from footfall.session import scratch_path
 from footfall.sources import beacon_csv, config, sinks, tables
 
@@ -423,6 +423,20 @@ def sensor_outages(spark: SparkSession, root: str, least_minutes: int = 60) -> D
     return monitoring.sensor_outages(tables.sightings(spark, root), config.unit_config(spark, root), least_minutes)
 
 
+def period_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly and monthly unique devices of every place, network and project, stored in a new folder."""
+    out = scratch_path(spark, "reach")
+    reach.update_reach(tables.sightings(spark, root), config.unit_config(spark, root), out)
+    return reach.read_reach(spark, out)
+
+
+def published_versions(spark: SparkSession, root: str, run_hour: int = 9) -> DataFrame:
+    """The versions of every date's counts that the daily runs publish, run into a new folder."""
+    out = scratch_path(spark, "published")
+    publishing.publish_counts(tables.sightings(spark, root, with_load_time=True), config.unit_config(spark, root), out, run_hour)
+    return publishing.versions(spark, out).drop("publication")
+
+
 # ----------------------------------------------------------------------------------------------- devices and stays
 def _written(df: DataFrame, name: str) -> DataFrame:
     """A result that other jobs use too: written to a new folder and read back."""
