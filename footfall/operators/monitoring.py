@@ -10,20 +10,44 @@ from footfall.operators.counts import kept_sightings
 from footfall.plans.grid import LOCAL_UTC_OFFSET_HOURS
 
 
-def observed_moves(sightings: DataFrame, unit_cfg: DataFrame) -> DataFrame:
+def device_moves(seen: DataFrame, place: str = "place_id") -> DataFrame:
     """Devices that went straight from one place to the next, per project, day and pair of places.
 
-    A move is a sighting at another place than the device's sighting just before it on that day; sightings of the
-    same second are taken in order of the place id.
+    ``seen`` has folder_name, date, datetime, device_id and the column ``place``. A move is a sighting at another place
+    than the device's sighting just before it on that day; sightings of the same second are taken in order of the place
+    id. Rows without a device don't count.
     """
     device_day = ["folder_name", "date", "device_id"]
-    seen = kept_sightings(sightings, unit_cfg).filter(F.col("device_id").isNotNull()).select(*device_day, "datetime", "place_id").distinct()
-    before = F.lag("place_id").over(Window.partitionBy(*device_day).orderBy("datetime", F.col("place_id").cast("binary")))
-    moves = seen.withColumn("origin", before).filter(F.col("origin") != F.col("place_id"))
-    per_device = moves.groupBy(*device_day, "origin", F.col("place_id").alias("destination")).agg(F.count("*").alias("n"))
+    seen = seen.filter(F.col("device_id").isNotNull()).select(*device_day, "datetime", F.col(place).alias("place")).distinct()
+    before = F.lag("place").over(Window.partitionBy(*device_day).orderBy("datetime", F.col("place").cast("binary")))
+    moves = seen.withColumn("origin", before).filter(F.col("origin") != F.col("place"))
+    per_device = moves.groupBy(*device_day, "origin", F.col("place").alias("destination")).agg(F.count("*").alias("n"))
     return per_device.groupBy("folder_name", "date", "origin", "destination").agg(F.sum("n").alias("moves"), F.count("*").alias("devices"))
 
 
+def observed_moves(sightings: DataFrame, unit_cfg: DataFrame) -> DataFrame:
+    """:func:`device_moves` between the places of each project in the beacon log."""
+    return device_moves(kept_sightings(sightings, unit_cfg))
+
+
+def network_accuracy(edges: DataFrame, moves: DataFrame) -> DataFrame:
+    """How well each day's dense influence network agrees with the moves of :func:`device_moves`.
+
+    Per project and day: the pairs of different places, those with a move, and the correlation over all pairs between
+    influence and devices that moved, null where either is the same for all pairs.
+    """
+    pair = ["folder_name", "date", "origin", "destination"]
+    both = edges.join(moves.select(*pair, "devices"), pair, "left")
+    other = F.col("origin") != F.col("destination")
+    influence = F.when(other, F.col("influence"))
+    devices = F.when(other, F.coalesce("devices", F.lit(0)).cast("double"))
+    varied = (F.min(influence) < F.max(influence)) & (F.min(devices) < F.max(devices))
+    # The built-in correlation fails on a day without variance.
+    correlation = F.try_divide(F.covar_pop(influence, devices), F.stddev_pop(influence) * F.stddev_pop(devices))
+    return both.groupBy("folder_name", "date").agg(
+        F.count(devices).alias("pairs"), F.count_if(devices > 0).alias("moved_pairs"), F.when(varied, correlation).alias("correlation"))
+
+
 def late_count_changes(sightings: DataFrame, unit_cfg: DataFrame, run_hour: int = 9) -> DataFrame:
     """Units and days whose unique-device count grew through sightings loaded after the day's run.
 

@@ -11,10 +11,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.operators import causality, counts, migration, monitoring, network, panel, stays, var, visitors
+from footfall.operators import causality, counts, forecast, migration, monitoring, network, panel, stays, var, visitors
 from footfall.plans import grid, outputs, people_flow, publishing, reach, schedule
 from footfall.session import scratch_path
 from footfall.sources import beacon_csv, config, sinks, tables
+from footfall.sources import network_files as csv_pairs
 
 
 def _kept(spark: SparkSession, root: str) -> DataFrame:
@@ -412,6 +413,26 @@ def observed_moves(spark: SparkSession, root: str) -> DataFrame:
     return monitoring.observed_moves(tables.sightings(spark, root), config.unit_config(spark, root))
 
 
+def network_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Agreement of the influence networks of both logs with the moves that devices really made."""
+    found = []
+    for source, (log, cfg) in flow_logs(spark, root).items():
+        if source == "BEACON":
+            series, place, seen = panel.model_input(log, cfg), "unit_id", counts.kept_sightings(log, cfg)
+        else:
+            series, place = panel.gps_model_input(log, cfg), "place_id"
+            projects = config.broadcastable(cfg.select("folder_name", "place_id").distinct())
+            seen = log.filter(F.col("adid") != stays.NO_PHONE).join(projects, "place_id").withColumnRenamed("adid", "device_id")
+        edges = causality.causality(series, model="nonneg")
+        found.append(monitoring.network_accuracy(edges, monitoring.device_moves(seen, place)).select(F.lit(source).alias("source"), "*"))
+    return found[0].unionByName(found[1])
+
+
+def forecast_backtest(spark: SparkSession, root: str, days: int = 7, horizon: int = 12) -> DataFrame:
+    """Forecast errors of the autoregression fitted on the days before each day, beside those of the last value."""
+    return forecast.backtest(_model_panel(spark, root), T_DEFAULT, days, horizon)
+
+
 def late_count_changes(spark: SparkSession, root: str, run_hour: int = 9) -> DataFrame:
     """The list of late changes as written for later runs."""
     out = scratch_path(spark, "late-changes")
@@ -499,4 +520,13 @@ def counts_csv_export(spark: SparkSession, root: str) -> DataFrame:
     return back.select("year", "month", "date", "folder_name", "user_id", "place_id", "unit_id", "daily_count")
 
 
+def network_files(spark: SparkSession, root: str) -> DataFrame:
+    """Daily and hourly networks with their scores, written as CSV pairs to a new folder and read back."""
+    out = scratch_path(spark, "network-files")
+    daily = tables.read_table(spark, root, "influence_edges").withColumnRenamed("date", "at")
+    hourly = tables.read_table(spark, root, "influence_hourly").withColumnRenamed("datetime", "at")
+    csv_pairs.write_network_files(csv_pairs.scored_network(daily, "daily").unionByName(csv_pairs.scored_network(hourly, "hourly")), out)
+    return csv_pairs.read_network_files(spark, out)
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {"F", "DataFrame", "SparkSession"}]
