@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.operators.network import DAY, daily_visitors, path_tables
+from footfall.operators.network import DAY, daily_visitors, edges_nonzero, path_tables
 
 PATH_COLUMNS = ["folder_name", "date", "stops", "origin", "via_1", "via_2", "destination"]
 MIN_PEOPLE = 0.5
@@ -135,13 +135,35 @@ def people_conservation_check(edges: DataFrame, visitor_numbers: DataFrame) -> D
     )
 
 
+def _best_beginnings(beginnings: DataFrame, end: str, k: int) -> DataFrame:
+    """The beginnings with the k highest scores at each place ``end``, and all that are as good as the k-th.
+
+    Scores of equal paths can differ in their last digits, so a little less than the k-th is kept too.
+    """
+    at_end = Window.partitionBy(*DAY, end).orderBy(F.col("score").desc()).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    kept = beginnings.withColumn("least", F.nth_value("score", k).over(at_end))
+    return kept.filter(F.col("least").isNull() | (F.col("score") >= F.col("least") * (1 - 1e-9))).drop("least")
+
+
 def top_paths(edges: DataFrame, visitor_numbers: DataFrame, k: int = 10) -> DataFrame:
     """The k 4-stop paths with most people per project day (ties by the stops as binary text).
 
-    ``row_number() <= k`` lets Spark insert a partial per-group limit before the shuffle, so a project day with
-    many paths sends at most k rows per task.
+    Influences aren't negative, so what follows a place multiplies all paths that reach it alike: only the k best
+    beginnings up to each place can lead to the k best paths. With n places, about k * n * n paths are built instead of
+    n to the power of four.
     """
-    p4 = people_path_tables(edges, visitor_numbers, 4)[4]
+    v = daily_visitors(visitor_numbers)
+    totals = path_totals(edges, v, 4).filter(F.col("stops") == 4)
+    share = F.col("v").cast("double") / F.when(F.col("total") == 0, 1.0).otherwise(F.col("total"))
+    origins = totals.join(v.withColumnRenamed("unique_id", "origin"), [*DAY, "origin"]).groupBy(*DAY, "origin").agg(F.max(share).alias("share"))
+    steps = edges_nonzero(edges)
+    first = steps.join(origins, [*DAY, "origin"]).select(*DAY, "origin", F.col("destination").alias("via_1"), F.col("influence").alias("w"), (F.col("influence") * F.col("share")).alias("score"))
+    second = steps.select(*DAY, F.col("origin").alias("via_1"), F.col("destination").alias("via_2"), "influence")
+    longer = _best_beginnings(first, "via_1", k).join(second, [*DAY, "via_1"])
+    longer = longer.select(*DAY, "origin", "via_1", "via_2", (F.col("w") * F.col("influence")).alias("w"), (F.col("score") * F.col("influence")).alias("score"))
+    third = steps.select(*DAY, F.col("origin").alias("via_2"), "destination", "influence")
+    whole = _best_beginnings(longer, "via_2", k).join(third, [*DAY, "via_2"])
+    p4 = people_on_paths(whole.select(*DAY, F.lit(4).alias("stops"), "origin", "via_1", "via_2", "destination", (F.col("w") * F.col("influence")).alias("w")), totals, v)
     w = Window.partitionBy(*DAY).orderBy(
         F.col("move_pop").desc(), F.col("origin").cast("binary"), F.col("via_1").cast("binary"),
         F.col("via_2").cast("binary"), F.col("destination").cast("binary"),
