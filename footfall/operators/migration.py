@@ -3,15 +3,18 @@
 For a path with weight w from origin O to destination D on one project day:
 C(D) = 1/V(D)^2 when V(D) > 0, else 1; move_val = w / C(D); T(O) = sum of move_val over O's paths of the same
 length (a zero total becomes 1); move_pop = V(O) * move_val / T(O). Rows below half a person are dropped.
-Totals are summed over edges, length by length, and joined to the paths.
+Totals are summed over edges, length by length. What the formula needs of a path's two ends is joined to single edges,
+so the paths, of which there are many more, are built last.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.operators.network import DAY, daily_visitors, edges_nonzero, path_tables
+from footfall.operators.network import DAY, daily_visitors, edges_nonzero, shuffled
 
 PATH_COLUMNS = ["folder_name", "date", "stops", "origin", "via_1", "via_2", "destination"]
 MIN_PEOPLE = 0.5
@@ -39,7 +42,7 @@ def two_stop_paths(edges: DataFrame) -> DataFrame:
 def move_values(paths: DataFrame, visitors: DataFrame) -> DataFrame:
     """Paths joined to the destination's visitors: move_val = w / C(destination); unmatched destinations drop."""
     vd = visitors.select(*DAY, F.col("unique_id").alias("destination"), F.col("v").alias("v_dest"))
-    return paths.join(vd, [*DAY, "destination"], "inner").withColumn("move_val", F.col("w") / c_expr(F.col("v_dest")))
+    return paths.join(vd, [*DAY, "destination"], "inner").withColumn("move_val", _move_val())
 
 
 def move_totals(mv: DataFrame, keys: list[str], guard_zero: bool = True) -> DataFrame:
@@ -65,6 +68,7 @@ def path_totals(edges: DataFrame, visitors: DataFrame, depth: int, keys: list[st
     A longer path is an edge followed by a shorter one, so its total is the edge's weight times the total of the place
     it leads to. The work grows with the edges, not with the paths.
     """
+    edges = shuffled(edges)
     v = visitors.select(*keys, F.col("unique_id").alias("destination"), F.col("v"))
     values = edges.join(v, [*keys, "destination"]).select(*keys, "origin", (F.col("influence") / c_expr(F.col("v"))).alias("move_val"))
     total = values.groupBy(*keys, "origin").agg(F.sum("move_val").alias("total"))
@@ -77,36 +81,62 @@ def path_totals(edges: DataFrame, visitors: DataFrame, depth: int, keys: list[st
     return out
 
 
-def people_on_paths(paths: DataFrame, totals: DataFrame, visitors: DataFrame, min_people: float | None = MIN_PEOPLE,
-                    keys: list[str] = DAY) -> DataFrame:
+def _leaving(totals: DataFrame, visitors: DataFrame, keys: list[str] = DAY) -> DataFrame:
+    """The totals of the origins that have visitors, with these as v_orig."""
+    return shuffled(totals.join(visitors.select(*keys, F.col("unique_id").alias("origin"), F.col("v").alias("v_orig")), [*keys, "origin"]))
+
+
+def _guarded(total: str = "total") -> Column:
+    return F.when(F.col(total) == 0, 1.0).otherwise(F.col(total))
+
+
+def _move_val() -> Column:
+    return F.col("w") / c_expr(F.col("v_dest"))
+
+
+def people_on_paths(paths: DataFrame, totals: DataFrame, visitors: DataFrame, min_people: float | None = MIN_PEOPLE) -> DataFrame:
     """move_pop for every path whose origin and destination have visitors, optionally cut at ``min_people``."""
-    vd = visitors.select(*keys, F.col("unique_id").alias("destination"), F.col("v").alias("v_dest"))
-    vo = visitors.select(*keys, F.col("unique_id").alias("origin"), F.col("v").alias("v_orig"))
-    leaving = totals.join(vo, [*keys, "origin"]).withColumn("total", F.when(F.col("total") == 0, 1.0).otherwise(F.col("total")))
-    mv = paths.join(vd, [*keys, "destination"]).withColumn("move_val", F.col("w") / c_expr(F.col("v_dest")))
-    out = mv.join(leaving, [*keys, "stops", "origin"]).withColumn(
-        "move_pop", F.col("v_orig").cast("double") * F.col("move_val") / F.col("total")
+    mv = move_values(paths, visitors)
+    out = mv.join(_leaving(totals, visitors), [*DAY, "stops", "origin"]).withColumn(
+        "move_pop", F.col("v_orig").cast("double") * F.col("move_val") / _guarded()
     )
     return out if min_people is None else out.filter(F.col("move_pop") >= F.lit(min_people))
 
 
-def weighted_paths(edges: DataFrame, depth: int = 4) -> DataFrame:
-    """All 2- to ``depth``-stop paths as one table (PATH_COLUMNS, w): edges (zeros included) as 2-stop paths,
-    chains of non-zero edges as 3- and 4-stop paths with the product of their influences."""
-    out = two_stop_paths(edges)
-    for p in path_tables(edges, depth).values():
-        out = out.unionByName(p.select(*PATH_COLUMNS, F.col("product").alias("w")))
-    return out.withColumn("stops", F.col("stops").cast("int"))
+def paths_with_ends(edges: DataFrame, totals: DataFrame, visitors: DataFrame, stops: int, keys: list[str] = DAY) -> DataFrame:
+    """All paths of one length whose ends have visitors, with their weight w, v_orig, v_dest and their origin's total.
 
+    2-stop paths are the edges (zeros included), longer ones chains of non-zero edges with the product of their
+    influences. ``keys`` are those of the totals and visitors; an edge holds for all of them on its day.
+    """
+    steps = shuffled(edges if stops == 2 else edges_nonzero(edges))
+    arriving = visitors.select(*keys, F.col("unique_id").alias("destination"), F.col("v").alias("v_dest"))
+    leaving = _leaving(totals.filter(F.col("stops") == stops), visitors, keys)
+    if stops == 2:
+        paths = steps.withColumnRenamed("influence", "w").join(leaving, [*DAY, "origin"]).join(arriving, [*keys, "destination"])
+    else:
+        paths = steps.select(*DAY, "origin", F.col("destination").alias("via_1"), F.col("influence").alias("w")).join(leaving, [*DAY, "origin"])
+        for via in range(2, stops - 1):
+            step = steps.select(*DAY, F.col("origin").alias(f"via_{via - 1}"), F.col("destination").alias(f"via_{via}"), "influence")
+            paths = paths.join(step, [*DAY, f"via_{via - 1}"]).withColumn("w", F.col("w") * F.col("influence")).drop("influence")
+        end = f"via_{stops - 2}"
+        last = steps.select(*DAY, F.col("origin").alias(end), "destination", "influence").join(arriving, [*DAY, "destination"])
+        paths = paths.join(shuffled(last), [*keys, end]).withColumn("w", F.col("w") * F.col("influence"))
+    vias = [F.col(v) if stops > n else F.lit(None).cast("string").alias(v) for n, v in ((2, "via_1"), (3, "via_2"))]
+    return paths.select(*keys, F.lit(stops).alias("stops"), "origin", *vias, "destination", "w", "v_orig", "v_dest", "total")
+
+
+def _people(edges: DataFrame, visitors: DataFrame, depth: int) -> DataFrame:
+    """People per 2- to ``depth``-stop path, at least half a person each; ``visitors`` as :func:`daily_visitors` has them."""
+    totals = path_totals(edges, visitors, depth)
+    paths = reduce(DataFrame.unionByName, [paths_with_ends(edges, totals, visitors, s) for s in range(2, depth + 1)])
+    pop = F.col("v_orig").cast("double") * _move_val() / _guarded()
+    return paths.select(*PATH_COLUMNS, pop.alias("move_pop")).filter(F.col("move_pop") >= F.lit(MIN_PEOPLE))
 
-def people_paths(edges: DataFrame, visitor_numbers: DataFrame, depth: int = 4) -> DataFrame:
-    """People per 2-, 3- and 4-stop path (up to ``depth``), at least half a person each.
 
-    The path lengths run through one pipeline, and totals come from the edges alone, so each path is built once.
-    """
-    v = daily_visitors(visitor_numbers)
-    pop = people_on_paths(weighted_paths(edges, depth), path_totals(edges, v, depth), v)
-    return pop.select(*PATH_COLUMNS, "move_pop")
+def people_paths(edges: DataFrame, visitor_numbers: DataFrame, depth: int = 4) -> DataFrame:
+    """People per 2-, 3- and 4-stop path (up to ``depth``), at least half a person each."""
+    return _people(edges, daily_visitors(visitor_numbers), depth)
 
 
 def people_path_tables(edges: DataFrame, visitor_numbers: DataFrame, depth: int = 4) -> dict[int, DataFrame]:
@@ -156,7 +186,7 @@ def top_paths(edges: DataFrame, visitor_numbers: DataFrame, k: int = 10) -> Data
     totals = path_totals(edges, v, 4).filter(F.col("stops") == 4)
     share = F.col("v").cast("double") / F.when(F.col("total") == 0, 1.0).otherwise(F.col("total"))
     origins = totals.join(v.withColumnRenamed("unique_id", "origin"), [*DAY, "origin"]).groupBy(*DAY, "origin").agg(F.max(share).alias("share"))
-    steps = edges_nonzero(edges)
+    steps = shuffled(edges_nonzero(edges))
     first = steps.join(origins, [*DAY, "origin"]).select(*DAY, "origin", F.col("destination").alias("via_1"), F.col("influence").alias("w"), (F.col("influence") * F.col("share")).alias("score"))
     second = steps.select(*DAY, F.col("origin").alias("via_1"), F.col("destination").alias("via_2"), "influence")
     longer = _best_beginnings(first, "via_1", k).join(second, [*DAY, "via_1"])
@@ -176,9 +206,9 @@ def top_paths(edges: DataFrame, visitor_numbers: DataFrame, k: int = 10) -> Data
 
 
 def hourly_visitors(visitor_numbers: DataFrame) -> DataFrame:
-    return visitor_numbers.filter(F.col("hour").isNotNull()).select(
+    return shuffled(visitor_numbers.filter(F.col("hour").isNotNull()).select(
         *DAY, "hour", "unique_id", F.col("visitor_number").alias("v")
-    )
+    ))
 
 
 def people_paths_hourly(edges: DataFrame, visitor_numbers: DataFrame) -> DataFrame:
@@ -186,17 +216,12 @@ def people_paths_hourly(edges: DataFrame, visitor_numbers: DataFrame) -> DataFra
 
     No zero guard on the total (a zero total gives null) and no minimum filter.
     """
-    p4 = path_tables(edges, 4)[4].withColumnRenamed("product", "w")
     vh, keys = hourly_visitors(visitor_numbers), [*DAY, "hour"]
     hours = vh.select(*keys).distinct()
     # An edge holds in every hour of its day.
-    totals = path_totals(edges.join(hours, DAY), vh, 4, keys).filter(F.col("stops") == 4)
-    vo = vh.select(*keys, F.col("unique_id").alias("origin"), F.col("v").alias("v_orig"))
-    vd = vh.select(*DAY, "hour", F.col("unique_id").alias("destination"), F.col("v").alias("v_dest"))
-    mv = p4.join(vd, [*DAY, "destination"]).withColumn("move_val", F.col("w") / c_expr(F.col("v_dest")))
-    out = mv.join(totals.drop("stops").join(vo, [*keys, "origin"]), [*keys, "origin"])
-    pop = F.try_divide(F.col("v_orig").cast("double") * F.col("move_val"), F.col("total"))
-    return out.select(*DAY, "hour", "origin", "via_1", "via_2", "destination", pop.alias("move_pop"))
+    totals = path_totals(edges_nonzero(edges).join(hours, DAY), vh, 4, keys)
+    pop = F.try_divide(F.col("v_orig").cast("double") * _move_val(), F.col("total"))
+    return paths_with_ends(edges, totals, vh, 4, keys).select(*keys, "origin", "via_1", "via_2", "destination", pop.alias("move_pop"))
 
 
 def people_paths_by_hour(edges: DataFrame, visitor_numbers: DataFrame, depth: int = 4) -> DataFrame:
@@ -205,6 +230,6 @@ def people_paths_by_hour(edges: DataFrame, visitor_numbers: DataFrame, depth: in
     hourly = edges.select("folder_name", F.substring("datetime", 1, 13).alias("date"), "origin", "destination", "influence")
     hour = F.lpad("hour", 2, "0")
     v = visitor_numbers.filter(F.col("hour").isNotNull()).select("folder_name", F.concat_ws(" ", "date", hour).alias("date"), "unique_id", F.col("visitor_number").alias("v"))
-    pop = people_on_paths(weighted_paths(hourly, depth), path_totals(hourly, v, depth), v)
-    return pop.select("folder_name", F.substring("date", 1, 10).alias("date"), F.substring("date", 12, 2).cast("int").cast("string").alias("hour"),
-                      "stops", "origin", "via_1", "via_2", "destination", "move_pop")
+    return _people(hourly, shuffled(v), depth).select(
+        "folder_name", F.substring("date", 1, 10).alias("date"), F.substring("date", 12, 2).cast("int").cast("string").alias("hour"),
+        "stops", "origin", "via_1", "via_2", "destination", "move_pop")

@@ -4,6 +4,7 @@ import pytest
 
 from footfall.operators import migration, network
 from footfall.plans import jobs
+from footfall.sources import tables
 from footfall.sqlref import reference_sql
 from helpers import assert_same
 
@@ -72,3 +73,9 @@ def test_people_conserve_visitors_and_zero_visitors(spark):
     # move values: to b weighed by 4^2, to c (0 visitors) by 1
     mv = {(r.origin, r.destination): r.move_val for r in migration.move_val(e, v).collect()}
     assert mv[("a", "b")] == pytest.approx(0.2 * 16) and mv[("a", "c")] == pytest.approx(0.3)
+
+
+def test_people_by_hour_are_never_gathered_on_the_driver(spark, sf001):
+    edges, visitors = (tables.read_table(spark, sf001, t) for t in ("influence_hourly", "visitor_numbers"))
+    plan = migration.people_paths_by_hour(edges, visitors)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
