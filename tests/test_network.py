@@ -75,6 +75,13 @@ def test_people_conserve_visitors_and_zero_visitors(spark):
     assert mv[("a", "b")] == pytest.approx(0.2 * 16) and mv[("a", "c")] == pytest.approx(0.3)
 
 
+@pytest.mark.parametrize("job", [jobs.people_paths_hourly, jobs.people_paths_job, jobs.migration_paths, jobs.people_paths_2, jobs.top_paths])
+def test_edges_and_visitors_are_never_gathered_on_the_driver(spark, sf001, job):
+    """Their files are tiny even when they hold millions of rows, so a small file must not make Spark broadcast them."""
+    plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
 def test_people_by_hour_are_never_gathered_on_the_driver(spark, sf001):
     edges, visitors = (tables.read_table(spark, sf001, t) for t in ("influence_hourly", "visitor_numbers"))
     plan = migration.people_paths_by_hour(edges, visitors)._jdf.queryExecution().executedPlan().toString()
