@@ -43,21 +43,32 @@ def write_network_files(network: DataFrame, out: str) -> None:
     jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
     fs_path = jvm.org.apache.hadoop.fs.Path
     staging = f"{out}/_new-{uuid.uuid4().hex}"
-    overwrite = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs.Options, "Rename"), 1)
-    overwrite[0] = getattr(jvm.org.apache.hadoop.fs.Options, "Rename").OVERWRITE
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     for name, columns in LAYOUTS.items():
         rows = network.filter(F.col("kind") == KINDS[name]).withColumn("day", F.substring("at", 1, 10))
         rows = rows.select(*FOLDERS, *[F.col(c).alias(title) for title, c in columns.items()])
-        # One task holds all rows of a project and day: as many as it has pairs of places, times 24.
-        rows.repartition(*FOLDERS).sortWithinPartitions(*FOLDERS, *list(columns)[:-1]).write.partitionBy(*FOLDERS).options(**CSV).csv(f"{staging}/{name}")
-        files = fs_path(staging).getFileSystem(conf)
-        context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(files.getUri(), conf)
-        for status in files.globStatus(fs_path(f"{staging}/{name}/*/*/*/part-*")):
-            part = status.getPath()
-            day, t_unit, project = (p.getName().split("=", 1)[1] for p in (part.getParent(), part.getParent().getParent(), part.getParent().getParent().getParent()))
-            folder = fs_path(fs_path(fs_path(fs_path(out), project), "intermediate"), t_unit)
-            files.mkdirs(folder)
-            context.rename(part, fs_path(folder, f"{day}_{name}.csv"), overwrite)
+        # One task holds all rows of a project and day: as many as it has pairs of places, times 24. The number of tasks is
+        # given, as Spark would join them into few by their bytes, and the time goes into the many small files.
+        rows = rows.repartition(tasks, *FOLDERS).sortWithinPartitions(*FOLDERS, *list(columns)[:-1])
+        rows.write.partitionBy(*FOLDERS).options(**CSV).csv(f"{staging}/{name}")
+    files = fs_path(staging).getFileSystem(conf)
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(files.getUri(), conf)
+    overwrite = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs.Options, "Rename"), 1)
+    overwrite[0] = getattr(jvm.org.apache.hadoop.fs.Options, "Rename").OVERWRITE
+    there: dict[str, set[str]] = {}  # file names in each folder before this run
+    for status in files.globStatus(fs_path(f"{staging}/*/*/*/*/part-*")):
+        part = status.getPath()
+        *_, name, project, t_unit, day, _ = part.toString().split("/")
+        project, t_unit, day = (p.split("=", 1)[1] for p in (project, t_unit, day))
+        folder, file = f"{out}/{project}/intermediate/{t_unit}", f"{day}_{name}.csv"
+        if folder not in there:
+            files.mkdirs(fs_path(folder))
+            there[folder] = {x.getPath().getName() for x in files.listStatus(fs_path(folder))}
+        # Replacing a file takes far longer than a plain rename on some stores, so only files that are there are replaced.
+        if file in there[folder]:
+            context.rename(part, fs_path(f"{folder}/{file}"), overwrite)
+        elif not files.rename(part, fs_path(f"{folder}/{file}")):
+            raise OSError(f"{folder}/{file} can't be written")
     files.delete(fs_path(staging), True)  # made above
 
 

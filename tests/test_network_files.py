@@ -39,3 +39,17 @@ def test_ids_come_back_as_they_were_and_a_day_replaces_only_its_pair(spark, tmp_
     assert sorted(map(tuple, got.filter("at = '2026-05-04'").collect())) == [r for r in want if r[1] == "駅" and r[2] == "2026-05-04"]
     with pytest.raises(AnalysisException):
         network_files.read_network_files(spark, out, "daily", "2026-05-06")
+
+
+def test_many_small_files_are_written_by_several_tasks(spark, tmp_path):
+    context, group = spark.sparkContext, "many-files"
+    days = [("mall", f"2026-05-{d:02}", "a", "b", 0.5) for d in range(1, 29)]
+    network = network_files.scored_network(spark.createDataFrame(days, EDGE).coalesce(1), "daily")
+    context.setJobGroup(group, group)
+    try:
+        network_files.write_network_files(network, str(tmp_path / "files"))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    status = context.statusTracker()
+    tasks = [status.getStageInfo(s).numTasks for j in status.getJobIdsForGroup(group) for s in status.getJobInfo(j).stageIds]
+    assert tasks.count(int(spark.conf.get("spark.sql.shuffle.partitions"))) >= 2  # edges and scores
