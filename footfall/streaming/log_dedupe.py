@@ -1,14 +1,13 @@
 """Load the beacon log stream into a clean table without exact repeated rows.
 
-A repeat can arrive any time later, so each micro-batch is deduplicated within itself and then anti-joined
-(null-safe on all columns) against the rows already in the table for the dates the batch touches. The table is
-partitioned by date, so that lookup reads only those days.
+A repeat can arrive any time later, so the rows of each micro-batch are grouped with the stored rows they could repeat, and
+only groups without a stored row are new. A repeat has the date and the load time of its first copy: stored rows of other
+dates, or loaded before or after everything in the batch, are left out. The table is partitioned by date, so only the
+days that the batch touches are read.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,18 +23,20 @@ LOG_SCHEMA = (
 
 def new_rows(batch: DataFrame, table_path: str, batch_id: int) -> DataFrame:
     """Rows of the batch not yet in the table (other batches only), one per distinct row."""
-    b = batch.select(*LOG_COLUMNS).dropDuplicates()
+    rows = batch.select(*LOG_COLUMNS)
     spark = batch.sparkSession
     if not path_exists(spark, table_path):
-        return b
-    dates = [r[0] for r in b.select("date").distinct().collect()]
-    existing = (
+        return rows.dropDuplicates()
+    loaded = F.unix_micros("loaded_at")  # as a number, which no time zone can shift
+    days = rows.groupBy("date").agg(F.min(loaded), F.max(loaded)).collect()
+    first, last = min((d[1] for d in days if d[1] is not None), default=0), max((d[2] for d in days if d[2] is not None), default=0)
+    stored = (
         spark.read.schema(LOG_SCHEMA + f", {BATCH_COL} int").parquet(table_path)
-        .filter(F.col("date").isin(dates) & (F.col(BATCH_COL) != F.lit(int(batch_id))))
-        .select(*[F.col(c).alias(f"_e_{c}") for c in LOG_COLUMNS])
+        .filter(F.col("date").isin([d[0] for d in days]) & (F.col(BATCH_COL) != F.lit(int(batch_id))))
+        .filter(F.col("loaded_at").isNull() | F.col("loaded_at").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))))
     )
-    cond = reduce(lambda a, c: a & c, [F.col(c).eqNullSafe(F.col(f"_e_{c}")) for c in LOG_COLUMNS])
-    return b.join(existing, cond, "left_anti")
+    both = rows.withColumn("stored", F.lit(False)).unionByName(stored.select(*LOG_COLUMNS, F.lit(True).alias("stored")))
+    return both.groupBy(*LOG_COLUMNS).agg(F.max("stored").alias("stored")).filter(~F.col("stored")).drop("stored")
 
 
 def start(stream: DataFrame, table_path: str, checkpoint: str) -> StreamingQuery:

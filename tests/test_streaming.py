@@ -38,6 +38,21 @@ def test_dedupe_restart_gives_distinct_rows(spark, tmp_path: Path):
     assert got.exceptAll(want).count() == 0
 
 
+def test_stored_rows_are_looked_up_in_one_shuffle(spark, tmp_path: Path):
+    """Repeats are dropped, with and without a load time, and rows are dealt out once, not again for the stored ones."""
+    import datetime as dt
+
+    at = dt.datetime(2026, 5, 4)
+    old, timeless, later = (("2026-05-04", "2026-05-04 10:00:00", "a1", "x", 50.0, "1", t) for t in (at, None, at + dt.timedelta(hours=1)))
+    out = str(tmp_path / "out")
+    common.write_batch(_rows(spark, [old, timeless]), out, 0, ["date"])
+    new = log_dedupe.new_rows(_rows(spark, [later, timeless, old, later]), out, 1)
+    assert [tuple(r) for r in new.collect()] == [later]
+    assert log_dedupe.new_rows(_rows(spark, [timeless]), out, 1).count() == 0
+    assert new._jdf.queryExecution().sparkPlan().toString().count("Join") == 0
+    assert new._jdf.queryExecution().executedPlan().initialPlan().toString().count("Exchange") == 1
+
+
 def test_unique_10min_counts_late_rows(spark, tmp_path: Path):
     first, second = _log_rows()
     cfg = spark.createDataFrame([("p", "u", "A", "N", "a1", 60.0)],
