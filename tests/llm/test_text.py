@@ -190,33 +190,28 @@ def test_domain_score_prefers_the_target(spark):
 
 
 def test_domain_score_equals_its_definition(spark, monkeypatch):
-    """Few words are sent to the tasks here, so most losses come from the table."""
+    """Few words are sent to the tasks here, so most pairs are counted in buckets."""
     monkeypatch.setattr(domain_score, "COMMON", 3)
     monkeypatch.setattr(domain_score, "SENT", 4)
     draw = random.Random(3)
     texts = [" ".join(draw.choices([f"w{i}" for i in range(40)], [1 / (i + 1) for i in range(40)], k=draw.randint(0, 30))) for _ in range(60)]
     texts += [texts[0], texts[0], None]
     docs = frame(spark, texts)
-    got = {r.doc_id: r for r in domain_score.score(docs, domain_score.fit(docs, docs.where("doc_id % 3 = 0"))).collect()}
+    models = domain_score.fit(docs, docs.where("doc_id % 3 = 0"))
+    got = {r.doc_id: r for r in domain_score.score(docs, models).collect()}
+    again = {r.doc_id: r for r in domain_score.score(docs.select("*"), models).collect()}  # not known to be the background
+    assert got.keys() == again.keys() and all(math.isclose(got[i].score, again[i].score, abs_tol=1e-9) for i in got)
     split = [(t or "").split() for t in texts]
-    usual = Counter(w for t in split for w in t)
-    least = sorted(usual.values())[-3]
-    common = {w for w, n in usual.items() if n >= least}
-    assert len(common) == 3  # no tie at the border
+    kinds = len({w for t in split for w in t})
     losses = []
     for corpus in (split[::3], split):
-        words = Counter(w for t in corpus for w in t if w not in common)
-        kinds = len(usual) - 3
-        classes = [[w if w in common else "rare" for w in t] for t in corpus]
-        steps = Counter(s for t in classes for s in zip(["start", *t], t))
-        total = sum(steps.values())
-
-        def loss(before, word):
-            c = word if word in common else "rare"
-            frequency = (sum(n for (_, b), n in steps.items() if b == c) + 1) / (total + 4)
-            p = (steps[before, c] + 50 * frequency) / (sum(n for (a, _), n in steps.items() if a == before) + 50)
-            return -math.log(p) - (0 if word in common else math.log((words[word] + 1) / (words.total() + kinds)))
-
-        losses.append([sum(loss(b if b in common or b == "start" else "rare", w) for b, w in zip(["start", *t], t)) / max(1, len(t)) for t in split])
+        words = Counter(w for t in corpus for w in t)
+        pairs = Counter(p for t in corpus for p in zip([None, *t], t))
+        before = Counter(b for t in corpus for b, _ in zip([None, *t], t))
+
+        def loss(b, w):
+            return -math.log((pairs[b, w] + 50 * (words[w] + 1) / (words.total() + kinds)) / (before[b] + 50))
+
+        losses.append([sum(loss(b, w) for b, w in zip([None, *t], t)) / max(1, len(t)) for t in split])
     for i, (target, background) in enumerate(zip(*losses)):
         assert math.isclose(got[i].score, background - target, abs_tol=1e-9) and math.isclose(got[i].target_loss, target, abs_tol=1e-9)
